@@ -22,7 +22,10 @@ from pyspark.sql.types import DoubleType, StringType
 from millwright.functions.dates import parse_date
 from millwright.functions.numbers import is_missing, nan_to_null, pct
 from millwright.functions.text import READER_TOKENS, SPACE_CLASS, scrub_text, standard_label
+from millwright.operators.dictionary import DictionaryResolver, Resolver
 from millwright.schemas import (
+    DATE_COLUMNS,
+    LABEL_COLUMNS,
     MACHINE_HEALTH,
     MAINTENANCE_WORKORDERS,
     PRODUCTION_OUTPUT,
@@ -43,16 +46,30 @@ def as_of_column(as_of: AsOf) -> Column:
     return F.lit(as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(str(as_of)))
 
 
-def standardize_machine_health(landed: DataFrame, as_of: AsOf = None) -> DataFrame:
+def per_row() -> Resolver:
+    """Label and date rules evaluated on every row."""
+    return Resolver(standard_label, parse_date)
+
+
+def by_dictionary() -> Resolver:
+    """Label and date rules evaluated once per distinct text and looked up by value."""
+    return DictionaryResolver(standard_label, parse_date)
+
+
+def standardize_machine_health(landed: DataFrame, as_of: AsOf = None, lk: Resolver | None = None) -> DataFrame:
     c = F.col
+    lk = lk or per_row()
+    landed = lk.prepare(landed, LABEL_COLUMNS["machine_health"], DATE_COLUMNS["machine_health"])
+    # A missing shift becomes 'Unknown', whose standard spelling is itself.
+    shift = F.when(c("SHIFT").isNull(), F.lit("Unknown")).otherwise(lk.label("SHIFT"))
     return landed.select(
         c("LOG_ID"),
         c("MACHINE_ID"),
-        standard_label("MACHINE_NAME").alias("MACHINE_NAME"),
-        standard_label("LOCATION").alias("LOCATION"),
-        parse_date("DATE").alias("DATE"),
-        standard_label(F.coalesce(c("SHIFT"), F.lit("Unknown"))).alias("SHIFT"),
-        standard_label("STATUS").alias("STATUS"),
+        lk.label("MACHINE_NAME").alias("MACHINE_NAME"),
+        lk.label("LOCATION").alias("LOCATION"),
+        lk.date("DATE").alias("DATE"),
+        shift.alias("SHIFT"),
+        lk.label("STATUS").alias("STATUS"),
         c("UPTIME_HOURS"),
         c("DOWNTIME_HOURS"),
         F.coalesce(c("ERROR_CODE"), F.lit("None")).alias("ERROR_CODE"),
@@ -63,17 +80,19 @@ def standardize_machine_health(landed: DataFrame, as_of: AsOf = None) -> DataFra
     )
 
 
-def standardize_production_output(landed: DataFrame, as_of: AsOf = None) -> DataFrame:
+def standardize_production_output(landed: DataFrame, as_of: AsOf = None, lk: Resolver | None = None) -> DataFrame:
     c = F.col
+    lk = lk or per_row()
+    landed = lk.prepare(landed, LABEL_COLUMNS["production_output"], DATE_COLUMNS["production_output"])
     produced = c("UNITS_PRODUCED").cast(DoubleType())
     failed = c("UNITS_FAILED").cast(DoubleType())
     invalid = F.coalesce(c("UNITS_FAILED") > c("UNITS_PRODUCED"), F.lit(False))
     return landed.select(
         c("RECORD_ID"),
-        parse_date("DATE").alias("DATE"),
-        standard_label("SHIFT").alias("SHIFT"),
-        standard_label("LINE_ID").alias("LINE_ID"),
-        standard_label("PRODUCT_TYPE").alias("PRODUCT_TYPE"),
+        lk.date("DATE").alias("DATE"),
+        lk.label("SHIFT").alias("SHIFT"),
+        lk.label("LINE_ID").alias("LINE_ID"),
+        lk.label("PRODUCT_TYPE").alias("PRODUCT_TYPE"),
         c("UNITS_PLANNED"),
         c("UNITS_PRODUCED"),
         c("UNITS_FAILED"),
@@ -87,24 +106,26 @@ def standardize_production_output(landed: DataFrame, as_of: AsOf = None) -> Data
     )
 
 
-def standardize_maintenance_workorders(landed: DataFrame, as_of: AsOf = None) -> DataFrame:
+def standardize_maintenance_workorders(landed: DataFrame, as_of: AsOf = None, lk: Resolver | None = None) -> DataFrame:
     c = F.col
-    reported = parse_date("REPORTED_DATE")
-    scheduled = parse_date("SCHEDULED_DATE")
-    completed = parse_date("COMPLETED_DATE")
-    status = standard_label("STATUS")
+    lk = lk or per_row()
+    landed = lk.prepare(landed, LABEL_COLUMNS["maintenance_workorders"], DATE_COLUMNS["maintenance_workorders"])
+    reported = lk.date("REPORTED_DATE")
+    scheduled = lk.date("SCHEDULED_DATE")
+    completed = lk.date("COMPLETED_DATE")
+    status = lk.label("STATUS")
     overdue = F.when(~status.eqNullSafe("Completed") & (scheduled < as_of_column(as_of)), 1).otherwise(0)
     return landed.select(
         c("WO_ID"),
         c("MACHINE_ID"),
-        standard_label("MACHINE_NAME").alias("MACHINE_NAME"),
-        standard_label("WO_TYPE").alias("WO_TYPE"),
-        standard_label("PRIORITY").alias("PRIORITY"),
+        lk.label("MACHINE_NAME").alias("MACHINE_NAME"),
+        lk.label("WO_TYPE").alias("WO_TYPE"),
+        lk.label("PRIORITY").alias("PRIORITY"),
         reported.alias("REPORTED_DATE"),
         scheduled.alias("SCHEDULED_DATE"),
         completed.alias("COMPLETED_DATE"),
         c("TECHNICIAN_ID"),
-        standard_label("PARTS_USED").alias("PARTS_USED"),
+        lk.label("PARTS_USED").alias("PARTS_USED"),
         c("LABOR_HOURS"),
         status.alias("STATUS"),
         F.coalesce(c("ROOT_CAUSE"), F.lit("Under Investigation")).alias("ROOT_CAUSE"),
@@ -116,25 +137,27 @@ def standardize_maintenance_workorders(landed: DataFrame, as_of: AsOf = None) ->
     )
 
 
-def standardize_quality_defects(landed: DataFrame, as_of: AsOf = None) -> DataFrame:
+def standardize_quality_defects(landed: DataFrame, as_of: AsOf = None, lk: Resolver | None = None) -> DataFrame:
     c = F.col
+    lk = lk or per_row()
+    landed = lk.prepare(landed, LABEL_COLUMNS["quality_defects"], DATE_COLUMNS["quality_defects"])
     # The scrap rule reads the raw disposition, before re-casing: only exact 'Scrap' fills.
     rework = F.when(is_missing("REWORK_HOURS") & (c("DISPOSITION") == "Scrap"), F.lit(0.0)).otherwise(c("REWORK_HOURS"))
-    severity = standard_label("SEVERITY")
+    severity = lk.label("SEVERITY")
     # Severity score of the standardized label.
     score = F.when(severity == "Critical", 3).when(severity == "Major", 2).when(severity == "Minor", 1).otherwise(0)
     return landed.select(
         c("DEFECT_ID"),
-        parse_date("DATE").alias("DATE"),
-        standard_label("SHIFT").alias("SHIFT"),
-        standard_label("LINE_ID").alias("LINE_ID"),
+        lk.date("DATE").alias("DATE"),
+        lk.label("SHIFT").alias("SHIFT"),
+        lk.label("LINE_ID").alias("LINE_ID"),
         c("MACHINE_ID"),
-        standard_label("PRODUCT_TYPE").alias("PRODUCT_TYPE"),
-        standard_label("DEFECT_TYPE").alias("DEFECT_TYPE"),
+        lk.label("PRODUCT_TYPE").alias("PRODUCT_TYPE"),
+        lk.label("DEFECT_TYPE").alias("DEFECT_TYPE"),
         severity.alias("SEVERITY"),
         c("UNITS_AFFECTED"),
         c("INSPECTOR_ID"),
-        standard_label("DISPOSITION").alias("DISPOSITION"),
+        lk.label("DISPOSITION").alias("DISPOSITION"),
         rework.alias("REWORK_HOURS"),
         c("COST_USD"),
         F.coalesce(c("NOTES"), F.lit("")).alias("NOTES"),
@@ -156,9 +179,9 @@ STANDARDIZERS = {
 }
 
 
-def standardized(landed: DataFrame, spec: TableSpec, as_of: AsOf = None) -> DataFrame:
+def standardized(landed: DataFrame, spec: TableSpec, as_of: AsOf = None, lk: Resolver | None = None) -> DataFrame:
     """Per-row cleaning of a landed log: stored columns, the keep flag and loaded_at if present."""
-    return STANDARDIZERS[spec.name](landed, as_of)
+    return STANDARDIZERS[spec.name](landed, as_of, lk)
 
 
 def scrub(df: DataFrame, spec: TableSpec) -> DataFrame:

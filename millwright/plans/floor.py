@@ -24,10 +24,11 @@ from millwright.sources.raw import land, read_log
 class FloorData:
     """Raw logs under source_dir, and their standardized and stored forms."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: AsOf = None):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: AsOf = None, per_row: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
+        self.per_row = per_row
 
     @staticmethod
     def spec(table: str | TableSpec) -> TableSpec:
@@ -42,7 +43,8 @@ class FloorData:
 
     def standardized(self, table: str | TableSpec) -> DataFrame:
         spec = self.spec(table)
-        return cleaners.standardized(self.landed(spec), spec, self.as_of)
+        resolver = cleaners.per_row() if self.per_row else cleaners.by_dictionary()
+        return cleaners.standardized(self.landed(spec), spec, self.as_of, resolver)
 
     def stored(self, table: str | TableSpec) -> DataFrame:
         spec = self.spec(table)
