@@ -364,3 +364,13 @@ def with_current_workorders(body: str, as_of_sql: str = "current_date") -> str:
 
 
 CURRENT_WORKORDERS_SQL = with_current_workorders("SELECT * FROM current_workorders")
+
+
+WORKORDER_STATUS_DURATIONS_SQL = (
+    "SELECT WO_ID, min(loaded_at) AS FIRST_SEEN, min(loaded_at) FILTER (WHERE STATUS = 'Open') AS OPEN_AT, "
+    "min(loaded_at) FILTER (WHERE STATUS = 'In Progress') AS IN_PROGRESS_AT, "
+    "min(loaded_at) FILTER (WHERE STATUS = 'Completed') AS COMPLETED_AT, "
+    "CAST(count(DISTINCT STATUS) AS INTEGER) AS STATES_SEEN, "
+    "epoch_us(min(loaded_at) FILTER (WHERE STATUS = 'Completed') - min(loaded_at)) / 86400e6 AS DAYS_TO_COMPLETE "
+    f"FROM ({cleaners.standardized_maintenance_workorders_sql()}) GROUP BY WO_ID"
+)

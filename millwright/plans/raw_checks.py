@@ -240,3 +240,12 @@ LATE_ARRIVAL_REPORT_SQL = " UNION ALL ".join(
     f"(SELECT {cleaners._date(cleaners._tok(col.lower()))} AS d, loaded_at FROM {log}) WHERE d IS NOT NULL) GROUP BY ALL"
     for log, col in RECORD_DATE.items()
 )
+
+
+NORMALIZE_HEADERS_SQL = (
+    "SELECT table_name AS TABLE_NAME, column_name AS RAW_NAME, CAST(ordinal_position AS INTEGER) AS ORDINAL, "
+    f"regexp_replace(replace(upper(regexp_replace(column_name, '^{cleaners._S}+|{cleaners._S}+$', '', 'g')), ' ', '_'), "
+    "'[^A-Z0-9_]', '', 'g') AS COLUMN_NAME FROM information_schema.columns "
+    "WHERE table_name IN ('machine_health_log', 'production_output_log', 'maintenance_workorder_log', 'quality_defect_log') "
+    "AND column_name <> 'loaded_at'"
+)

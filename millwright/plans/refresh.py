@@ -133,3 +133,34 @@ def write_quarantine(store: TableStore, quarantined: dict[str, DataFrame]) -> No
     """Write raw rows the cleaners drop, with their rule, one quarantine table per log."""
     for log, rows in quarantined.items():
         store.write(rows, f"quarantine/{log}")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL for DuckDB: the light extracts as read back (empty text and NaN
+# come back as null; nothing else changes).
+
+def _extract_sql(spec: TableSpec, where: str = "") -> str:
+    cols = []
+    for c in spec.input_columns:
+        raw = c.name.lower()
+        if c.name in DATE_COLUMNS[spec.name]:
+            cols.append(f"{cleaners._date(cleaners._tok(raw))} AS {c.name}")
+        elif c.dtype.typeName() == "string":
+            cols.append(f"{cleaners._tok(raw)} AS {c.name}")
+        elif c.dtype.typeName() == "double":
+            cols.append(f"(CASE WHEN isnan({raw}) THEN NULL ELSE {raw} END) AS {c.name}")
+        else:
+            cols.append(f"{raw} AS {c.name}")
+    return f"SELECT {', '.join(cols)} FROM {spec.log} {where}"
+
+
+EXPORT_MACHINE_HEALTH_SQL = _extract_sql(TABLES[0], f"WHERE {cleaners._tok('machine_id')} IS NOT NULL")
+EXPORT_PRODUCTION_OUTPUT_SQL = _extract_sql(TABLES[1])
+EXPORT_WORKORDERS_SQL = _extract_sql(TABLES[2])
+EXPORT_QUALITY_DEFECTS_SQL = _extract_sql(TABLES[3])
+
+READ_WORKORDER_EXTRACT_SQL = (
+    "SELECT *, CAST(datediff('day', REPORTED_DATE, COMPLETED_DATE) AS INTEGER) AS RESOLUTION_DAYS, "
+    "CAST(CASE WHEN STATUS IS DISTINCT FROM 'Completed' AND SCHEDULED_DATE < current_date THEN 1 ELSE 0 END AS INTEGER) "
+    f"AS OVERDUE_FLAG FROM ({EXPORT_WORKORDERS_SQL})"
+)
