@@ -35,3 +35,57 @@ def is_missing(c: Column | str) -> Column:
     """True for null or NaN."""
     c = _col(c)
     return c.isNull() | F.isnan(c)
+
+
+# Doubles such as hours, costs and percentages are summed exactly as whole
+# millionths in a long: the total no longer depends on the order in which tasks
+# add their parts, so reruns and repartitioned runs give identical figures, and
+# round2 of a total or mean sees the exact value instead of an order-dependent
+# neighbour (which matters when the exact value sits on a rounding tie).
+MICRO = 1_000_000
+
+
+def micro_units(c: Column | str) -> Column:
+    """The value in millionths, as a long."""
+    return F.round(_col(c) * F.lit(float(MICRO))).cast("long")
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double column, accumulated exactly in millionths; null when there are no values."""
+    return F.sum(micro_units(c)) / F.lit(float(MICRO))
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Mean of a double column from the exact sum; null when there are no values."""
+    c = _col(c)
+    return F.sum(micro_units(c)) / F.count(c) / F.lit(float(MICRO))
+
+
+def sum_micro(c: Column | str) -> Column:
+    """Exact partial sum in millionths, for pre-aggregates that are summed again later."""
+    return F.sum(micro_units(c))
+
+
+def from_micro(c: Column | str) -> Column:
+    return _col(c) / F.lit(float(MICRO))
+
+
+_DOUBLE_COLUMNS = ("UPTIME_HOURS", "DOWNTIME_HOURS", "COST_USD", "LABOR_HOURS", "REWORK_HOURS",
+                   "CYCLE_TIME_MIN", "EFFICIENCY_PCT", "PASS_RATE_PCT")
+
+
+def exact_sql(sql: str) -> str:
+    """DuckDB form of the same rule: sum/avg of the stored double columns in millionths."""
+    import re
+
+    names = "|".join(_DOUBLE_COLUMNS)
+    sql = re.sub(
+        rf"\bsum\(({names})\)(\s*FILTER\s*\(WHERE [^)]*\))?",
+        lambda m: f"(sum(CAST(round({m.group(1)} * 1000000) AS BIGINT)){m.group(2) or ''} / 1000000)",
+        sql,
+    )
+    return re.sub(
+        rf"\bavg\(({names})\)",
+        lambda m: f"(sum(CAST(round({m.group(1)} * 1000000) AS BIGINT)) / count({m.group(1)}) / 1000000)",
+        sql,
+    )

@@ -43,32 +43,27 @@ class DictionaryResolver(Resolver):
         self.max_entries = max_entries
         self.looked_up: dict[tuple[str, str], str] = {}
 
-    def _dictionary(self, df: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column]) -> DataFrame | None:
-        keys = (
-            df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("k"))
-            .where(F.col("k").isNotNull())
-            .distinct()
-        )
-        if keys.count() > self.max_entries:
-            return None
-        return F.broadcast(keys.select("k", rule(F.col("k")).alias("v")))
-
-    def _join(self, df: DataFrame, columns: Sequence[str], rule, kind: str) -> DataFrame:
-        if not columns:
+    def prepare(self, df: DataFrame, label_columns: Sequence[str], date_columns: Sequence[str]) -> DataFrame:
+        """Join rule results for every label and date column, from one dictionary of distinct texts."""
+        uses = [("label", c) for c in label_columns] + [("date", c) for c in date_columns]
+        if not uses:
             return df
-        table = self._dictionary(df, columns, rule)
-        if table is None:
+        entries = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("k")) for kind, c in uses])
+        keys = df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("k").isNotNull()).distinct()
+        if keys.count() > self.max_entries:
             return df
-        for c in columns:
+        table = F.broadcast(keys.select(
+            "kind", "k",
+            F.when(F.col("kind") == "label", self.label_rule(F.col("k"))).alias("label"),
+            F.when(F.col("kind") == "date", self.date_rule(F.col("k"))).alias("date"),
+        ))
+        for kind, c in uses:
             k, v = f"__k_{kind}_{c}", f"__{kind}_{c}"
-            df = df.join(table.select(F.col("k").alias(k), F.col("v").alias(v)), F.col(c) == F.col(k), "left").drop(k)
+            side = table.where(F.col("kind") == kind).select(F.col("k").alias(k), F.col(kind).alias(v))
+            df = df.join(side, F.col(c) == F.col(k), "left").drop(k)
             self.looked_up[(kind, c)] = v
         return df
 
-    def prepare(self, df: DataFrame, label_columns: Sequence[str], date_columns: Sequence[str]) -> DataFrame:
-        df = self._join(df, label_columns, self.label_rule, "label")
-        return self._join(df, date_columns, self.date_rule, "date")
-
     def label(self, name: str) -> Column:
         hit = self.looked_up.get(("label", name))
         return F.col(hit) if hit else super().label(name)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from millwright.functions.dates import parse_date
-from millwright.functions.numbers import is_missing, nan_to_null, pct
+from millwright.functions.numbers import exact_sql, is_missing, nan_to_null, pct
 from millwright.functions.text import READER_TOKENS, SPACE_CLASS, scrub_text, standard_label
 from millwright.operators.dictionary import DictionaryResolver, Resolver
 from millwright.schemas import (
@@ -323,8 +323,13 @@ def _scrub_text(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '{_S}*(?i:nan|nat|none)?{_S}*') THEN NULL ELSE {c} END) AS {c}"
 
 
+def is_nan_sql(c: str) -> str:
+    """NaN test for DuckDB through the text form: isnan can be folded away from Parquet statistics."""
+    return f"(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 def _scrub_num(c: str) -> str:
-    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS {c}"
+    return f"(CASE WHEN {is_nan_sql(c)} THEN NULL ELSE {c} END) AS {c}"
 
 
 def _pct(num: str, den: str) -> str:
@@ -385,7 +390,7 @@ def standardized_maintenance_workorders_sql(as_of_sql: str = "current_date") ->
 def standardized_quality_defects_sql() -> str:
     sev = _label(_tok("severity"))
     rework = (
-        f"(CASE WHEN (rework_hours IS NULL OR isnan(rework_hours)) AND {_tok('disposition')} = 'Scrap' "
+        f"(CASE WHEN (rework_hours IS NULL OR {is_nan_sql('rework_hours')}) AND {_tok('disposition')} = 'Scrap' "
         "THEN 0.0 ELSE rework_hours END)"
     )
     return (
@@ -418,9 +423,13 @@ def stored_tables_sql(as_of_sql: str = "current_date") -> dict[str, str]:
 
 
 def with_stored_tables(sql: str, as_of_sql: str = "current_date") -> str:
-    """Prefix a DuckDB query over the stored table names with CTEs that compute them from the raw logs."""
+    """Prefix a DuckDB query over the stored table names with CTEs that compute them from the raw logs.
+
+    Sums and means of the stored double columns in the query are taken in
+    millionths, the exact accumulation the Spark plans use.
+    """
     ctes = ", ".join(f"{name} AS ({body})" for name, body in stored_tables_sql(as_of_sql).items())
-    body = sql.strip()
+    body = exact_sql(sql).strip()
     if body[:4].upper() == "WITH":
         return f"WITH {ctes}, {body[4:].lstrip()}"
     return f"WITH {ctes} {body}"

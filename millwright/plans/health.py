@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millwright.functions.numbers import pct, round2
+from millwright.functions.numbers import exact_avg, exact_sum, from_micro, pct, round2, sum_micro
 from millwright.plans.shares import count_share, share_sql
 
 FAULT_STATUSES = ("Down", "Error")
@@ -20,8 +20,8 @@ def _status_is(value: str) -> Column:
 def health_card_columns() -> list[Column]:
     return [
         F.count_distinct("MACHINE_ID").alias("MACHINES"),
-        F.avg("UPTIME_HOURS").alias("AVG_UPTIME_HOURS"),
-        F.sum("DOWNTIME_HOURS").alias("TOTAL_DOWNTIME_HOURS"),
+        exact_avg("UPTIME_HOURS").alias("AVG_UPTIME_HOURS"),
+        exact_sum("DOWNTIME_HOURS").alias("TOTAL_DOWNTIME_HOURS"),
     ]
 
 
@@ -39,8 +39,8 @@ SELECT count(DISTINCT MACHINE_ID) AS MACHINES, avg(UPTIME_HOURS) AS AVG_UPTIME_H
 def uptime_hours_by_machine(machine_health: DataFrame) -> DataFrame:
     """Total and mean uptime hours per machine id and name."""
     return machine_health.groupBy("MACHINE_ID", "MACHINE_NAME").agg(
-        F.sum("UPTIME_HOURS").alias("TOTAL_UPTIME_HOURS"),
-        F.avg("UPTIME_HOURS").alias("AVG_UPTIME_HOURS"),
+        exact_sum("UPTIME_HOURS").alias("TOTAL_UPTIME_HOURS"),
+        exact_avg("UPTIME_HOURS").alias("AVG_UPTIME_HOURS"),
         F.count(F.lit(1)).alias("ROWS"),
     )
 
@@ -65,7 +65,7 @@ def running_share() -> Column:
 
 def productive_share(machine_health: DataFrame, target: float = 85.0) -> DataFrame:
     """Share of Running entries against Down/Error/Maintenance ones, the hours share and the gap to target."""
-    up, down = F.sum("UPTIME_HOURS"), F.sum("DOWNTIME_HOURS")
+    up, down = exact_sum("UPTIME_HOURS"), exact_sum("DOWNTIME_HOURS")
     running = running_share()
     return machine_health.agg(
         running.alias("RUNNING_SHARE_PCT"),
@@ -135,8 +135,8 @@ def downtime_by_error_code(machine_health: DataFrame) -> DataFrame:
     """Rows, downtime hours and machines per (error code, status); nulls are their own groups."""
     return machine_health.groupBy("ERROR_CODE", "STATUS").agg(
         F.count(F.lit(1)).alias("ROWS"),
-        F.sum("DOWNTIME_HOURS").alias("DOWNTIME_HOURS"),
-        F.avg("DOWNTIME_HOURS").alias("AVG_DOWNTIME_HOURS"),
+        exact_sum("DOWNTIME_HOURS").alias("DOWNTIME_HOURS"),
+        exact_avg("DOWNTIME_HOURS").alias("AVG_DOWNTIME_HOURS"),
         F.count_distinct("MACHINE_ID").alias("MACHINES"),
     )
 
@@ -159,8 +159,8 @@ def daily_machine_status_hours(machine_health: DataFrame) -> DataFrame:
             F.count_if(_status_is("Down")).cast("long").alias("DOWN"),
             F.count_if(_status_is("Maintenance")).cast("long").alias("MAINTENANCE"),
             F.count_if(_status_is("Error")).cast("long").alias("ERROR"),
-            F.sum("UPTIME_HOURS").alias("UPTIME_HOURS"),
-            F.sum("DOWNTIME_HOURS").alias("DOWNTIME_HOURS"),
+            exact_sum("UPTIME_HOURS").alias("UPTIME_HOURS"),
+            exact_sum("DOWNTIME_HOURS").alias("DOWNTIME_HOURS"),
         )
     )
 
@@ -180,7 +180,7 @@ def weekly_uptime_trend(machine_health: DataFrame) -> DataFrame:
     The window runs over the weekly aggregate, so a machine's partition holds one
     row per week whatever its entry count.
     """
-    up, down = F.sum("UPTIME_HOURS"), F.sum("DOWNTIME_HOURS")
+    up, down = exact_sum("UPTIME_HOURS"), exact_sum("DOWNTIME_HOURS")
     weekly = (
         machine_health.where(F.col("DATE").isNotNull())
         .withColumn("WEEK_START", F.date_trunc("week", F.col("DATE")).cast("date"))
@@ -213,13 +213,13 @@ def health_slice_cube(machine_health: DataFrame) -> DataFrame:
     cube expands that small pre-aggregate instead of every raw entry.
     """
     pre = machine_health.groupBy("SHIFT", "LOCATION", "STATUS", "MACHINE_ID").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("UPTIME_HOURS").alias("u"), F.sum("DOWNTIME_HOURS").alias("d")
+        F.count(F.lit(1)).alias("n"), sum_micro("UPTIME_HOURS").alias("u"), sum_micro("DOWNTIME_HOURS").alias("d")
     )
     return pre.cube("SHIFT", "LOCATION", "STATUS").agg(
         F.grouping_id().cast("int").alias("GROUPING_ID"),
         F.sum("n").cast("long").alias("ROWS"),
-        F.sum("u").alias("UPTIME_HOURS"),
-        F.sum("d").alias("DOWNTIME_HOURS"),
+        from_micro(F.sum("u")).alias("UPTIME_HOURS"),
+        from_micro(F.sum("d")).alias("DOWNTIME_HOURS"),
         F.count_distinct("MACHINE_ID").alias("MACHINES"),
     ).select("GROUPING_ID", "SHIFT", "LOCATION", "STATUS", "ROWS", "UPTIME_HOURS", "DOWNTIME_HOURS", "MACHINES")
 
@@ -247,10 +247,10 @@ def downtime_anomalies(machine_health: DataFrame, sigmas: float = 3.0) -> DataFr
 
 
 DOWNTIME_ANOMALIES_SQL = """
-WITH daily AS (SELECT MACHINE_ID, DATE, sum(DOWNTIME_HOURS) AS DOWNTIME_HOURS FROM machine_health
+WITH daily AS (SELECT MACHINE_ID, DATE, sum(DOWNTIME_HOURS) AS dh FROM machine_health
                WHERE DATE IS NOT NULL GROUP BY MACHINE_ID, DATE HAVING sum(DOWNTIME_HOURS) IS NOT NULL),
-stats AS (SELECT MACHINE_ID, DATE, DOWNTIME_HOURS, avg(DOWNTIME_HOURS) OVER (PARTITION BY MACHINE_ID) AS MEAN_HOURS,
-                 stddev_pop(DOWNTIME_HOURS) OVER (PARTITION BY MACHINE_ID) AS SD_HOURS FROM daily)
+stats AS (SELECT MACHINE_ID, DATE, dh AS DOWNTIME_HOURS, avg(dh) OVER (PARTITION BY MACHINE_ID) AS MEAN_HOURS,
+                 stddev_pop(dh) OVER (PARTITION BY MACHINE_ID) AS SD_HOURS FROM daily)
 SELECT *, (DOWNTIME_HOURS - MEAN_HOURS) / SD_HOURS AS Z_SCORE FROM stats
 WHERE SD_HOURS > 0 AND DOWNTIME_HOURS > MEAN_HOURS + 3 * SD_HOURS
 """

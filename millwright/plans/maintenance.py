@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millwright.functions.numbers import pct, round2
+from millwright.functions.numbers import exact_avg, exact_sql, exact_sum, pct, round2
 from millwright.operators.versions import latest_per_key
 from millwright.plans import cleaners
 from millwright.plans.shares import count_share, share_sql
@@ -34,7 +34,7 @@ def workorder_card_columns() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("TOTAL_ORDERS"),
         F.sum("OVERDUE_FLAG").cast("long").alias("OVERDUE_ORDERS"),
-        round2(F.sum("COST_USD")).alias("TOTAL_COST"),
+        round2(exact_sum("COST_USD")).alias("TOTAL_COST"),
         pct(F.count_if(_completed()), F.count(F.lit(1))).alias("COMPLETION_PCT"),
     ]
 
@@ -215,7 +215,7 @@ def overdue_aging(current: DataFrame, as_of=None) -> DataFrame:
         current.where(F.col("OVERDUE_FLAG") == 1)
         .withColumn("DAYS_OVERDUE", days)
         .groupBy("PRIORITY", bucket.alias("AGE_BUCKET"))
-        .agg(F.count(F.lit(1)).alias("ORDERS"), round2(F.sum("COST_USD")).alias("COST"),
+        .agg(F.count(F.lit(1)).alias("ORDERS"), round2(exact_sum("COST_USD")).alias("COST"),
              F.max("DAYS_OVERDUE").cast("int").alias("OLDEST_DAYS"))
     )
 
@@ -234,7 +234,7 @@ def technician_workload(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ORDERS"),
         F.count_if(_not_completed()).cast("long").alias("OPEN_ORDERS"),
         F.sum("OVERDUE_FLAG").cast("long").alias("OVERDUE_ORDERS"),
-        round2(F.sum("LABOR_HOURS")).alias("LABOR_HOURS"),
+        round2(exact_sum("LABOR_HOURS")).alias("LABOR_HOURS"),
         round2(F.avg("RESOLUTION_DAYS")).alias("AVG_RESOLUTION_DAYS"),
     )
 
@@ -320,7 +320,7 @@ def parts_usage(current: DataFrame) -> DataFrame:
         current.where(_completed() & F.col("PARTS_USED").isNotNull())
         .groupBy("PARTS_USED")
         .agg(F.count(F.lit(1)).alias("ORDERS"), F.count_distinct("MACHINE_ID").alias("MACHINES"),
-             round2(F.sum("COST_USD")).alias("COST"), F.max("COMPLETED_DATE").alias("LAST_USED"))
+             round2(exact_sum("COST_USD")).alias("COST"), F.max("COMPLETED_DATE").alias("LAST_USED"))
     )
 
 
@@ -346,9 +346,11 @@ def _current_sql(as_of_sql: str) -> str:
     """DuckDB SQL of the current work orders (one row per WO_ID, latest landed version)."""
     spec = MAINTENANCE_WORKORDERS
     cols = ", ".join(spec.column_names)
+    tiebreak = ", ".join(f"{c} DESC NULLS LAST" for c in spec.column_names if c != "WO_ID")
     return (
         f"SELECT {cols}, LOADED_AT FROM (SELECT *, row_number() OVER (PARTITION BY WO_ID ORDER BY LOADED_AT DESC, "
-        "CASE STATUS WHEN 'Completed' THEN 3 WHEN 'In Progress' THEN 2 WHEN 'Open' THEN 1 ELSE 0 END DESC) AS rn "
+        "CASE STATUS WHEN 'Completed' THEN 3 WHEN 'In Progress' THEN 2 WHEN 'Open' THEN 1 ELSE 0 END DESC, "
+        f"{tiebreak}) AS rn "
         f"FROM (SELECT {cleaners._scrub_select(spec)}, loaded_at AS LOADED_AT FROM "
         f"({cleaners.standardized_maintenance_workorders_sql(as_of_sql)}))) WHERE rn = 1"
     )
@@ -356,7 +358,7 @@ def _current_sql(as_of_sql: str) -> str:
 
 def with_current_workorders(body: str, as_of_sql: str = "current_date") -> str:
     """Prefix a DuckDB query over current_workorders with the CTE computing it from the raw log."""
-    body = body.strip().replace("{as_of}", as_of_sql)
+    body = exact_sql(body).strip().replace("{as_of}", as_of_sql)
     cte = f"current_workorders AS ({_current_sql(as_of_sql)})"
     if body[:4].upper() == "WITH":
         return f"WITH {cte}, {body[4:].lstrip()}"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millwright.functions.numbers import pct, round2
+from millwright.functions.numbers import exact_avg, exact_sum, pct, round2
 
 
 def both(a: str, b: str) -> Column:
@@ -54,7 +54,7 @@ def production_card_columns() -> list[Column]:
     return [
         produced.cast("long").alias("TOTAL_PRODUCED"),
         failed.cast("long").alias("TOTAL_FAILED"),
-        round2(F.avg("EFFICIENCY_PCT")).alias("AVG_EFFICIENCY_PCT"),
+        round2(exact_avg("EFFICIENCY_PCT")).alias("AVG_EFFICIENCY_PCT"),
         pct(failed, produced).alias("FAILURE_RATE_PCT"),
     ]
 
@@ -111,7 +111,7 @@ def operator_performance(production_output: DataFrame) -> DataFrame:
         _sum_long("UNITS_PRODUCED", "UNITS_PRODUCED"),
         _sum_long("UNITS_FAILED", "UNITS_FAILED"),
         *_weighted_rates(),
-        round2(F.avg("EFFICIENCY_PCT")).alias("AVG_EFFICIENCY_PCT"),
+        round2(exact_avg("EFFICIENCY_PCT")).alias("AVG_EFFICIENCY_PCT"),
     )
 
 

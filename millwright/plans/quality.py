@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millwright.functions.numbers import pct, round2
+from millwright.functions.numbers import exact_avg, exact_sum, from_micro, pct, round2, sum_micro
 from millwright.plans.shares import count_share, share_sql
 
 
@@ -20,8 +20,8 @@ def defect_card_columns() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("TOTAL_DEFECTS"),
         F.sum("UNITS_AFFECTED").cast("long").alias("UNITS_AFFECTED"),
-        round2(F.sum("COST_USD")).alias("TOTAL_COST"),
-        _rework_cost(F.count(F.lit(1)), F.count_if(rework), F.sum(F.when(rework, F.col("COST_USD")))).alias("REWORK_COST"),
+        round2(exact_sum("COST_USD")).alias("TOTAL_COST"),
+        _rework_cost(F.count(F.lit(1)), F.count_if(rework), exact_sum(F.when(rework, F.col("COST_USD")))).alias("REWORK_COST"),
     ]
 
 
@@ -124,15 +124,15 @@ def defects_sliced(quality_defects: DataFrame) -> DataFrame:
     pre = quality_defects.groupBy("LINE_ID", "DEFECT_TYPE").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("UNITS_AFFECTED").alias("units"),
-        F.sum("COST_USD").alias("cost"),
+        sum_micro("COST_USD").alias("cost"),
         F.count_if(rework).alias("rework_n"),
-        F.sum(F.when(rework, F.col("COST_USD"))).alias("rework_cost"),
+        sum_micro(F.when(rework, F.col("COST_USD"))).alias("rework_cost"),
     )
     per_line = pre.groupBy("LINE_ID").agg(
         F.sum("n").cast("long").alias("TOTAL_DEFECTS"),
         F.sum("units").cast("long").alias("UNITS_AFFECTED"),
-        round2(F.sum("cost")).alias("TOTAL_COST"),
-        _rework_cost(F.sum("n"), F.sum("rework_n"), F.sum("rework_cost")).alias("REWORK_COST"),
+        round2(from_micro(F.sum("cost"))).alias("TOTAL_COST"),
+        _rework_cost(F.sum("n"), F.sum("rework_n"), from_micro(F.sum("rework_cost"))).alias("REWORK_COST"),
         _leader(F.col("DEFECT_TYPE"), F.col("n")).alias("best"),
     )
     top = F.coalesce(-F.col("best.neg"), F.lit(0))
@@ -191,8 +191,8 @@ def scrap_and_rework_cost(quality_defects: DataFrame) -> DataFrame:
     return quality_defects.groupBy("PRODUCT_TYPE", "DISPOSITION").agg(
         F.count(F.lit(1)).alias("DEFECTS"),
         F.sum("UNITS_AFFECTED").cast("long").alias("UNITS_AFFECTED"),
-        round2(F.sum("COST_USD")).alias("COST"),
-        round2(F.sum("REWORK_HOURS")).alias("REWORK_HOURS"),
+        round2(exact_sum("COST_USD")).alias("COST"),
+        round2(exact_sum("REWORK_HOURS")).alias("REWORK_HOURS"),
     )
 
 

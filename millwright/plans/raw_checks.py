@@ -92,7 +92,7 @@ def _cleaning_audit_sql() -> str:
     for spec in TABLES:
         cols = ", ".join(spec.column_names)
         nulls = ", ".join(
-            f"count(*) FILTER (WHERE {c.name} IS NULL{' OR isnan(' + c.name + ')' if c.dtype.typeName() == 'double' else ''}) AS {c.name}"
+            f"count(*) FILTER (WHERE {c.name} IS NULL{' OR ' + cleaners.is_nan_sql(c.name) if c.dtype.typeName() == 'double' else ''}) AS {c.name}"
             for c in spec.columns
         )
         unp = " UNION ALL ".join(f"SELECT '{c}' AS COLUMN_NAME, {c} AS NULL_COUNT, {i} AS o FROM n" for i, c in enumerate(spec.column_names))

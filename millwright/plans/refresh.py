@@ -148,7 +148,7 @@ def _extract_sql(spec: TableSpec, where: str = "") -> str:
         elif c.dtype.typeName() == "string":
             cols.append(f"{cleaners._tok(raw)} AS {c.name}")
         elif c.dtype.typeName() == "double":
-            cols.append(f"(CASE WHEN isnan({raw}) THEN NULL ELSE {raw} END) AS {c.name}")
+            cols.append(f"(CASE WHEN {cleaners.is_nan_sql(raw)} THEN NULL ELSE {raw} END) AS {c.name}")
         else:
             cols.append(f"{raw} AS {c.name}")
     return f"SELECT {', '.join(cols)} FROM {spec.log} {where}"

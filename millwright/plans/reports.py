@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.numbers import pct, round2
+from millwright.functions.numbers import exact_avg, exact_sum, pct, round2
 
 
 def table_row_counts(machine_health: DataFrame, production_output: DataFrame,
@@ -35,7 +35,7 @@ UNION ALL SELECT 'quality_defects', count(*) FROM quality_defects
 
 def uptime_by_machine(machine_health: DataFrame) -> DataFrame:
     """Uptime share per machine id and name, a ratio of the two sums; lowest uptime first."""
-    up, down = F.sum("UPTIME_HOURS"), F.sum("DOWNTIME_HOURS")
+    up, down = exact_sum("UPTIME_HOURS"), exact_sum("DOWNTIME_HOURS")
     return (
         machine_health.groupBy("MACHINE_ID", "MACHINE_NAME")
         .agg(pct(up, up + down).alias("UPTIME_PCT"),
@@ -56,8 +56,8 @@ ORDER BY UPTIME_PCT ASC NULLS FIRST, MACHINE_ID ASC NULLS FIRST, MACHINE_NAME AS
 def efficiency_by_line(production_output: DataFrame) -> DataFrame:
     """Unweighted mean of the per-row percentages and total failed units per line."""
     return production_output.groupBy("LINE_ID").agg(
-        round2(F.avg("EFFICIENCY_PCT")).alias("AVG_EFFICIENCY_PCT"),
-        round2(F.avg("PASS_RATE_PCT")).alias("AVG_PASS_RATE_PCT"),
+        round2(exact_avg("EFFICIENCY_PCT")).alias("AVG_EFFICIENCY_PCT"),
+        round2(exact_avg("PASS_RATE_PCT")).alias("AVG_PASS_RATE_PCT"),
         F.sum("UNITS_FAILED").cast("long").alias("TOTAL_FAILED"),
     )
 
@@ -73,7 +73,7 @@ FROM production_output GROUP BY LINE_ID
 def workorders_by_status(maintenance_workorders: DataFrame) -> DataFrame:
     """Work-order rows and their total cost per status."""
     return maintenance_workorders.groupBy("STATUS").agg(
-        F.count(F.lit(1)).alias("COUNT"), round2(F.sum("COST_USD")).alias("TOTAL_COST")
+        F.count(F.lit(1)).alias("COUNT"), round2(exact_sum("COST_USD")).alias("TOTAL_COST")
     )
 
 
