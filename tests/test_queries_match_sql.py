@@ -11,6 +11,7 @@ from __future__ import annotations
 import pytest
 
 from millwright.plans import cleaners, cross, health, jobs, maintenance, production, quality, raw_checks, refresh, reports
+from millwright.functions.numbers import exact_sql
 from millwright.plans.floor import FloorData
 from millwright.schemas import MAINTENANCE_WORKORDERS, TABLES
 from tests.compare import assert_same, duck
@@ -20,10 +21,20 @@ AS_OF_SQL = "DATE '2025-07-01'"
 
 
 def st(sql: str) -> str:
-    return cleaners.with_stored_tables(sql, AS_OF_SQL)
+    """A query body over the stored tables, which the fixture materializes in DuckDB."""
+    return exact_sql(sql)
 
 
 def cw(sql: str) -> str:
+    """A query body over current_workorders, also materialized by the fixture."""
+    return exact_sql(sql).replace("{as_of}", AS_OF_SQL)
+
+
+def full_st(sql: str) -> str:
+    return cleaners.with_stored_tables(sql, AS_OF_SQL)
+
+
+def full_cw(sql: str) -> str:
     return maintenance.with_current_workorders(sql, AS_OF_SQL)
 
 
@@ -73,7 +84,7 @@ PLANS = {
     "workorders_by_type": (lambda t: maintenance.workorders_by_type(t.mw), st(maintenance.WORKORDERS_BY_TYPE_SQL), False),
     "workorder_detail": (lambda t: maintenance.workorder_detail(t.mw), st(maintenance.WORKORDER_DETAIL_SQL), False),
     "workorders_sliced": (lambda t: maintenance.workorders_sliced(t.mw), st(maintenance.WORKORDERS_SLICED_SQL), False),
-    "current_workorders": (lambda t: t.cur, maintenance.CURRENT_WORKORDERS_SQL.replace("current_date", AS_OF_SQL), False),
+    "current_workorders": (lambda t: t.cur, "SELECT * FROM current_workorders", False),
     "workorder_backlog_daily": (lambda t: maintenance.workorder_backlog_daily(t.cur), cw(maintenance.WORKORDER_BACKLOG_DAILY_BODY_SQL), False),
     "workorder_sla_by_priority": (lambda t: maintenance.workorder_sla_by_priority(t.cur), cw(maintenance.WORKORDER_SLA_BY_PRIORITY_BODY_SQL), False),
     "overdue_aging": (lambda t: maintenance.overdue_aging(t.cur, AS_OF), cw(maintenance.OVERDUE_AGING_BODY_SQL), False),
@@ -116,9 +127,9 @@ JOBS = {
     "clean_production_output": (jobs.clean_production_output, {}, STORED["production_output"]),
     "clean_maintenance_workorders": (jobs.clean_maintenance_workorders, {"as_of": AS_OF}, STORED["maintenance_workorders"]),
     "clean_quality_defects": (jobs.clean_quality_defects, {}, STORED["quality_defects"]),
-    "full_refresh": (jobs.full_refresh, {"as_of": AS_OF}, st(reports.TABLE_ROW_COUNTS_SQL)),
-    "workorder_latest_merge": (jobs.workorder_latest_merge, {"as_of": AS_OF}, cw("SELECT * FROM current_workorders")),
-    "daily_machine_status_hours": (jobs.daily_machine_status_hours, {}, st(health.DAILY_MACHINE_STATUS_HOURS_SQL)),
+    "full_refresh": (jobs.full_refresh, {"as_of": AS_OF}, full_st(reports.TABLE_ROW_COUNTS_SQL)),
+    "workorder_latest_merge": (jobs.workorder_latest_merge, {"as_of": AS_OF}, full_cw("SELECT * FROM current_workorders")),
+    "daily_machine_status_hours": (jobs.daily_machine_status_hours, {}, full_st(health.DAILY_MACHINE_STATUS_HOURS_SQL)),
     "export_machine_health_csv": (jobs.export_machine_health_csv, {}, refresh.EXPORT_MACHINE_HEALTH_SQL),
     "export_production_output_csv": (jobs.export_production_output_csv, {}, refresh.EXPORT_PRODUCTION_OUTPUT_SQL),
     "export_workorders_csv": (jobs.export_workorders_csv, {}, refresh.EXPORT_WORKORDERS_SQL),
@@ -131,7 +142,11 @@ JOBS = {
 def dataset(request, spark, small_dir, odd_dir):
     path = small_dir if request.param == "small" else odd_dir
     tables = Tables(spark, path)
-    yield path, duck(path), tables
+    con = duck(path)
+    for name, sql in STORED.items():
+        con.execute(f"CREATE TABLE {name} AS {sql}")
+    con.execute(f"CREATE TABLE current_workorders AS {maintenance._current_sql(AS_OF_SQL)}")
+    yield path, con, tables
     for df in (tables.mh, tables.po, tables.mw, tables.qd, tables.cur):
         df.unpersist()
 
