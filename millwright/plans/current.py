@@ -52,10 +52,15 @@ def merge_into_store(store: TableStore, versions: DataFrame, table: str = CURREN
         out = merged.withColumn(BUCKET, bucket_of(F.col("WO_ID"), buckets))
         run_id = store.write(out.repartition(BUCKET), table, partition_by=[BUCKET], publish=False)
         store.publish(table, run_id, touched)
-    current = read_current(store, table)
-    if current is None:
+    return current_table(store, table)
+
+
+def current_table(store: TableStore, table: str = CURRENT_TABLE) -> DataFrame:
+    """The whole current-state table (empty before the first merge)."""
+    rows = read_current(store, table)
+    if rows is None:
         return store.spark.createDataFrame([], CURRENT_SCHEMA)
-    return current.select(*MAINTENANCE_WORKORDERS.column_names, "LOADED_AT")
+    return rows.select(*MAINTENANCE_WORKORDERS.column_names, "LOADED_AT")
 
 
 CURRENT_SCHEMA = MAINTENANCE_WORKORDERS.schema.add("LOADED_AT", TimestampNTZType())
