@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.plans import cross, current, health, maintenance, production, quality, raw_checks, refresh, reports
+from millwright.plans import cross, current, health, incremental, maintenance, production, quality, raw_checks, refresh, reports
 from millwright.plans.cleaners import AsOf
 from millwright.plans.floor import FloorData
 from millwright.schemas import MACHINE_HEALTH, MAINTENANCE_WORKORDERS, PRODUCTION_OUTPUT, QUALITY_DEFECTS, TABLES
@@ -399,3 +399,9 @@ def slicer_options(spark: SparkSession, source_dir: str) -> DataFrame:
     f = _floor(spark, source_dir)
     return cross.slicer_options({spec.name: f.stored(spec) for spec in TABLES})
 
+
+
+def incremental_machine_health_load(spark: SparkSession, source_dir: str, cutoff=None, as_of: AsOf = None,
+                                    store: TableStore | None = None) -> DataFrame:
+    """Add newly landed machine-health rows to the incrementally kept table and return the table."""
+    return incremental.run_incremental_load(spark, source_dir, store or source_store(spark, source_dir), cutoff, as_of)

@@ -76,6 +76,17 @@ class TableStore:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(path))
 
+    def published_runs(self, table: str) -> list[str]:
+        """Every published whole version, oldest first (for append-only tables)."""
+        return [m for m in self.markers(table) if _PARTS not in m]
+
+    def read_all(self, table: str, fmt: str = "parquet") -> DataFrame | None:
+        """The union of every published version of an append-only table; None if there is none."""
+        runs = self.published_runs(table)
+        if not runs:
+            return None
+        return self.spark.read.format(fmt).load([self.version_path(table, r) for r in runs])
+
     def current_run(self, table: str) -> str | None:
         runs = [m for m in self.markers(table) if _PARTS not in m]
         return runs[-1] if runs else None
