@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.plans import cross, current, health, incremental, maintenance, production, quality, raw_checks, refresh, reports
+from millwright.plans import analytics, cross, current, health, incremental, maintenance, production, quality, raw_checks, refresh, reports
 from millwright.plans.cleaners import AsOf
 from millwright.plans.floor import FloorData
 from millwright.schemas import MACHINE_HEALTH, MAINTENANCE_WORKORDERS, PRODUCTION_OUTPUT, QUALITY_DEFECTS, TABLES
@@ -405,3 +405,13 @@ def incremental_machine_health_load(spark: SparkSession, source_dir: str, cutoff
                                     store: TableStore | None = None) -> DataFrame:
     """Add newly landed machine-health rows to the incrementally kept table and return the table."""
     return incremental.run_incremental_load(spark, source_dir, store or source_store(spark, source_dir), cutoff, as_of)
+
+
+def oee_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = _floor(spark, source_dir)
+    return analytics.oee_by_line(f.machine_health, f.production_output)
+
+
+def machine_failure_risk(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
+    f = _floor(spark, source_dir, as_of)
+    return analytics.machine_failure_risk(f.machine_health, current_workorders_frame(spark, source_dir, as_of))
