@@ -57,10 +57,12 @@ class DictionaryResolver(Resolver):
             F.when(F.col("kind") == "label", self.label_rule(F.col("k"))).alias("label"),
             F.when(F.col("kind") == "date", self.date_rule(F.col("k"))).alias("date"),
         ))
-        for kind, c in uses:
-            k, v = f"__k_{kind}_{c}", f"__{kind}_{c}"
-            side = table.where(F.col("kind") == kind).select(F.col("k").alias(k), F.col(kind).alias(v))
-            df = df.join(side, F.col(c) == F.col(k), "left").drop(k)
+        # Every lookup joins the very same broadcast dictionary (only aliased), so Spark
+        # builds and ships it once and reuses the exchange for each column.
+        for i, (kind, c) in enumerate(uses):
+            left, right, v = f"__in{i}", f"__dict{i}", f"__{kind}_{c}"
+            on = (F.col(f"{left}.{c}") == F.col(f"{right}.k")) & (F.col(f"{right}.kind") == F.lit(kind))
+            df = df.alias(left).join(table.alias(right), on, "left").select(f"{left}.*", F.col(f"{right}.{kind}").alias(v))
             self.looked_up[(kind, c)] = v
         return df
 
