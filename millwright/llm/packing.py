@@ -11,6 +11,7 @@ gives no pieces.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 SEQUENCE = 2048
 GROUP_PIECES = 50_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -53,14 +54,19 @@ class WordEncoder:
             yield b"".join(map(self.known.__getitem__, chunks))
 
 
+@functools.cache
+def encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, so that later tasks find the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> DataFrame:
     """The pieces of every document with their place, length and checksum."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_file)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer_file).encode(batch.column(1).to_pylist())):
                 ids += bytes(4)
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
