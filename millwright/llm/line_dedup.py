@@ -74,30 +74,36 @@ def within_one_word(left: list[str], right: list[str]) -> bool:
     return left[same + (len(left) == len(right)):] == right[same + 1:]
 
 
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Variants of the chosen lines. `side` parts the shorter line (0) from those with one word more (1)."""
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chosen lines of each text."""
     for batch in batches:
-        rows, keys, sides, lines, texts = [], [], [], [], []
+        found = []
         for row, (text, chosen) in enumerate(zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist())):
             split = text.split("\n")
-            for line in chosen:
-                words = split[line].split()
-                whole = " ".join(words)
-                found = [(xxh3_64_intdigest(f"= {whole}"), 0)]
-                if len(words) >= MIN_WORDS:
-                    for i in range(len(words)):
-                        shorter = " ".join(words[:i] + words[i + 1:])
-                        found += [(xxh3_64_intdigest(f"{i} {shorter}"), 2), (xxh3_64_intdigest(f"= {shorter}"), 1)]
-                for key, side in found:
-                    rows.append(row)
-                    keys.append(_signed(key))
-                    sides.append(side)
-                    lines.append(line)
-                    texts.append(whole)
+            found += [(row, line, " ".join(split[line].split())) for line in chosen]
+        rows, lines, words = zip(*found) if found else ((), (), ())
         at = pa.array(rows, pa.int64())
-        yield pa.record_batch(
-            [batch.column("rank").take(at), batch.column("mark").take(at), pa.array(lines, pa.int32()), pa.array(keys, pa.int64()),
-             pa.array(sides, pa.int32()), pa.array(texts, pa.string())], ["rank", "mark", "line", "key", "side", "words"])
+        yield pa.record_batch([batch.column("rank").take(at), batch.column("mark").take(at), pa.array(lines, pa.int32()), pa.array(words, pa.string())],
+                              ["rank", "mark", "line", "words"])
+
+
+def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys under which a line meets near ones: as the shorter of two (0), the longer (1), or one of two with as many words (2)."""
+    for batch in batches:
+        rows, keys, sides = [], [], []
+        for row, whole in enumerate(batch.column("words").to_pylist()):
+            words = whole.split(" ")
+            found = [(f"= {whole}", 0)]
+            if len(words) >= MIN_WORDS:
+                for i in range(len(words)):
+                    shorter = " ".join(words[:i] + words[i + 1:])
+                    found += [(f"{i} {shorter}", 2), (f"= {shorter}", 1)]
+            rows += [row] * len(found)
+            keys += [_signed(xxh3_64_intdigest(key)) for key, _ in found]
+            sides += [side for _, side in found]
+        at = pa.array(rows, pa.int64())
+        yield pa.record_batch([*(batch.column(n).take(at) for n in ("rank", "mark", "line")), pa.array(keys, pa.int64()), pa.array(sides, pa.int32())],
+                              ["rank", "mark", "line", "key", "side"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,13 +122,15 @@ def near_lines(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     chosen = (halves.join(shared, "half", "left_semi").select("place.*").groupBy("rank", "mark")
               .agg(F.collect_set("line").alias("lines")))  # at most the lines of one document
-    variants = (keyed.dropDuplicates(["rank", "mark"]).join(chosen, ["rank", "mark"]).select("rank", "mark", "text", "lines")
-                .mapInArrow(_variants, "rank long, mark long, line int, key long, side int, words string"))
-    earliest = lambda *sides: F.min(F.when(F.col("side").isin(*sides), F.struct("rank", "mark", "line", "words")))
+    lines = (keyed.join(chosen, ["rank", "mark"]).select("rank", "mark", "text", "lines")
+             .mapInArrow(_words_of, "rank long, mark long, line int, words string").dropDuplicates(["rank", "mark", "line"]).checkpoint())
+    variants = lines.mapInArrow(_variants, "rank long, mark long, line int, key long, side int")
+    earliest = lambda *sides: F.min(F.when(F.col("side").isin(*sides), _place()))
     firsts = variants.groupBy("key").agg(earliest(0, 2).alias("near"), earliest(1).alias("longer"), F.count("*").alias("n")).where("n > 1").drop("n")
-    other = F.when(F.col("side") == 0, F.col("longer")).otherwise(F.col("near"))
-    met = variants.join(firsts, "key").withColumn("found", other).where(F.col("found").isNotNull() & (F.struct("found.rank", "found.mark", "found.line") < _place()))
-    return (met.select("rank", "mark", "line", "words", F.col("found.words").alias("other"))
+    met = (variants.join(firsts, "key").withColumn("found", F.when(F.col("side") == 0, F.col("longer")).otherwise(F.col("near")))
+           .where(F.col("found").isNotNull() & (F.col("found") < _place())).select("rank", "mark", "line", "found").distinct())
+    others = lines.select(_place().alias("found"), F.col("words").alias("other"))
+    return (met.join(lines, ["rank", "mark", "line"]).join(others, "found").select("rank", "mark", "line", "words", "other")
             .mapInArrow(_verified, "rank long, mark long, line int").distinct())
 
 
