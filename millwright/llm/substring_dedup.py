@@ -6,7 +6,7 @@ of a document with a smaller id; all windows are judged on the input. Two passes
 1. Every window holds GRAM-word runs; the one with the smallest hash stands for the window, so equal windows share it
    and neighbours mostly do too. A count-min sketch counts these: each partition fills its own, and all are merged by
    cell range. The counts are never too low.
-2. Only windows whose run was counted at least twice are grouped, by 128 bits of exact hash.
+2. Only windows whose run was counted at least twice are grouped, by a 64-bit hash of all their words.
 
 The sketch has a fixed size (CELLS cells in each of two rows). A corpus that fills it sends more windows to the second
 pass; results stay the same.
@@ -17,7 +17,6 @@ doc_id never remove each other's words.
 
 from __future__ import annotations
 
-import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -90,17 +89,28 @@ def repeated_cells(hashed: DataFrame, cells: int = CELLS) -> np.ndarray:
     return found.ravel()
 
 
+def _first_places(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the smallest and the largest rank of each."""
+    order = np.argsort(keys, kind="stable")
+    keys, ranks = keys[order], ranks[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[starts], np.minimum.reduceat(ranks, starts), np.maximum.reduceat(ranks, starts)
+
+
 def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     """rank, mark and starts: the first word of every window that also starts in an earlier document, by document.
 
-    `rank` is the doc_id (nulls last); `mark` tells texts under one doc_id apart.
+    `rank` is the doc_id (nulls last); `mark` tells texts under one doc_id apart. Windows travel packed, as one row per
+    batch of documents and part of the hash range. So a window that most documents share adds one entry per batch
+    when the first document is sought, and no task ever holds all of its places.
     """
     hashed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("rank"), F.xxhash64("text").alias("mark"),
                          word_hashes(F.col("text")).alias("h"))
     sketch = hashed.sparkSession.sparkContext.broadcast(repeated_cells(hashed, cells))
-    schema = "rank long, mark long, start int, a long, b long"
+    parts = max(32, hashed.rdd.getNumPartitions())  # grows with the input, as scans read splits of a set size
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Per batch and part: the batch, the part, and the hash, row and start of its windows."""
         for batch in batches:
             offsets, values = lists(batch.column("h"))
             rows, starts = window_starts(offsets, WINDOW)
@@ -110,16 +120,65 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
             bit = lambda at: sketch.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
             keep = (bit(first) & bit(second)).astype(bool)
             rows, starts = rows[keep], starts[keep]
-            hashes = [window_hashes(values, WINDOW, seed)[starts].view(np.int64) for seed in (2, 3)]
-            yield pa.record_batch(
-                [batch.column("rank").take(pa.array(rows)), batch.column("mark").take(pa.array(rows)),
-                 pa.array((starts - offsets[rows]).astype(np.int32)), *map(pa.array, hashes)], ["rank", "mark", "start", "a", "b"])
-
-    windows = hashed.mapInArrow(pick, schema)
-    first = (windows.groupBy("a", "b").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-             .where("first < last").select("a", "b", "first"))
-    return (windows.join(first, ["a", "b"]).where("rank > first")
-            .groupBy("rank", "mark").agg(F.collect_set("start").alias("starts")))  # at most one entry per word of a text
+            keys = window_hashes(values, WINDOW, seed=2)[starts]
+            part = (keys % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            ends = np.searchsorted(part[order], np.arange(parts + 1))
+            for number, (i, j) in enumerate(zip(ends, ends[1:])):
+                if i < j:
+                    own = order[i:j]
+                    yield batch, number, keys[own], rows[own], (starts[own] - offsets[rows[own]])
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, number, keys, rows, _ in picked(batches):
+            found = _first_places(keys, batch.column("rank").to_numpy()[rows])
+            yield pa.record_batch([pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in found)], ["part", "keys", "low", "high"])
+
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)]
+        for batch in batches:
+            new = [np.frombuffer(b"".join(batch.column(n).to_pylist()), kind) for n, kind in (("keys", np.uint64), ("low", np.int64), ("high", np.int64))]
+            keys, low, high = (np.concatenate(x) for x in zip(held, new))
+            held = [*_first_places(keys, low)[:2], _first_places(keys, high)[2]]
+        several = held[1] < held[2]
+        yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([held[0][several].tobytes()], pa.binary()), pa.array([held[1][several].tobytes()], pa.binary())],
+                              ["part", "keys", "low"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, number, keys, rows, starts in picked(batches):
+            used, at = np.unique(rows, return_inverse=True)
+            names = [batch.column(n).to_numpy()[used] for n in ("rank", "mark")]
+            cells = [keys, *names, at.astype(np.uint32), starts.astype(np.uint32)]
+            yield pa.record_batch([pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in cells)], ["part", "keys", "low", "mark", "row", "start"])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by part, the part's first documents ahead of its windows."""
+        known = low = np.zeros(0, np.uint64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = np.frombuffer(row["keys"], np.uint64)
+                if row["mark"] is None:
+                    known, low = keys, np.frombuffer(row["low"], np.int64)
+                    continue
+                if not len(known):
+                    continue
+                ranks, marks = np.frombuffer(row["low"], np.int64), np.frombuffer(row["mark"], np.int64)
+                doc, start = np.frombuffer(row["row"], np.uint32), np.frombuffer(row["start"], np.uint32)
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                hit = (known[at] == keys) & (low[at] < ranks[doc])
+                doc, start = doc[hit], start[hit]  # still in the order of the documents
+                own, first = np.unique(doc, return_index=True)
+                lists_ = pa.ListArray.from_arrays(np.r_[first, len(doc)].astype(np.int32), start.astype(np.int32))
+                yield pa.record_batch([pa.array(ranks[own]), pa.array(marks[own]), lists_], ["rank", "mark", "starts"])
+
+    packed = "part long, keys binary, low binary"
+    first = hashed.mapInArrow(firsts, packed + ", high binary").groupBy("part").applyInArrow(merge, packed)
+    none = F.lit(None).cast("binary")
+    ahead = first.select("*", none.alias("mark"), none.alias("row"), none.alias("start"))
+    windows = hashed.mapInArrow(places, packed + ", mark binary, row binary, start binary")
+    together = ahead.unionByName(windows).repartition(parts, "part").sortWithinPartitions("part", F.col("mark").isNotNull())
+    return (together.mapInArrow(match, "rank long, mark long, starts array<int>")
+            .groupBy("rank", "mark").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")))  # at most one entry per word of a text
 
 
 def remove_repeats(docs: DataFrame, cells: int = CELLS) -> DataFrame:
