@@ -12,15 +12,15 @@ _MON = "(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)"
 # pattern that reads it. Years have four digits, months and days one or two, and
 # month comes before day in the slash layout.
 DATE_LAYOUTS = (
-    (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
-    (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
-    (rf"^\d{{1,2}}-{_MON}-\d{{4}}$", "d-MMM-yyyy"),
-    (r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
-    (rf"^{_MON} \d{{1,2}}, \d{{4}}$", "MMM d, yyyy"),
+    (r"^\d{4}-\d{1,2}-\d{1,2}\z", "yyyy-M-d"),
+    (r"^\d{1,2}/\d{1,2}/\d{4}\z", "M/d/yyyy"),
+    (rf"^\d{{1,2}}-{_MON}-\d{{4}}\z", "d-MMM-yyyy"),
+    (r"^\d{4}/\d{1,2}/\d{1,2}\z", "yyyy/M/d"),
+    (rf"^{_MON} \d{{1,2}}, \d{{4}}\z", "MMM d, yyyy"),
 )
 
 # year-month-day followed by a valid hour:minute:second; the time is dropped.
-DATETIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} ([01]?\d|2[0-3]):[0-5]\d:[0-5]\d$"
+DATETIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2} ([01]?\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def parse_date(c: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,37 +39,30 @@ def is_missing(c: Column | str) -> Column:
     return c.isNull() | F.isnan(c)
 
 
-# Doubles such as hours, costs and percentages are summed exactly as whole
-# millionths in a long: the total no longer depends on the order in which tasks
-# add their parts, so reruns and repartitioned runs give identical figures, and
-# round2 of a total or mean sees the exact value instead of an order-dependent
-# neighbour (which matters when the exact value sits on a rounding tie).
-MICRO = 1_000_000
+# Room for 26 digits before the point and 12 after it.
+WIDE = "decimal(38,12)"
 
 
-def micro_units(c: Column | str) -> Column:
-    """The value in millionths, as a long."""
-    return F.round(_col(c) * F.lit(float(MICRO))).cast("long")
+def _wide_sum(c: Column) -> Column:
+    """Decimal sum of a double column; null if a value or the sum does not fit, such as an infinite one."""
+    wide = F.when(F.abs(c) < 1e25, c).try_cast(WIDE)
+    return F.when(F.count(c) == F.count(wide), F.try_sum(wide).cast("double"))
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of a double column, accumulated exactly in millionths; null when there are no values."""
-    return F.sum(micro_units(c)) / F.lit(float(MICRO))
-
+    """Sum of a double column for figures that are rounded afterwards; null when there are no values.
 
-def exact_avg(c: Column | str) -> Column:
-    """Mean of a double column from the exact sum; null when there are no values."""
+    A decimal sum does not depend on the order in which tasks add their parts, so a total on a rounding tie rounds alike on
+    every run. Columns with values too large for it, infinite ones included, are summed as doubles.
+    """
     c = _col(c)
-    return F.sum(micro_units(c)) / F.count(c) / F.lit(float(MICRO))
-
+    return F.coalesce(_wide_sum(c), F.sum(c))
 
-def sum_micro(c: Column | str) -> Column:
-    """Exact partial sum in millionths, for pre-aggregates that are summed again later."""
-    return F.sum(micro_units(c))
 
-
-def from_micro(c: Column | str) -> Column:
-    return _col(c) / F.lit(float(MICRO))
+def exact_avg(c: Column | str) -> Column:
+    """Mean of a double column from exact_sum; null when there are no values."""
+    c = _col(c)
+    return F.try_divide(exact_sum(c), F.count(c))
 
 
 _DOUBLE_COLUMNS = ("UPTIME_HOURS", "DOWNTIME_HOURS", "COST_USD", "LABOR_HOURS", "REWORK_HOURS",
@@ -75,17 +70,6 @@ _DOUBLE_COLUMNS = ("UPTIME_HOURS", "DOWNTIME_HOURS", "COST_USD", "LABOR_HOURS",
 
 
 def exact_sql(sql: str) -> str:
-    """DuckDB form of the same rule: sum/avg of the stored double columns in millionths."""
-    import re
-
+    """Reference SQL with the compensated sums and means of DuckDB for the stored double columns."""
     names = "|".join(_DOUBLE_COLUMNS)
-    sql = re.sub(
-        rf"\bsum\(({names})\)(\s*FILTER\s*\(WHERE [^)]*\))?",
-        lambda m: f"(sum(CAST(round({m.group(1)} * 1000000) AS BIGINT)){m.group(2) or ''} / 1000000)",
-        sql,
-    )
-    return re.sub(
-        rf"\bavg\(({names})\)",
-        lambda m: f"(sum(CAST(round({m.group(1)} * 1000000) AS BIGINT)) / count({m.group(1)}) / 1000000)",
-        sql,
-    )
+    return re.sub(rf"\bavg\(({names})\)", r"favg(\1)", re.sub(rf"\bsum\(({names})\)", r"fsum(\1)", sql))

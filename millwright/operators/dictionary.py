@@ -4,8 +4,9 @@ Label and date columns hold few distinct texts (a vocabulary times its casing
 variants, a calendar times its layouts), but the rules that clean them are
 regex-heavy. A dictionary of distinct values is built with a partial
 aggregation, the rule runs on the dictionary, and the result is joined back by
-value. The dictionary is broadcast only after its size has been counted and
-found under a bound; above the bound the rule runs per row, which is exact too.
+value. A column takes part only after its texts have been counted and found
+under a bound, as the dictionary is broadcast; for other columns the rule runs
+per row, which is exact too.
 """
 
 from __future__ import annotations
@@ -48,14 +49,22 @@ class DictionaryResolver(Resolver):
         uses = [("label", c) for c in label_columns] + [("date", c) for c in date_columns]
         if not uses:
             return df
-        entries = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("k")) for kind, c in uses])
-        keys = df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("k").isNotNull()).distinct()
-        if keys.count() > self.max_entries:
+        # Columns are sized one by one, so that one with many texts does not take the others' lookup away.
+        every = [F.struct(F.lit(c).alias("c"), F.col(c).alias("k")) for _, c in uses]
+        sizes = dict(df.select(F.explode(F.array(*every)).alias("e")).select("e.*").where(F.col("k").isNotNull())
+                     .groupBy("c", "k").agg(F.lit(1)).groupBy("c").count().collect())
+        uses = [(kind, c) for kind, c in uses if sizes.get(c, 0) <= self.max_entries]
+        if not uses:
             return df
+        entries = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("k")) for kind, c in uses])
+        # The rules read a value that exists only after the count, so no filter on their results can move them, with their
+        # cost per row, below the aggregation.
+        keys = (df.select(F.explode(entries).alias("e")).select("e.*").where(F.col("k").isNotNull())
+                .groupBy("kind", "k").agg(F.count(F.lit(1)).alias("n")).withColumn("text", F.when(F.col("n") > 0, F.col("k"))))
         table = F.broadcast(keys.select(
             "kind", "k",
-            F.when(F.col("kind") == "label", self.label_rule(F.col("k"))).alias("label"),
-            F.when(F.col("kind") == "date", self.date_rule(F.col("k"))).alias("date"),
+            F.when(F.col("kind") == "label", self.label_rule(F.col("text"))).alias("label"),
+            F.when(F.col("kind") == "date", self.date_rule(F.col("text"))).alias("date"),
         ))
         # Every lookup joins the very same broadcast dictionary (only aliased), so Spark
         # builds and ships it once and reuses the exchange for each column.

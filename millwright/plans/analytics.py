@@ -1,10 +1,8 @@
 """Derived measures whose exact form the dashboards leave open: OEE per line and machine failure risk.
 
-OEE per line multiplies availability, performance and quality. The machine log
-names machines, not lines, so availability is taken per plant: machine ids
-('M07-0042') and line ids ('P07 Line 3') share the plant number. Performance is
-produced over planned units, capped at 100%; quality is the units-weighted pass
-rate.
+OEE per line multiplies availability, performance and quality. Availability
+comes from the machines assigned to the line. Performance is produced over
+planned units, capped at 100%; quality is the units-weighted pass rate.
 
 Failure risk scores each machine from its own most recent 30 days of health
 entries and its current work orders: the share of Down/Error entries, the
@@ -18,27 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millwright.functions.numbers import exact_sum, from_micro, pct, round2, sum_micro
+from millwright.functions.numbers import round2
+from millwright.functions.text import standard_label, strip_space
+from millwright.plans.cleaners import AsOf, as_of_column
 from millwright.plans.production import both
 
 
-def plant_of_machine(machine_id):
-    return F.nullif(F.regexp_extract(machine_id, r"^(?i:m)(\d+)-", 1), F.lit(""))
+def oee_by_line(machine_health: DataFrame, production_output: DataFrame, machine_lines: DataFrame) -> DataFrame:
+    """Availability x performance x quality per production line.
 
-
-def plant_of_line(line_id):
-    return F.nullif(F.regexp_extract(line_id, r"^(?i:p)(\d+)\b", 1), F.lit(""))
-
-
-def oee_by_line(machine_health: DataFrame, production_output: DataFrame) -> DataFrame:
-    """Availability x performance x quality per production line."""
-    u, d = exact_sum("UPTIME_HOURS"), exact_sum("DOWNTIME_HOURS")
-    plants = (
-        machine_health.withColumn("PLANT", plant_of_machine(F.col("MACHINE_ID")))
-        .where(F.col("PLANT").isNotNull())
-        .groupBy("PLANT")
-        .agg(F.try_divide(u, u + d).alias("availability"))
-    )
+    Availability is the uptime share of the machines that serve the line; a machine of two lines counts for both. Ids are
+    compared without outer spaces and in upper case, line names in their standard spelling.
+    """
+    hours = machine_health.groupBy(F.upper(strip_space("MACHINE_ID")).alias("machine")).agg(
+        F.sum("UPTIME_HOURS").alias("u"), F.sum("DOWNTIME_HOURS").alias("d"))
+    serves = machine_lines.select(F.upper(strip_space("machine_id")).alias("machine"), standard_label("line_id").alias("line")).distinct()
+    served = serves.join(hours, "machine").groupBy("line").agg(
+        F.try_divide(F.sum("u"), F.coalesce(F.sum("u"), F.lit(0)) + F.coalesce(F.sum("d"), F.lit(0))).alias("availability"),
+        F.count(F.lit(1)).alias("MACHINES"))
     pl = F.sum(F.when(both("UNITS_PLANNED", "UNITS_PRODUCED"), F.col("UNITS_PLANNED")))
     pr = F.sum(F.when(both("UNITS_PLANNED", "UNITS_PRODUCED"), F.col("UNITS_PRODUCED")))
     p = F.sum(F.when(both("UNITS_PRODUCED", "UNITS_FAILED"), F.col("UNITS_PRODUCED")))
@@ -49,12 +44,11 @@ def oee_by_line(machine_health: DataFrame, production_output: DataFrame) -> Data
         .agg(F.count(F.lit(1)).alias("RECORDS"),
              F.least(F.try_divide(pr.cast("double"), pl.cast("double")), F.lit(1.0)).alias("performance"),
              F.try_divide((p - f).cast("double"), p.cast("double")).alias("quality"))
-        .withColumn("PLANT", plant_of_line(F.col("LINE_ID")))
     )
-    joined = lines.join(plants, "PLANT", "left")
+    joined = lines.join(served, F.col("LINE_ID") == F.col("line"), "left")
     oee = F.col("availability") * F.col("performance") * F.col("quality")
     return joined.select(
-        "LINE_ID", "PLANT", "RECORDS",
+        "LINE_ID", "MACHINES", "RECORDS",
         round2(F.col("availability") * 100).alias("AVAILABILITY_PCT"),
         round2(F.col("performance") * 100).alias("PERFORMANCE_PCT"),
         round2(F.col("quality") * 100).alias("QUALITY_PCT"),
@@ -67,19 +61,20 @@ RECENT_DAYS = 30
 PREVENTIVE_HORIZON_DAYS = 90
 
 
-def machine_failure_risk(machine_health: DataFrame, current_workorders: DataFrame) -> DataFrame:
+def machine_failure_risk(machine_health: DataFrame, current_workorders: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Risk score from 0 to 100 per machine, with the factors behind it and a rank (1 = most at risk).
 
     Health entries are first reduced to one row per machine and day; a range
     window over those days gives each machine's last 30 days, so no task holds
-    a machine's raw entries.
+    a machine's raw entries. Entries after the reference day are left out. A
+    machine known only from its work orders is scored on those.
     """
     fault = F.col("STATUS").isin("Down", "Error")
     daily = (
-        machine_health.where(F.col("MACHINE_ID").isNotNull() & F.col("DATE").isNotNull())
+        machine_health.where(F.col("MACHINE_ID").isNotNull() & (F.col("DATE") <= as_of_column(as_of)))
         .groupBy("MACHINE_ID", "DATE")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(fault).alias("faults"),
-             sum_micro("UPTIME_HOURS").alias("u"), sum_micro("DOWNTIME_HOURS").alias("d"))
+             F.sum("UPTIME_HOURS").alias("u"), F.sum("DOWNTIME_HOURS").alias("d"))
     )
     recent = Window.partitionBy("MACHINE_ID").orderBy(F.unix_date("DATE")).rangeBetween(-(RECENT_DAYS - 1), 0)
     latest = Window.partitionBy("MACHINE_ID").orderBy(F.desc("DATE"))
@@ -92,7 +87,7 @@ def machine_failure_risk(machine_health: DataFrame, current_workorders: DataFram
     health = rolled.select(
         "MACHINE_ID", F.col("DATE").alias("LAST_LOG_DATE"), F.col("entries").cast("long").alias("RECENT_ENTRIES"),
         F.try_divide(F.col("faults").cast("double"), F.col("entries").cast("double")).alias("fault_share"),
-        F.try_divide(from_micro("d"), from_micro("u") + from_micro("d")).alias("downtime_share"),
+        F.try_divide(F.col("d"), F.col("u") + F.col("d")).alias("downtime_share"),
     )
     failure = F.col("WO_TYPE").isin("Corrective", "Emergency")
     orders = current_workorders.where(F.col("MACHINE_ID").isNotNull()).groupBy("MACHINE_ID").agg(
@@ -100,7 +95,7 @@ def machine_failure_risk(machine_health: DataFrame, current_workorders: DataFram
         F.coalesce(F.sum("OVERDUE_FLAG"), F.lit(0)).cast("long").alias("OVERDUE_ORDERS"),
         F.max(F.when(F.col("WO_TYPE") == "Preventive", F.col("REPORTED_DATE"))).alias("last_preventive"),
     )
-    m = health.join(orders, "MACHINE_ID", "left")
+    m = health.join(orders, "MACHINE_ID", "full")
     gap = F.datediff("LAST_LOG_DATE", "last_preventive")
     w = RISK_WEIGHTS
     score = (

@@ -46,6 +46,11 @@ def as_of_column(as_of: AsOf) -> Column:
     return F.lit(as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(str(as_of)))
 
 
+def overdue_flag(status: Column, scheduled: Column, as_of: AsOf) -> Column:
+    """1 for an order not completed whose scheduled date is before the reference day, else 0."""
+    return F.when(~status.eqNullSafe("Completed") & (scheduled < as_of_column(as_of)), 1).otherwise(0).cast("int")
+
+
 def per_row() -> Resolver:
     """Label and date rules evaluated on every row."""
     return Resolver(standard_label, parse_date)
@@ -114,7 +119,6 @@ def standardize_maintenance_workorders(landed: DataFrame, as_of: AsOf = None, lk
     scheduled = lk.date("SCHEDULED_DATE")
     completed = lk.date("COMPLETED_DATE")
     status = lk.label("STATUS")
-    overdue = F.when(~status.eqNullSafe("Completed") & (scheduled < as_of_column(as_of)), 1).otherwise(0)
     return landed.select(
         c("WO_ID"),
         c("MACHINE_ID"),
@@ -131,7 +135,7 @@ def standardize_maintenance_workorders(landed: DataFrame, as_of: AsOf = None, lk
         F.coalesce(c("ROOT_CAUSE"), F.lit("Under Investigation")).alias("ROOT_CAUSE"),
         c("COST_USD"),
         F.datediff(completed, reported).cast("int").alias("RESOLUTION_DAYS"),
-        overdue.cast("int").alias("OVERDUE_FLAG"),
+        overdue_flag(status, scheduled, as_of).alias("OVERDUE_FLAG"),
         F.lit(True).alias(KEEP),
         *_passthrough(landed),
     )

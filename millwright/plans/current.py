@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from millwright.plans import maintenance
+from millwright.plans.cleaners import AsOf, overdue_flag
 from millwright.schemas import MAINTENANCE_WORKORDERS
 from millwright.sources.store import TableStore
 
@@ -38,9 +39,11 @@ def read_current(store: TableStore, table: str = CURRENT_TABLE, buckets: list[in
 
 
 def merge_into_store(store: TableStore, versions: DataFrame, table: str = CURRENT_TABLE,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     buckets: int = DEFAULT_BUCKETS, as_of: AsOf = None) -> DataFrame:
     """Upsert cleaned work-order versions into the stored current table; return the whole current table.
 
+    Buckets are written in parts of even size, so their number does not limit the number of tasks.
+
     The list of touched buckets is at most `buckets` small integers, the only
     value brought to the driver.
     """
@@ -50,16 +53,20 @@ def merge_into_store(store: TableStore, versions: DataFrame, table: str = CURREN
         existing = read_current(store, table, touched)
         merged = maintenance.merge_current(existing, batch.drop(BUCKET))
         out = merged.withColumn(BUCKET, bucket_of(F.col("WO_ID"), buckets))
-        run_id = store.write(out.repartition(BUCKET), table, partition_by=[BUCKET], publish=False)
+        run_id = store.write(out.hint("rebalance", BUCKET), table, partition_by=[BUCKET], publish=False)
         store.publish(table, run_id, touched)
-    return current_table(store, table)
+    return current_table(store, table, as_of)
+
 
+def current_table(store: TableStore, table: str = CURRENT_TABLE, as_of: AsOf = None) -> DataFrame:
+    """The whole current-state table (empty before the first merge).
 
-def current_table(store: TableStore, table: str = CURRENT_TABLE) -> DataFrame:
-    """The whole current-state table (empty before the first merge)."""
+    Whether an order is overdue depends on the day of reading, so the flag is derived here and a stored one never counts.
+    """
     rows = read_current(store, table)
     if rows is None:
         return store.spark.createDataFrame([], CURRENT_SCHEMA)
+    rows = rows.withColumn("OVERDUE_FLAG", overdue_flag(F.col("STATUS"), F.col("SCHEDULED_DATE"), as_of))
     return rows.select(*MAINTENANCE_WORKORDERS.column_names, "LOADED_AT")
 
 

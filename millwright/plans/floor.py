@@ -19,16 +19,19 @@ from millwright.schemas import (
     TableSpec,
 )
 from millwright.sources.raw import land, read_log
+from millwright.sources.store import TableStore
 
 
 class FloorData:
     """Raw logs under source_dir, and their standardized and stored forms."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: AsOf = None, per_row: bool = False):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: AsOf = None, per_row: bool = False,
+                 published: TableStore | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
         self.per_row = per_row
+        self.published = published
 
     @staticmethod
     def spec(table: str | TableSpec) -> TableSpec:
@@ -47,7 +50,10 @@ class FloorData:
         return cleaners.standardized(self.landed(spec), spec, self.as_of, resolver)
 
     def stored(self, table: str | TableSpec) -> DataFrame:
+        """The stored table: the published one if a store was given and has it, else derived from the raw log."""
         spec = self.spec(table)
+        if self.published is not None and self.published.exists(spec.name):
+            return self.published.read(spec.name)
         return cleaners.stored(self.standardized(spec), spec)
 
     @property

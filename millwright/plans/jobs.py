@@ -31,8 +31,8 @@ def source_store(spark: SparkSession, source_dir: str, root: str | None = None)
     return TableStore(spark, f"{base}/{tag}-{digest}")
 
 
-def _floor(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> FloorData:
-    return FloorData(spark, source_dir, as_of)
+def _floor(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> FloorData:
+    return FloorData(spark, source_dir, as_of, published=store)
 
 
 def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -73,7 +73,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str, as_of: AsOf = None) ->
 def raw_log_validation(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Rule counts per raw log; rows the cleaners drop are written to the quarantine tables."""
     landed = _landed(spark, source_dir)
-    refresh.write_quarantine(store or source_store(spark, source_dir), raw_checks.quarantine_rows(_raw(spark, source_dir), landed))
+    refresh.write_quarantine(store or source_store(spark, source_dir), raw_checks.quarantine_rows(_raw(spark, source_dir)))
     return raw_checks.validation_rules(landed)
 
 
@@ -105,8 +105,8 @@ def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None, store
     return refresh.full_refresh(spark, source_dir, as_of, store or source_store(spark, source_dir), jdbc_url, jdbc_properties)
 
 
-def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = _floor(spark, source_dir)
+def table_row_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
     return reports.table_row_counts(f.machine_health, f.production_output, f.maintenance_workorders, f.quality_defects)
 
 
@@ -137,50 +137,50 @@ def read_csv_extracts(spark: SparkSession, source_dir: str, as_of: AsOf = None,
 
 # -- verification reports -------------------------------------------------------
 
-def uptime_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.uptime_by_machine(_floor(spark, source_dir).machine_health)
+def uptime_by_machine(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return reports.uptime_by_machine(_floor(spark, source_dir, store=store).machine_health)
 
 
-def efficiency_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.efficiency_by_line(_floor(spark, source_dir).production_output)
+def efficiency_by_line(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return reports.efficiency_by_line(_floor(spark, source_dir, store=store).production_output)
 
 
-def workorders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.workorders_by_status(_floor(spark, source_dir).maintenance_workorders)
+def workorders_by_status(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return reports.workorders_by_status(_floor(spark, source_dir, store=store).maintenance_workorders)
 
 
-def top_defects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_defects(_floor(spark, source_dir).quality_defects)
+def top_defects(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return reports.top_defects(_floor(spark, source_dir, store=store).quality_defects)
 
 
 # -- machine health ---------------------------------------------------------------
 
-def health_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.health_cards(_floor(spark, source_dir).machine_health)
+def health_cards(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.health_cards(_floor(spark, source_dir, store=store).machine_health)
 
 
-def uptime_hours_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.uptime_hours_by_machine(_floor(spark, source_dir).machine_health)
+def uptime_hours_by_machine(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.uptime_hours_by_machine(_floor(spark, source_dir, store=store).machine_health)
 
 
-def health_status_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.health_status_share(_floor(spark, source_dir).machine_health)
+def health_status_share(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.health_status_share(_floor(spark, source_dir, store=store).machine_health)
 
 
 def productive_share(spark: SparkSession, source_dir: str, target: float = 85.0) -> DataFrame:
     return health.productive_share(_floor(spark, source_dir).machine_health, target)
 
 
-def health_sliced(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.health_sliced(_floor(spark, source_dir).machine_health)
+def health_sliced(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.health_sliced(_floor(spark, source_dir, store=store).machine_health)
 
 
-def error_code_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.error_code_frequency(_floor(spark, source_dir).machine_health)
+def error_code_frequency(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.error_code_frequency(_floor(spark, source_dir, store=store).machine_health)
 
 
-def downtime_by_error_code(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.downtime_by_error_code(_floor(spark, source_dir).machine_health)
+def downtime_by_error_code(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.downtime_by_error_code(_floor(spark, source_dir, store=store).machine_health)
 
 
 def daily_machine_status_hours(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -189,34 +189,34 @@ def daily_machine_status_hours(spark: SparkSession, source_dir: str, store: Tabl
     return refresh.write_daily_machine_status(store or source_store(spark, source_dir), daily)
 
 
-def weekly_uptime_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.weekly_uptime_trend(_floor(spark, source_dir).machine_health)
+def weekly_uptime_trend(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.weekly_uptime_trend(_floor(spark, source_dir, store=store).machine_health)
 
 
-def health_slice_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.health_slice_cube(_floor(spark, source_dir).machine_health)
+def health_slice_cube(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.health_slice_cube(_floor(spark, source_dir, store=store).machine_health)
 
 
-def downtime_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.downtime_anomalies(_floor(spark, source_dir).machine_health)
+def downtime_anomalies(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.downtime_anomalies(_floor(spark, source_dir, store=store).machine_health)
 
 
-def approx_daily_active_machines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return health.approx_daily_active_machines(_floor(spark, source_dir).machine_health)
+def approx_daily_active_machines(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return health.approx_daily_active_machines(_floor(spark, source_dir, store=store).machine_health)
 
 
 # -- production ---------------------------------------------------------------------
 
-def daily_production(spark: SparkSession, source_dir: str) -> DataFrame:
-    return production.daily_production(_floor(spark, source_dir).production_output)
+def daily_production(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return production.daily_production(_floor(spark, source_dir, store=store).production_output)
 
 
-def produced_vs_planned(spark: SparkSession, source_dir: str) -> DataFrame:
-    return production.produced_vs_planned(_floor(spark, source_dir).production_output)
+def produced_vs_planned(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return production.produced_vs_planned(_floor(spark, source_dir, store=store).production_output)
 
 
-def production_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return production.production_cards(_floor(spark, source_dir).production_output)
+def production_cards(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return production.production_cards(_floor(spark, source_dir, store=store).production_output)
 
 
 def production_sliced(spark: SparkSession, source_dir: str, shifts: Sequence[str] = ("Night",),
@@ -224,24 +224,24 @@ def production_sliced(spark: SparkSession, source_dir: str, shifts: Sequence[str
     return production.production_sliced(_floor(spark, source_dir).production_output, shifts, start, end)
 
 
-def operator_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return production.operator_performance(_floor(spark, source_dir).production_output)
+def operator_performance(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return production.operator_performance(_floor(spark, source_dir, store=store).production_output)
 
 
-def first_pass_yield_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return production.first_pass_yield_by_product(_floor(spark, source_dir).production_output)
+def first_pass_yield_by_product(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return production.first_pass_yield_by_product(_floor(spark, source_dir, store=store).production_output)
 
 
-def monthly_production_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return production.monthly_production_rollup(_floor(spark, source_dir).production_output)
+def monthly_production_rollup(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return production.monthly_production_rollup(_floor(spark, source_dir, store=store).production_output)
 
 
-def rolling_line_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return production.rolling_line_efficiency(_floor(spark, source_dir).production_output)
+def rolling_line_efficiency(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return production.rolling_line_efficiency(_floor(spark, source_dir, store=store).production_output)
 
 
-def approx_cycle_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return production.approx_cycle_time_quantiles(_floor(spark, source_dir).production_output)
+def approx_cycle_time_quantiles(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return production.approx_cycle_time_quantiles(_floor(spark, source_dir, store=store).production_output)
 
 
 # -- maintenance -------------------------------------------------------------------
@@ -250,12 +250,12 @@ def workorder_cards(spark: SparkSession, source_dir: str, as_of: AsOf = None) ->
     return maintenance.workorder_cards(_floor(spark, source_dir, as_of).maintenance_workorders)
 
 
-def workorder_status_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return maintenance.workorder_status_share(_floor(spark, source_dir).maintenance_workorders)
+def workorder_status_share(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return maintenance.workorder_status_share(_floor(spark, source_dir, store=store).maintenance_workorders)
 
 
-def workorders_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return maintenance.workorders_by_type(_floor(spark, source_dir).maintenance_workorders)
+def workorders_by_type(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return maintenance.workorders_by_type(_floor(spark, source_dir, store=store).maintenance_workorders)
 
 
 def workorder_detail(spark: SparkSession, source_dir: str, priorities: Sequence[str] | None = None,
@@ -272,7 +272,7 @@ def workorder_latest_merge(spark: SparkSession, source_dir: str, as_of: AsOf = N
     """Merge every landed work-order version into the stored current-state table and return it."""
     store = store or source_store(spark, source_dir)
     floor = _floor(spark, source_dir, as_of)
-    return current.merge_into_store(store, maintenance.cleaned_versions(floor.standardized(MAINTENANCE_WORKORDERS)))
+    return current.merge_into_store(store, maintenance.cleaned_versions(floor.standardized(MAINTENANCE_WORKORDERS)), as_of=as_of)
 
 
 def workorder_status_durations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,40 +313,40 @@ def approx_resolution_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 # -- quality -------------------------------------------------------------------------
 
-def defect_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.defect_cards(_floor(spark, source_dir).quality_defects)
+def defect_cards(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quality.defect_cards(_floor(spark, source_dir, store=store).quality_defects)
 
 
-def defects_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.defects_by_type(_floor(spark, source_dir).quality_defects)
+def defects_by_type(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quality.defects_by_type(_floor(spark, source_dir, store=store).quality_defects)
 
 
-def defects_by_machine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.defects_by_machine(_floor(spark, source_dir).quality_defects)
+def defects_by_machine(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quality.defects_by_machine(_floor(spark, source_dir, store=store).quality_defects)
 
 
-def defects_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.defects_by_severity(_floor(spark, source_dir).quality_defects)
+def defects_by_severity(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quality.defects_by_severity(_floor(spark, source_dir, store=store).quality_defects)
 
 
-def defect_highlights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.defect_highlights(_floor(spark, source_dir).quality_defects)
+def defect_highlights(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quality.defect_highlights(_floor(spark, source_dir, store=store).quality_defects)
 
 
-def defects_sliced(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.defects_sliced(_floor(spark, source_dir).quality_defects)
+def defects_sliced(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quality.defects_sliced(_floor(spark, source_dir, store=store).quality_defects)
 
 
-def defect_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.defect_pareto(_floor(spark, source_dir).quality_defects)
+def defect_pareto(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quality.defect_pareto(_floor(spark, source_dir, store=store).quality_defects)
 
 
-def scrap_and_rework_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.scrap_and_rework_cost(_floor(spark, source_dir).quality_defects)
+def scrap_and_rework_cost(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quality.scrap_and_rework_cost(_floor(spark, source_dir, store=store).quality_defects)
 
 
-def inspector_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.inspector_summary(_floor(spark, source_dir).quality_defects)
+def inspector_summary(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    return quality.inspector_summary(_floor(spark, source_dir, store=store).quality_defects)
 
 
 def defect_audit_sample(spark: SparkSession, source_dir: str, k: int = 20, seed: int = 17) -> DataFrame:
@@ -355,8 +355,8 @@ def defect_audit_sample(spark: SparkSession, source_dir: str, k: int = 20, seed:
 
 # -- across tables ---------------------------------------------------------------------
 
-def defects_vs_uptime(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = _floor(spark, source_dir)
+def defects_vs_uptime(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
     return cross.defects_vs_uptime(f.machine_health, f.quality_defects)
 
 
@@ -365,28 +365,28 @@ def machine_scorecard(spark: SparkSession, source_dir: str, as_of: AsOf = None)
     return cross.machine_scorecard(f.machine_health, current_workorders_frame(spark, source_dir, as_of), f.quality_defects)
 
 
-def shift_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = _floor(spark, source_dir)
+def shift_comparison(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
     return cross.shift_comparison(f.production_output, f.quality_defects, f.machine_health)
 
 
-def defect_rate_by_line_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = _floor(spark, source_dir)
+def defect_rate_by_line_day(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
     return cross.defect_rate_by_line_day(f.production_output, f.quality_defects)
 
 
-def maintenance_vs_downtime(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = _floor(spark, source_dir)
+def maintenance_vs_downtime(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
     return cross.maintenance_vs_downtime(f.machine_health, current_workorders_frame(spark, source_dir))
 
 
-def machine_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = _floor(spark, source_dir)
+def machine_name_conflicts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
     return cross.machine_name_conflicts(f.machine_health, f.maintenance_workorders)
 
 
-def orphan_machine_refs(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = _floor(spark, source_dir)
+def orphan_machine_refs(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
     return cross.orphan_machine_refs(f.machine_health, f.maintenance_workorders, f.quality_defects)
 
 
@@ -409,9 +409,9 @@ def incremental_machine_health_load(spark: SparkSession, source_dir: str, cutoff
 
 def oee_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
     f = _floor(spark, source_dir)
-    return analytics.oee_by_line(f.machine_health, f.production_output)
+    return analytics.oee_by_line(f.machine_health, f.production_output, spark.read.parquet(f"{source_dir}/machine_lines.parquet"))
 
 
 def machine_failure_risk(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
     f = _floor(spark, source_dir, as_of)
-    return analytics.machine_failure_risk(f.machine_health, current_workorders_frame(spark, source_dir, as_of))
+    return analytics.machine_failure_risk(f.machine_health, current_workorders_frame(spark, source_dir, as_of), as_of)

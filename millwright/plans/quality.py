@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from millwright.functions.numbers import exact_avg, exact_sum, from_micro, pct, round2, sum_micro
+from millwright.functions.numbers import exact_avg, exact_sum, pct, round2
 from millwright.plans.shares import count_share, share_sql
 
 
@@ -91,7 +91,9 @@ def defect_highlights(quality_defects: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(d).alias("DIMENSION"), F.col(d).cast("string").alias("VALUE"))
                             for d in HIGHLIGHT_DIMENSIONS])).alias("p")
     ).select("p.*")
-    counts = pairs.groupBy("DIMENSION", "VALUE").agg(F.count(F.lit(1)).alias("n"))
+    # A row of no defects per dimension keeps all three in the result of an empty table.
+    none = quality_defects.sparkSession.createDataFrame([(d, None, 0) for d in HIGHLIGHT_DIMENSIONS], "DIMENSION string, VALUE string, n long")
+    counts = pairs.groupBy("DIMENSION", "VALUE").agg(F.count(F.lit(1)).alias("n")).unionByName(none)
     best = counts.groupBy("DIMENSION").agg(_leader(F.col("VALUE"), F.col("n")).alias("best"), F.sum("n").alias("total"))
     defects = F.coalesce(-F.col("best.neg"), F.lit(0)).cast("long")
     return best.select(
@@ -124,15 +126,15 @@ def defects_sliced(quality_defects: DataFrame) -> DataFrame:
     pre = quality_defects.groupBy("LINE_ID", "DEFECT_TYPE").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("UNITS_AFFECTED").alias("units"),
-        sum_micro("COST_USD").alias("cost"),
+        F.sum("COST_USD").alias("cost"),
         F.count_if(rework).alias("rework_n"),
-        sum_micro(F.when(rework, F.col("COST_USD"))).alias("rework_cost"),
+        F.sum(F.when(rework, F.col("COST_USD"))).alias("rework_cost"),
     )
     per_line = pre.groupBy("LINE_ID").agg(
         F.sum("n").cast("long").alias("TOTAL_DEFECTS"),
         F.sum("units").cast("long").alias("UNITS_AFFECTED"),
-        round2(from_micro(F.sum("cost"))).alias("TOTAL_COST"),
-        _rework_cost(F.sum("n"), F.sum("rework_n"), from_micro(F.sum("rework_cost"))).alias("REWORK_COST"),
+        round2(F.sum("cost")).alias("TOTAL_COST"),
+        _rework_cost(F.sum("n"), F.sum("rework_n"), F.sum("rework_cost")).alias("REWORK_COST"),
         _leader(F.col("DEFECT_TYPE"), F.col("n")).alias("best"),
     )
     top = F.coalesce(-F.col("best.neg"), F.lit(0))

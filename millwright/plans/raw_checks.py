@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from millwright.functions.dates import parse_date
 from millwright.functions.numbers import pct
-from millwright.functions.text import standard_label
-from millwright.operators.headers import header_report
+from millwright.functions.text import reader_null, standard_label
+from millwright.operators.headers import header_map, header_report
 from millwright.plans import cleaners
 from millwright.schemas import LOADED_AT, MACHINE_HEALTH, MAINTENANCE_WORKORDERS, PRODUCTION_OUTPUT, QUALITY_DEFECTS, TABLES
 
@@ -154,12 +154,14 @@ def validation_rules(landed: dict[str, DataFrame]) -> DataFrame:
     return _stack(parts)
 
 
-def quarantine_rows(raw_logs: dict[str, DataFrame], landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Raw rows the cleaners drop, with the rule they break."""
-    health = landed["machine_health_log"].where(F.col("MACHINE_ID").isNull()).withColumn("RULE", F.lit("missing_machine"))
-    prod = landed["production_output_log"].where(
-        F.coalesce(F.col("UNITS_FAILED") > F.col("UNITS_PRODUCED"), F.lit(False))
-    ).withColumn("RULE", F.lit("failed_over_produced"))
+def quarantine_rows(raw_logs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Raw rows the cleaners drop, with their text as it landed and the rule they break."""
+    health, prod = raw_logs["machine_health_log"], raw_logs["production_output_log"]
+    stored = {name: {stored: raw for raw, stored in header_map(df.columns, skip=("loaded_at",)).items()} for name, df in raw_logs.items()}
+    column = lambda log, name: F.col(f"`{stored[log][name]}`")
+    health = health.where(reader_null(column("machine_health_log", "MACHINE_ID")).isNull()).withColumn("RULE", F.lit("missing_machine"))
+    prod = prod.where(column("production_output_log", "UNITS_FAILED") > column("production_output_log", "UNITS_PRODUCED")).withColumn(
+        "RULE", F.lit("failed_over_produced"))
     return {"machine_health_log": health, "production_output_log": prod}
 
 

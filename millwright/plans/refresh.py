@@ -76,7 +76,7 @@ def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None, store
         "top_defects": reports.top_defects(qd),
     }
     for name, df in verification.items():
-        store.write(df.coalesce(1), f"reports/{name}")
+        store.write(df, f"reports/{name}")
     return store.read("reports/table_row_counts")
 
 
@@ -102,30 +102,27 @@ def export_csv(spark: SparkSession, source_dir: str, spec: TableSpec, store: Tab
     store = store or TableStore(spark)
     floor = FloorData(spark, source_dir)
     extract = csv_io.extract_ready(light_extract(floor, spec))
-    store.write(extract, f"extracts/{spec.name}", fmt="csv", options=csv_io.WRITE_OPTIONS)
+    run_id = store.write(extract, f"extracts/{spec.name}", fmt="csv", options=csv_io.WRITE_OPTIONS)
+    store.set_aside(f"extracts/{spec.name}", run_id)
     return csv_io.read_extract(spark, store.current_path(f"extracts/{spec.name}"), spec.input_schema)
 
 
 def read_workorder_extract(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
     """Read a work-order CSV extract and add RESOLUTION_DAYS and OVERDUE_FLAG from its untouched columns."""
     rows = csv_io.read_extract(spark, path, MAINTENANCE_WORKORDERS.input_schema)
-    overdue = F.when(
-        ~F.col("STATUS").eqNullSafe("Completed") & (F.col("SCHEDULED_DATE") < cleaners.as_of_column(as_of)), 1
-    ).otherwise(0)
     return rows.withColumns({
         "RESOLUTION_DAYS": F.datediff("COMPLETED_DATE", "REPORTED_DATE").cast("int"),
-        "OVERDUE_FLAG": overdue.cast("int"),
+        "OVERDUE_FLAG": cleaners.overdue_flag(F.col("STATUS"), F.col("SCHEDULED_DATE"), as_of),
     })
 
 
 def write_daily_machine_status(store: TableStore, daily: DataFrame) -> DataFrame:
     """Write the daily machine fact partitioned by month and return it as read back.
 
-    The table holds one row per machine and day, so grouping it into one task
-    per month before the write gives a few files per month.
+    Rows are grouped by month in parts of even size, which gives a few files per month.
     """
     with_month = daily.withColumn("MONTH", F.date_format("DATE", "yyyy-MM"))
-    store.write(with_month.repartition("MONTH"), "daily_machine_status_hours", partition_by=["MONTH"])
+    store.write(with_month.hint("rebalance", "MONTH"), "daily_machine_status_hours", partition_by=["MONTH"])
     return store.read("daily_machine_status_hours").select(*daily.columns)
 
 

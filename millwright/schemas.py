@@ -58,7 +58,7 @@ class TableSpec:
         parts = []
         for c in self.columns:
             if isinstance(c.dtype, StringType):
-                sql = f"VARCHAR({c.length})" if c.length else "CLOB"
+                sql = f"VARCHAR({c.length})" if c.length else "STRING"
             elif isinstance(c.dtype, IntegerType):
                 sql = "INTEGER"
             elif isinstance(c.dtype, DoubleType):

@@ -134,5 +134,18 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.load(self.current_path(table))
 
+    def set_aside(self, table: str, run_id: str) -> None:
+        """Leave one version visible to readers of the whole table folder.
+
+        Other versions move to a folder whose name Spark's readers pass over. Nothing is removed.
+        """
+        folder = f"{self.root}/{table}"
+        fs = self._fs(folder)
+        fs.mkdirs(self._path(f"{folder}/_replaced"))
+        for entry in fs.listStatus(self._path(folder)):
+            name = entry.getPath().getName()
+            if name.startswith("run=") and name != f"run={run_id}":
+                fs.rename(entry.getPath(), self._path(f"{folder}/_replaced/{name}"))
+
     def read_version(self, table: str, run_id: str, fmt: str = "parquet") -> DataFrame:
         return self.spark.read.format(fmt).load(self.version_path(table, run_id))

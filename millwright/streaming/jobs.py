@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from millwright.functions.numbers import from_micro, pct, sum_micro
+from millwright.functions.numbers import pct
 from millwright.plans import cleaners, current, maintenance
 from millwright.plans.cleaners import KEEP, AsOf
 from millwright.schemas import MACHINE_HEALTH, MAINTENANCE_WORKORDERS, PRODUCTION_OUTPUT, QUALITY_DEFECTS, TableSpec
@@ -54,7 +54,7 @@ def _run(query) -> None:
 
 def _write_version(store: TableStore, table: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch.coalesce(1), table)
+        store.write(batch, table)
 
     return sink
 
@@ -70,15 +70,15 @@ def machine_health_stream(spark: SparkSession, landing: str, store: TableStore,
     rows = _standardized(landing_stream(spark, landing, files_per_batch), spec)
     distinct = rows.where(F.col(KEEP)).select(*spec.column_names).dropDuplicates()
     per_machine = cleaners.scrub(distinct, spec).groupBy("MACHINE_ID", "MACHINE_NAME").agg(
-        sum_micro("UPTIME_HOURS").alias("u"), sum_micro("DOWNTIME_HOURS").alias("d"),
+        F.sum("UPTIME_HOURS").alias("u"), F.sum("DOWNTIME_HOURS").alias("d"),
         F.count_if(F.col("STATUS") == "Down").cast("long").alias("DOWN_COUNT"),
     )
     table = "streams/machine_uptime"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        u, d = from_micro(F.col("u")), from_micro(F.col("d"))
+        u, d = F.col("u"), F.col("d")
         out = batch.select("MACHINE_ID", "MACHINE_NAME", pct(u, u + d).alias("UPTIME_PCT"), "DOWN_COUNT")
-        store.write(out.coalesce(1), table)
+        store.write(out, table)
 
     query = (per_machine.writeStream.outputMode("complete").foreachBatch(sink)
              .option("checkpointLocation", _checkpoint(store, "machine_health_stream"))
@@ -198,7 +198,7 @@ def workorder_upsert_stream(spark: SparkSession, landing: str, store: TableStore
              .option("checkpointLocation", _checkpoint(store, "workorder_upsert_stream"))
              .trigger(availableNow=True).start())
     _run(query)
-    return current.current_table(store)
+    return current.current_table(store, as_of=as_of)
 
 
 # --------------------------------------------------------------------------
