@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
+from millwright.llm.text import small
+
 MIN_WORDS = 10
 LAST = (1 << 63) - 1
 
@@ -46,7 +48,7 @@ def _halves(words: list[str]) -> list[int]:
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         rows, lines, a, b, halves = [], [], [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
             for number, line in enumerate((text or "").split("\n")):
@@ -76,7 +78,7 @@ def within_one_word(left: list[str], right: list[str]) -> bool:
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The chosen lines of each text."""
-    for batch in batches:
+    for batch in small(batches):
         found = []
         for row, (text, chosen) in enumerate(zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist())):
             split = text.split("\n")
@@ -89,7 +91,7 @@ def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keys under which a line meets near ones: as the shorter of two (0), the longer (1), or one of two with as many words (2)."""
-    for batch in batches:
+    for batch in small(batches):
         rows, keys, sides = [], [], []
         for row, whole in enumerate(batch.column("words").to_pylist()):
             words = whole.split(" ")
@@ -107,7 +109,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         near = [within_one_word(x.split(" "), y.split(" ")) for x, y in zip(batch.column("words").to_pylist(), batch.column("other").to_pylist())]
         yield batch.select(["rank", "mark", "line"]).filter(pa.array(near, pa.bool_()))
 

@@ -6,6 +6,8 @@ Null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,6 +34,13 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to bound what a task derives from one batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and flat 64-bit values of a list<long> column without copying its rows."""
     offsets = column.offsets.to_numpy()
