@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.text import lists, mix, window_hashes, window_starts, word_hashes
+from millwright.llm.text import lists, mix, small, window_hashes, window_starts, word_hashes
 
 WINDOW = 13
 GRAM = 7
@@ -56,7 +56,7 @@ def repeated_cells(hashed: DataFrame, cells: int = CELLS) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(2 * cells, np.uint8)
-        for batch in batches:
+        for batch in small(batches):
             offsets, values = lists(batch.column("h"))
             rows, starts = window_starts(offsets, WINDOW)
             if not len(starts):
@@ -89,12 +89,13 @@ def repeated_cells(hashed: DataFrame, cells: int = CELLS) -> np.ndarray:
     return found.ravel()
 
 
-def _first_places(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the smallest and the largest rank of each."""
+def _first_places(keys: np.ndarray, ranks: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the smallest rank of each and whether it has several."""
     order = np.argsort(keys, kind="stable")
-    keys, ranks = keys[order], ranks[order]
+    keys, ranks, several = keys[order], ranks[order], several[order]
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
-    return keys[starts], np.minimum.reduceat(ranks, starts), np.maximum.reduceat(ranks, starts)
+    low, high = np.minimum.reduceat(ranks, starts), np.maximum.reduceat(ranks, starts)
+    return keys[starts], low, np.maximum.reduceat(several, starts) | (low < high)
 
 
 def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
@@ -111,7 +112,7 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Per batch and part: the batch, the part, and the hash, row and start of its windows."""
-        for batch in batches:
+        for batch in small(batches):
             offsets, values = lists(batch.column("h"))
             rows, starts = window_starts(offsets, WINDOW)
             if not len(starts):
@@ -131,16 +132,15 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, number, keys, rows, _ in picked(batches):
-            found = _first_places(keys, batch.column("rank").to_numpy()[rows])
-            yield pa.record_batch([pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in found)], ["part", "keys", "low", "high"])
+            found = _first_places(keys, batch.column("rank").to_numpy()[rows], np.zeros(len(keys), bool))
+            yield pa.record_batch([pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in found)], ["part", "keys", "low", "several"])
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)]
+        held = [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)]
         for batch in batches:
-            new = [np.frombuffer(b"".join(batch.column(n).to_pylist()), kind) for n, kind in (("keys", np.uint64), ("low", np.int64), ("high", np.int64))]
-            keys, low, high = (np.concatenate(x) for x in zip(held, new))
-            held = [*_first_places(keys, low)[:2], _first_places(keys, high)[2]]
-        several = held[1] < held[2]
+            new = [np.frombuffer(b"".join(batch.column(n).to_pylist()), kind) for n, kind in (("keys", np.uint64), ("low", np.int64), ("several", bool))]
+            held = _first_places(*(np.concatenate(x) for x in zip(held, new)))
+        several = held[2]
         yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([held[0][several].tobytes()], pa.binary()), pa.array([held[1][several].tobytes()], pa.binary())],
                               ["part", "keys", "low"])
 
@@ -172,7 +172,7 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
                 yield pa.record_batch([pa.array(ranks[own]), pa.array(marks[own]), lists_], ["rank", "mark", "starts"])
 
     packed = "part long, keys binary, low binary"
-    first = hashed.mapInArrow(firsts, packed + ", high binary").groupBy("part").applyInArrow(merge, packed)
+    first = hashed.mapInArrow(firsts, packed + ", several binary").groupBy("part").applyInArrow(merge, packed)
     none = F.lit(None).cast("binary")
     ahead = first.select("*", none.alias("mark"), none.alias("row"), none.alias("start"))
     windows = hashed.mapInArrow(places, packed + ", mark binary, row binary, start binary")
