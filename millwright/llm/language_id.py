@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.text import letter_words, mix
+from millwright.llm.text import letter_words, mix, small
 
 MAX_PIECE = 8
 MAX_WORD = 32
@@ -119,7 +119,7 @@ def learn(labelled: DataFrame, model_file: str) -> tuple[list[str], np.ndarray]:
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lattice, total = Lattice(pieces), np.zeros_like(current)
-            for batch in batches:
+            for batch in small(batches, 10_000):
                 names, weights = np.array(batch.column("lang").to_pylist()), batch.column("n").to_numpy().astype(float)
                 words = batch.column("word").to_pylist()
                 for number, language in enumerate(languages):
@@ -145,7 +145,7 @@ def identify(docs: DataFrame, languages: list[str], chances: np.ndarray, model_f
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, names, table = shared.value
         lattice = Lattice(pieces)
-        for batch in batches:
+        for batch in small(batches, 3000):
             offsets = batch.column("w").offsets.to_numpy()
             coded = batch.column("w").values[offsets[0]:offsets[-1]].dictionary_encode()
             offsets = offsets - offsets[0]

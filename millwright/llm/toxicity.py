@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.text import letter_words, lists
+from millwright.llm.text import letter_words, lists, small
 
 BUCKETS = 1 << 20
 SAMPLE = 20_000
@@ -105,7 +105,7 @@ def rate(docs: DataFrame, weights: np.ndarray, cuts: np.ndarray) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, cuts = shared.value
-        for batch in batches:
+        for batch in small(batches):
             offsets, values = lists(batch.column("h"))
             buckets = (values.view(np.int64) % BUCKETS)
             at = np.flatnonzero(weights[buckets])
