@@ -6,8 +6,9 @@ line number in the same document. All lines are judged on the input, not on what
 
 Near lines are found by their deletion neighbourhood. A line sends the hash of itself and of every variant with one word left
 out; lines with a common variant meet there, and only the earliest is remembered per variant, so a variant shared by any
-number of lines makes no pairs among them. Each match is then verified by edit distance. Lines that share neither their
-first nor their second half with another line have no near line and send no variants.
+number of lines makes no pairs among them. Each match is then verified by edit distance. Two sketches keep out what cannot
+match before anything is sent: lines that share neither their first nor their second half with another line, and variants
+that occur once. Sketches have a fixed size (CELLS cells in each of two rows); a full one lets more through, with the same result.
 
 Lines without words stay where another line stays. A text that loses every line becomes empty; null text stays null. A null
 doc_id comes after all others. Repeated rows (equal doc_id and text) count as one document.
@@ -17,14 +18,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
-from millwright.llm.text import small
+from millwright.llm.sketch import contains, found_cells
+from millwright.llm.text import lists, mix, small
 
 MIN_WORDS = 10
+CELLS = 1 << 26
+# Odd factors, as arrays because numpy warns when a product of single numbers wraps around.
+_FACTOR, _SIZED, _PLACED = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9]], np.uint64)
+_INVERSE = np.array([pow(int(_FACTOR[0]), -1, 1 << 64)], np.uint64)
 LAST = (1 << 63) - 1
 
 
@@ -89,23 +96,30 @@ def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["rank", "mark", "line", "words"])
 
 
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys under which a line meets near ones: as the shorter of two (0), the longer (1), or one of two with as many words (2)."""
-    for batch in small(batches):
-        rows, keys, sides = [], [], []
-        for row, whole in enumerate(batch.column("words").to_pylist()):
-            words = whole.split(" ")
-            found = [(f"= {whole}", 0)]
-            if len(words) >= MIN_WORDS:
-                for i in range(len(words)):
-                    shorter = " ".join(words[:i] + words[i + 1:])
-                    found += [(f"{i} {shorter}", 2), (f"= {shorter}", 1)]
-            rows += [row] * len(found)
-            keys += [_signed(xxh3_64_intdigest(key)) for key, _ in found]
-            sides += [side for _, side in found]
-        at = pa.array(rows, pa.int64())
-        yield pa.record_batch([*(batch.column(n).take(at) for n in ("rank", "mark", "line")), pa.array(keys, pa.int64()), pa.array(sides, pa.int32())],
-                              ["rank", "mark", "line", "key", "side"])
+def _keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which a line meets near ones: as the shorter of two (0), the longer (1), or one of two with as many words (2).
+
+    A line is hashed as a polynomial of its words' hashes, so leaving out a word only joins what stands before and after it.
+    """
+    n = len(words)
+    terms = np.array([xxh3_64_intdigest(w) for w in words], np.uint64) * np.cumprod(np.full(n, _FACTOR))
+    upto = np.zeros(n + 1, np.uint64)
+    np.cumsum(terms, out=upto[1:])
+    whole = upto[-1:] + _SIZED * np.uint64(n)
+    if n < MIN_WORDS:
+        return mix(whole), np.zeros(1, np.int32)
+    without = upto[:-1] + _INVERSE * (upto[-1] - upto[1:]) + _SIZED * np.uint64(n - 1)
+    shorter = np.unique(without)  # leaving out either of two equal neighbours gives the same words
+    return (mix(np.concatenate([whole, shorter, without + _PLACED * np.arange(1, n + 1, dtype=np.uint64)])),
+            np.repeat(np.arange(3, dtype=np.int32), [1, len(shorter), n]))
+
+
+def _variant_keys(batch: pa.RecordBatch) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(_keys(words.split(" "))[0] for words in batch.column("words").to_pylist())])
+
+
+def _half_keys(batch: pa.RecordBatch) -> np.ndarray:
+    return lists(batch.column("halves"))[1]
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,15 +132,41 @@ def _place() -> Column:
     return F.struct("rank", "mark", "line")
 
 
-def near_lines(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
+def near_lines(keyed: DataFrame, distinct: DataFrame, cells: int = CELLS) -> DataFrame:
     """rank, mark and line of the distinct lines that have an earlier line one word apart."""
-    halves = distinct.select(_place().alias("place"), F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    chosen = (halves.join(shared, "half", "left_semi").select("place.*").groupBy("rank", "mark")
-              .agg(F.collect_set("line").alias("lines")))  # at most the lines of one document
-    lines = (keyed.join(chosen, ["rank", "mark"]).select("rank", "mark", "text", "lines")
+    share = keyed.sparkSession.sparkContext.broadcast
+    halves = share(found_cells(distinct.select("halves"), _half_keys, cells))
+
+    def with_shared_half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            offsets, keys = lists(batch.column("halves"))
+            before = np.r_[0, np.cumsum(contains(halves.value, keys))]
+            yield batch.select(["rank", "mark", "line"]).filter(pa.array(before[offsets[1:]] > before[offsets[:-1]]))
+
+    chosen = (distinct.mapInArrow(with_shared_half, "rank long, mark long, line int").groupBy("rank", "mark")
+              .agg(F.collect_set("line").alias("lines")).checkpoint())  # at most the lines of one document
+    marks = share(found_cells(chosen.select("mark"), lambda batch: batch.column("mark").to_numpy().view(np.uint64), cells, times=1))
+
+    @F.arrow_udf("boolean")
+    def may_be_chosen(mark: pa.Array) -> pa.Array:
+        return pa.array(contains(marks.value, mark.to_numpy().view(np.uint64)))
+
+    lines = (keyed.where(may_be_chosen("mark")).join(chosen, ["rank", "mark"]).select("rank", "mark", "text", "lines")
              .mapInArrow(_words_of, "rank long, mark long, line int, words string").dropDuplicates(["rank", "mark", "line"]).checkpoint())
-    variants = lines.mapInArrow(_variants, "rank long, mark long, line int, key long, side int")
+    repeated = share(found_cells(lines.select("words"), _variant_keys, cells))
+
+    def variants_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            found = [_keys(words.split(" ")) for words in batch.column("words").to_pylist()]
+            if not found:
+                continue
+            at = np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found])
+            keys, sides = (np.concatenate(x) for x in zip(*found))
+            kept = contains(repeated.value, keys)
+            places = [batch.column(n).take(pa.array(at[kept])) for n in ("rank", "mark", "line")]
+            yield pa.record_batch([*places, pa.array(keys[kept].view(np.int64)), pa.array(sides[kept])], ["rank", "mark", "line", "key", "side"])
+
+    variants = lines.mapInArrow(variants_of, "rank long, mark long, line int, key long, side int")
     earliest = lambda *sides: F.min(F.when(F.col("side").isin(*sides), _place()))
     firsts = variants.groupBy("key").agg(earliest(0, 2).alias("near"), earliest(1).alias("longer"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = (variants.join(firsts, "key").withColumn("found", F.when(F.col("side") == 0, F.col("longer")).otherwise(F.col("near")))
@@ -136,12 +176,12 @@ def near_lines(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
             .mapInArrow(_verified, "rank long, mark long, line int").distinct())
 
 
-def dedup_lines(docs: DataFrame) -> DataFrame:
+def dedup_lines(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     """All rows and columns of `docs` with repeated lines taken out of text, and the number of them as `lines_removed`."""
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("rank"), F.xxhash64("text").alias("mark"), "text")
     distinct = (keyed.mapInArrow(_index, "rank long, mark long, line int, a long, b long, halves array<long>")
                 .groupBy("a", "b", "halves").agg(F.min(_place()).alias("place")).select("place.*", "halves").checkpoint())
-    kept = (distinct.select("rank", "mark", "line").join(near_lines(keyed, distinct), ["rank", "mark", "line"], "left_anti")
+    kept = (distinct.select("rank", "mark", "line").join(near_lines(keyed, distinct, cells), ["rank", "mark", "line"], "left_anti")
             .groupBy("rank", "mark").agg(F.collect_set("line").alias("kept")))
 
     @F.arrow_udf("struct<text:string,removed:int>")

@@ -4,8 +4,7 @@ A window is WINDOW consecutive words of one document. A word goes if a window co
 of a document with a smaller id; all windows are judged on the input. Two passes find them:
 
 1. Every window holds GRAM-word runs; the one with the smallest hash stands for the window, so equal windows share it
-   and neighbours mostly do too. A count-min sketch counts these: each partition fills its own, and all are merged by
-   cell range. The counts are never too low.
+   and neighbours mostly do too. A count-min sketch counts these; its counts are never too low.
 2. Only windows whose run was counted at least twice are grouped, by a 64-bit hash of all their words.
 
 The sketch has a fixed size (CELLS cells in each of two rows). A corpus that fills it sends more windows to the second
@@ -18,7 +17,6 @@ doc_id never remove each other's words.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.text import lists, mix, small, window_hashes, window_starts, word_hashes
+from millwright.llm.sketch import contains, found_cells
+from millwright.llm.text import lists, small, window_hashes, window_starts, word_hashes
 
 WINDOW = 13
 GRAM = 7
 CELLS = 1 << 27
-RANGES = 64
 LAST = (1 << 63) - 1
 
 
@@ -44,49 +42,16 @@ def _runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return least[starts]
 
 
-def _cells(runs: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each run in the two rows of the sketch, which lie one behind the other."""
-    mixed = mix(runs)
-    return (mixed % np.uint64(cells)).astype(np.int64), ((mixed >> np.uint64(32)) % np.uint64(cells)).astype(np.int64) + cells
-
-
-def repeated_cells(hashed: DataFrame, cells: int = CELLS) -> np.ndarray:
-    """One bit per cell of the merged sketch: whether it was counted at least twice."""
-    width = 2 * cells // RANGES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = np.zeros(2 * cells, np.uint8)
-        for batch in small(batches):
-            offsets, values = lists(batch.column("h"))
-            rows, starts = window_starts(offsets, WINDOW)
-            if not len(starts):
-                continue
-            runs = _runs(values, starts)
-            new = np.ones(len(runs), bool)  # neighbouring windows share one occurrence of a run
-            new[1:] = (runs[1:] != runs[:-1]) | (rows[1:] != rows[:-1])
-            for row in _cells(runs[new], cells):
-                at, times = np.unique(row, return_counts=True)
-                sketch[at] = np.minimum(sketch[at] + np.minimum(times, 2), 2)
-        for part in range(RANGES):
-            piece = sketch[part * width:(part + 1) * width]
-            if piece.any():
-                bits = zlib.compress(np.packbits([piece >= 1, piece >= 2]).tobytes(), 1)
-                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], ["part", "bits"])
-
-    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(width // 8, np.uint8), np.zeros(width // 8, np.uint8)
-        for batch in batches:
-            for bits in batch.column("bits"):
-                first, second = np.frombuffer(zlib.decompress(bits.as_py()), np.uint8).reshape(2, -1)
-                twice |= second | (once & first)
-                once |= first
-        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([twice.tobytes()], pa.binary())], ["part", "bits"])
-
-    merged = hashed.select("h").mapInArrow(count, "part int, bits binary").groupBy("part").applyInArrow(merge, "part int, bits binary")
-    found = np.zeros((RANGES, width // 8), np.uint8)
-    for part, bits in merged.toLocalIterator():  # RANGES rows, 2 * cells bits in all
-        found[part] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+def _counted(batch: pa.RecordBatch) -> np.ndarray:
+    """The runs that stand for the windows of a batch; neighbouring windows share one occurrence of a run."""
+    offsets, values = lists(batch.column("h"))
+    rows, starts = window_starts(offsets, WINDOW)
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    runs = _runs(values, starts)
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (rows[1:] != rows[:-1])
+    return runs[new]
 
 
 def _first_places(keys: np.ndarray, ranks: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +72,7 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     """
     hashed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("rank"), F.xxhash64("text").alias("mark"),
                          word_hashes(F.col("text")).alias("h"))
-    sketch = hashed.sparkSession.sparkContext.broadcast(repeated_cells(hashed, cells))
+    sketch = hashed.sparkSession.sparkContext.broadcast(found_cells(hashed.select("h"), _counted, cells))
     parts = max(32, hashed.rdd.getNumPartitions())  # grows with the input, as scans read splits of a set size
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -117,9 +82,7 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
             rows, starts = window_starts(offsets, WINDOW)
             if not len(starts):
                 continue
-            first, second = _cells(_runs(values, starts), cells)
-            bit = lambda at: sketch.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
-            keep = (bit(first) & bit(second)).astype(bool)
+            keep = contains(sketch.value, _runs(values, starts))
             rows, starts = rows[keep], starts[keep]
             keys = window_hashes(values, WINDOW, seed=2)[starts]
             part = (keys % np.uint64(parts)).astype(np.int64)
