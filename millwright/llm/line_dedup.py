@@ -8,7 +8,7 @@ Near lines are found by their deletion neighbourhood. A line sends the hash of i
 out; lines with a common variant meet there, and only the earliest is remembered per variant, so a variant shared by any
 number of lines makes no pairs among them. Each match is then verified by edit distance. Two sketches keep out what cannot
 match before anything is sent: lines that share neither their first nor their second half with another line, and variants
-that occur once. Sketches have a fixed size (CELLS cells in each of two rows); a full one lets more through, with the same result.
+that occur once. Sketches have a fixed size (CELLS cells in each row); a full one lets more through, with the same result.
 
 Lines without words stay where another line stays. A text that loses every line becomes empty; null text stays null. A null
 doc_id comes after all others. Repeated rows (equal doc_id and text) count as one document.

@@ -1,6 +1,6 @@
 """Count-min sketch over the keys of a whole table, to tell which keys can occur once or twice.
 
-Each partition counts its keys in two rows of cells, and all are merged by cell range. Counts are never too low: a key that
+Each partition counts its keys in ROWS rows of cells, and all are merged by cell range. Counts are never too low: a key that
 occurs often enough is always found. The sketch has a fixed size; one that fills up finds more keys than it should.
 """
 
@@ -15,25 +15,29 @@ from pyspark.sql import DataFrame
 
 from millwright.llm.text import mix, small
 
+ROWS = 4
 RANGES = 64
 
 
-def _cells(keys: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell of each key in the two rows of the sketch, which lie one behind the other."""
-    mixed = mix(keys)
-    return (mixed % np.uint64(cells)).astype(np.int64), ((mixed >> np.uint64(32)) % np.uint64(cells)).astype(np.int64) + cells
+def _cells(keys: np.ndarray, cells: int) -> Iterator[np.ndarray]:
+    """The cell of each key in every row of the sketch; the rows lie one behind the other."""
+    first = mix(keys)
+    step = mix(first) | np.uint64(1)
+    for row in range(ROWS):
+        yield ((first + np.uint64(row) * step) % np.uint64(cells)).astype(np.int64) + row * cells
 
 
 def found_cells(table: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], cells: int, times: int = 2) -> np.ndarray:
     """One bit per cell: whether it was counted at least `times` (1 or 2) times. `keys_of` gives the keys of a batch."""
-    width = 2 * cells // RANGES
+    width = ROWS * cells // RANGES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = np.zeros(2 * cells, np.uint8)
+        sketch = np.zeros(ROWS * cells, np.uint8)
         for batch in small(batches):
-            for row in _cells(keys_of(batch), cells):
-                at, n = np.unique(row, return_counts=True)
-                sketch[at] = np.minimum(sketch[at] + np.minimum(n, 2), 2)
+            keys, n = np.unique(keys_of(batch), return_counts=True)
+            for at in _cells(keys, cells):
+                sketch[at] = np.minimum(sketch[at] + 1, 2)
+                sketch[at[n > 1]] = 2
         for part in range(RANGES):
             piece = sketch[part * width:(part + 1) * width]
             if piece.any():
@@ -51,12 +55,14 @@ def found_cells(table: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray
 
     merged = table.mapInArrow(count, "part int, bits binary").groupBy("part").applyInArrow(merge, "part int, bits binary")
     found = np.zeros((RANGES, width // 8), np.uint8)
-    for part, bits in merged.toLocalIterator():  # RANGES rows, 2 * cells bits in all
+    for part, bits in merged.toLocalIterator():  # RANGES rows, ROWS * cells bits in all
         found[part] = np.frombuffer(bits, np.uint8)
     return found.ravel()
 
 
 def contains(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether both cells of each key are set."""
-    first, second = ((found[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 for at in _cells(keys, len(found) * 4))
-    return (first & second).astype(bool)
+    """Whether all cells of each key are set."""
+    kept = np.ones(len(keys), bool)
+    for at in _cells(keys, len(found) * 8 // ROWS):
+        kept &= ((found[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
+    return kept

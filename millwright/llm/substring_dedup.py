@@ -7,7 +7,7 @@ of a document with a smaller id; all windows are judged on the input. Two passes
    and neighbours mostly do too. A count-min sketch counts these; its counts are never too low.
 2. Only windows whose run was counted at least twice are grouped, by a 64-bit hash of all their words.
 
-The sketch has a fixed size (CELLS cells in each of two rows). A corpus that fills it sends more windows to the second
+The sketch has a fixed size (CELLS cells in each row). A corpus that fills it sends more windows to the second
 pass; results stay the same.
 
 Texts shorter than a window, null texts included, lose nothing. A null doc_id comes after all others. Rows that share a
@@ -29,7 +29,7 @@ from millwright.llm.text import lists, small, window_hashes, window_starts, word
 
 WINDOW = 13
 GRAM = 7
-CELLS = 1 << 27
+CELLS = 1 << 26
 LAST = (1 << 63) - 1
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm import decontamination, line_dedup, near_dedup, substring_dedup
+from millwright.llm.sketch import contains, found_cells
 
 SCHEMA = "doc_id long, text string, rank string, mark int"  # extra columns with names that the operators use themselves
 
@@ -118,3 +120,15 @@ def test_empty_tables_give_empty_results(spark):
     for run in (line_dedup.dedup_lines, lambda d: substring_dedup.remove_repeats(d, 1 << 12), near_dedup.near_duplicates,
                 lambda d: decontamination.find_leaks(d, spark.createDataFrame([], "item_id long, text string"))):
         assert run(none).where(F.lit(True)).isEmpty()
+
+
+def test_the_sketch_misses_no_key_that_occurs_often_enough(spark):
+    rng = np.random.default_rng(5)
+    keys = rng.integers(0, 3000, 4000)
+    table = spark.createDataFrame([(int(k),) for k in keys], "k long").repartition(3)
+    for cells in (1 << 8, 1 << 16):
+        for times in (1, 2):
+            found = found_cells(table, lambda b: b.column("k").to_numpy().view(np.uint64), cells, times)
+            known, n = np.unique(keys, return_counts=True)
+            assert contains(found, known[n >= times].view(np.uint64)).all()
+    assert contains(found, known[n < 2].view(np.uint64)).mean() < 0.05
