@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
-from millwright.llm.sketch import contains, found_cells
+from millwright.llm.sketch import contains, found_cells, opened
 from millwright.llm.text import lists, mix, small
 
 MIN_WORDS = 10
@@ -138,9 +138,10 @@ def near_lines(keyed: DataFrame, distinct: DataFrame, cells: int = CELLS) -> Dat
     halves = share(found_cells(distinct.select("halves"), _half_keys, cells))
 
     def with_shared_half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = opened(halves.value)
         for batch in small(batches):
             offsets, keys = lists(batch.column("halves"))
-            before = np.r_[0, np.cumsum(contains(halves.value, keys))]
+            before = np.r_[0, np.cumsum(contains(known, keys))]
             yield batch.select(["rank", "mark", "line"]).filter(pa.array(before[offsets[1:]] > before[offsets[:-1]]))
 
     chosen = (distinct.mapInArrow(with_shared_half, "rank long, mark long, line int").groupBy("rank", "mark")
@@ -148,21 +149,24 @@ def near_lines(keyed: DataFrame, distinct: DataFrame, cells: int = CELLS) -> Dat
     marks = share(found_cells(chosen.select("mark"), lambda batch: batch.column("mark").to_numpy().view(np.uint64), cells, times=1))
 
     @F.arrow_udf("boolean")
-    def may_be_chosen(mark: pa.Array) -> pa.Array:
-        return pa.array(contains(marks.value, mark.to_numpy().view(np.uint64)))
+    def may_be_chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = opened(marks.value)
+        for mark in batches:
+            yield pa.array(contains(known, mark.to_numpy().view(np.uint64)))
 
     lines = (keyed.where(may_be_chosen("mark")).join(chosen, ["rank", "mark"]).select("rank", "mark", "text", "lines")
              .mapInArrow(_words_of, "rank long, mark long, line int, words string").dropDuplicates(["rank", "mark", "line"]).checkpoint())
     repeated = share(found_cells(lines.select("words"), _variant_keys, cells))
 
     def variants_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = opened(repeated.value)
         for batch in small(batches):
             found = [_keys(words.split(" ")) for words in batch.column("words").to_pylist()]
             if not found:
                 continue
             at = np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found])
             keys, sides = (np.concatenate(x) for x in zip(*found))
-            kept = contains(repeated.value, keys)
+            kept = contains(known, keys)
             places = [batch.column(n).take(pa.array(at[kept])) for n in ("rank", "mark", "line")]
             yield pa.record_batch([*places, pa.array(keys[kept].view(np.int64)), pa.array(sides[kept])], ["rank", "mark", "line", "key", "side"])
 

@@ -27,8 +27,11 @@ def _cells(keys: np.ndarray, cells: int) -> Iterator[np.ndarray]:
         yield ((first + np.uint64(row) * step) % np.uint64(cells)).astype(np.int64) + row * cells
 
 
-def found_cells(table: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], cells: int, times: int = 2) -> np.ndarray:
-    """One bit per cell: whether it was counted at least `times` (1 or 2) times. `keys_of` gives the keys of a batch."""
+def found_cells(table: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], cells: int, times: int = 2) -> list[bytes]:
+    """One bit per cell: whether it was counted at least `times` (1 or 2) times. `keys_of` gives the keys of a batch.
+
+    The bits come compressed, ready to broadcast; `opened` makes them usable.
+    """
     width = ROWS * cells // RANGES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,17 +54,21 @@ def found_cells(table: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray
                 first, second = np.frombuffer(zlib.decompress(bits.as_py()), np.uint8).reshape(2, -1)
                 twice |= second | (once & first)
                 once |= first
-        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([(once if times == 1 else twice).tobytes()], pa.binary())], ["part", "bits"])
+        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([zlib.compress((once if times == 1 else twice).tobytes(), 1)], pa.binary())], ["part", "bits"])
 
     merged = table.mapInArrow(count, "part int, bits binary").groupBy("part").applyInArrow(merge, "part int, bits binary")
-    found = np.zeros((RANGES, width // 8), np.uint8)
-    for part, bits in merged.toLocalIterator():  # RANGES rows, ROWS * cells bits in all
-        found[part] = np.frombuffer(bits, np.uint8)
-    return found.ravel()
+    found = [zlib.compress(bytes(width // 8))] * RANGES
+    for part, bits in merged.toLocalIterator():  # RANGES rows, ROWS * cells bits in all before compression
+        found[part] = bytes(bits)
+    return found
+
+
+def opened(found: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, found)), np.uint8)
 
 
 def contains(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether all cells of each key are set."""
+    """Whether all cells of each key are set. `found` is an opened sketch."""
     kept = np.ones(len(keys), bool)
     for at in _cells(keys, len(found) * 8 // ROWS):
         kept &= ((found[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.sketch import contains, found_cells
+from millwright.llm.sketch import contains, found_cells, opened
 from millwright.llm.text import lists, small, window_hashes, window_starts, word_hashes
 
 WINDOW = 13
@@ -77,12 +77,13 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Per batch and part: the batch, the part, and the hash, row and start of its windows."""
+        found = opened(sketch.value)
         for batch in small(batches):
             offsets, values = lists(batch.column("h"))
             rows, starts = window_starts(offsets, WINDOW)
             if not len(starts):
                 continue
-            keep = contains(sketch.value, _runs(values, starts))
+            keep = contains(found, _runs(values, starts))
             rows, starts = rows[keep], starts[keep]
             keys = window_hashes(values, WINDOW, seed=2)[starts]
             part = (keys % np.uint64(parts)).astype(np.int64)

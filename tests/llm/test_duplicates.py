@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm import decontamination, line_dedup, near_dedup, substring_dedup
-from millwright.llm.sketch import contains, found_cells
+from millwright.llm.sketch import contains, found_cells, opened
 
 SCHEMA = "doc_id long, text string, rank string, mark int"  # extra columns with names that the operators use themselves
 
@@ -128,7 +128,7 @@ def test_the_sketch_misses_no_key_that_occurs_often_enough(spark):
     table = spark.createDataFrame([(int(k),) for k in keys], "k long").repartition(3)
     for cells in (1 << 8, 1 << 16):
         for times in (1, 2):
-            found = found_cells(table, lambda b: b.column("k").to_numpy().view(np.uint64), cells, times)
+            found = opened(found_cells(table, lambda b: b.column("k").to_numpy().view(np.uint64), cells, times))
             known, n = np.unique(keys, return_counts=True)
             assert contains(found, known[n >= times].view(np.uint64)).all()
     assert contains(found, known[n < 2].view(np.uint64)).mean() < 0.05
