@@ -6,9 +6,9 @@ line number in the same document. All lines are judged on the input, not on what
 
 Near lines are found by their deletion neighbourhood. A line sends the hash of itself and of every variant with one word left
 out; lines with a common variant meet there, and only the earliest is remembered per variant, so a variant shared by any
-number of lines makes no pairs among them. Each match is then verified by edit distance. Two sketches keep out what cannot
-match before anything is sent: lines that share neither their first nor their second half with another line, and variants
-that occur once. Sketches have a fixed size (CELLS cells in each row); a full one lets more through, with the same result.
+number of lines makes no pairs among them. Each match is then verified by edit distance. Hashes are counted before anything
+else is sent along with them, and only what can match goes on: lines that share their first or second half with another
+line, then variants that occur more than once.
 
 Lines without words stay where another line stays. A text that loses every line becomes empty; null text stays null. A null
 doc_id comes after all others. Repeated rows (equal doc_id and text) count as one document.
@@ -22,55 +22,50 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
-from millwright.llm.sketch import contains, found_cells, opened
-from millwright.llm.text import lists, mix, small
+from millwright.llm.text import mix, small, stored
 
 MIN_WORDS = 10
-CELLS = 1 << 26
 # Odd factors, as arrays because numpy warns when a product of single numbers wraps around.
 _FACTOR, _SIZED, _PLACED = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9]], np.uint64)
 _INVERSE = np.array([pow(int(_FACTOR[0]), -1, 1 << 64)], np.uint64)
 LAST = (1 << 63) - 1
 
 
-def _signed(value: int) -> int:
-    value &= (1 << 64) - 1
-    return value - (1 << 64) if value >> 63 else value
-
-
-def _halves(words: list[str]) -> list[int]:
-    """Keys of which two lines one edit apart have at least one in common.
+def _halves(words: list[str]) -> bytes:
+    """Four 64-bit keys of which two lines one edit apart have at least one in common.
 
     With n words in the shorter line, an edit leaves the first n // 2 words or the last n - n // 2 words alone. A line can be
     the shorter (or equally long) one, or have one word more.
     """
-    keys = []
+    keys = b""
     for size in (len(words), len(words) - 1):
         half = size // 2
-        keys.append(_signed(xxh3_64_intdigest(f"{size} < {' '.join(words[:half])}")))
-        keys.append(_signed(xxh3_64_intdigest(f"{size} > {' '.join(words[len(words) - size + half:])}")))
+        keys += xxh3_64_digest(" ".join(words[:half]), 2 * size) + xxh3_64_digest(" ".join(words[len(words) - size + half:]), 2 * size + 1)
     return keys
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line with words: its place, the hash (a, b) of its words, and the keys of its halves."""
     for batch in small(batches):
-        rows, lines, a, b, halves = [], [], [], [], []
+        rows, lines, hashes, halves, ends = [], [], [], [], [0]
         for row, text in enumerate(batch.column("text").to_pylist()):
             for number, line in enumerate((text or "").split("\n")):
                 words = line.split()
                 if words:
-                    key = xxh3_128_intdigest(" ".join(words))
                     rows.append(row)
                     lines.append(number)
-                    a.append(_signed(key >> 64))
-                    b.append(_signed(key))
-                    halves.append(_halves(words) if len(words) >= MIN_WORDS - 1 else [])
+                    hashes.append(xxh3_128_digest(" ".join(words)))
+                    near = len(words) >= MIN_WORDS - 1
+                    if near:
+                        halves.append(_halves(words))
+                    ends.append(ends[-1] + 4 * near)
         at = pa.array(rows, pa.int64())
-        yield pa.record_batch(
-            [batch.column("rank").take(at), batch.column("mark").take(at), pa.array(lines, pa.int32()), pa.array(a, pa.int64()),
-             pa.array(b, pa.int64()), pa.array(halves, pa.list_(pa.int64()))], ["rank", "mark", "line", "a", "b", "halves"])
+        a, b = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
+        keys = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(halves), np.int64)))
+        yield pa.record_batch([batch.column("rank").take(at), batch.column("mark").take(at), pa.array(lines, pa.int32()), pa.array(a), pa.array(b), keys],
+                              ["rank", "mark", "line", "a", "b", "halves"])
 
 
 def within_one_word(left: list[str], right: list[str]) -> bool:
@@ -114,12 +109,14 @@ def _keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             np.repeat(np.arange(3, dtype=np.int32), [1, len(shorter), n]))
 
 
-def _variant_keys(batch: pa.RecordBatch) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *(_keys(words.split(" "))[0] for words in batch.column("words").to_pylist())])
-
-
-def _half_keys(batch: pa.RecordBatch) -> np.ndarray:
-    return lists(batch.column("halves"))[1]
+def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small(batches):
+        found = [_keys(words.split(" ")) for words in batch.column("words").to_pylist()]
+        if found:
+            at = pa.array(np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found]))
+            keys, sides = (np.concatenate(x) for x in zip(*found))
+            yield pa.record_batch([*(batch.column(n).take(at) for n in ("rank", "mark", "line")), pa.array(keys.view(np.int64)), pa.array(sides)],
+                                  ["rank", "mark", "line", "key", "side"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,47 +129,21 @@ def _place() -> Column:
     return F.struct("rank", "mark", "line")
 
 
-def near_lines(keyed: DataFrame, distinct: DataFrame, cells: int = CELLS) -> DataFrame:
-    """rank, mark and line of the distinct lines that have an earlier line one word apart."""
-    share = keyed.sparkSession.sparkContext.broadcast
-    halves = share(found_cells(distinct.select("halves"), _half_keys, cells))
-
-    def with_shared_half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = opened(halves.value)
-        for batch in small(batches):
-            offsets, keys = lists(batch.column("halves"))
-            before = np.r_[0, np.cumsum(contains(known, keys))]
-            yield batch.select(["rank", "mark", "line"]).filter(pa.array(before[offsets[1:]] > before[offsets[:-1]]))
-
-    chosen = (distinct.mapInArrow(with_shared_half, "rank long, mark long, line int").groupBy("rank", "mark")
-              .agg(F.collect_set("line").alias("lines")).checkpoint())  # at most the lines of one document
-    marks = share(found_cells(chosen.select("mark"), lambda batch: batch.column("mark").to_numpy().view(np.uint64), cells, times=1))
-
-    @F.arrow_udf("boolean")
-    def may_be_chosen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = opened(marks.value)
-        for mark in batches:
-            yield pa.array(contains(known, mark.to_numpy().view(np.uint64)))
-
-    lines = (keyed.where(may_be_chosen("mark")).join(chosen, ["rank", "mark"]).select("rank", "mark", "text", "lines")
-             .mapInArrow(_words_of, "rank long, mark long, line int, words string").dropDuplicates(["rank", "mark", "line"]).checkpoint())
-    repeated = share(found_cells(lines.select("words"), _variant_keys, cells))
-
-    def variants_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = opened(repeated.value)
-        for batch in small(batches):
-            found = [_keys(words.split(" ")) for words in batch.column("words").to_pylist()]
-            if not found:
-                continue
-            at = np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found])
-            keys, sides = (np.concatenate(x) for x in zip(*found))
-            kept = contains(known, keys)
-            places = [batch.column(n).take(pa.array(at[kept])) for n in ("rank", "mark", "line")]
-            yield pa.record_batch([*places, pa.array(keys[kept].view(np.int64)), pa.array(sides[kept])], ["rank", "mark", "line", "key", "side"])
+def _with_shared_key(table: DataFrame) -> DataFrame:
+    """Rows of `table` whose key occurs more than once. Keys are counted on their own, without the other columns."""
+    shared = stored(table.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    return table.join(shared, "key")
 
-    variants = lines.mapInArrow(variants_of, "rank long, mark long, line int, key long, side int")
+
+def near_lines(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
+    """rank, mark and line of the distinct lines that have an earlier line one word apart."""
+    halves = distinct.select("rank", "mark", "line", F.explode("halves").alias("key"))
+    chosen = stored(_with_shared_key(halves).groupBy("rank", "mark").agg(F.collect_set("line").alias("lines")))  # at most the lines of one document
+    lines = stored(keyed.join(chosen, ["rank", "mark"]).select("rank", "mark", "text", "lines")
+                   .mapInArrow(_words_of, "rank long, mark long, line int, words string").dropDuplicates(["rank", "mark", "line"]))
+    variants = stored(_with_shared_key(lines.mapInArrow(_variants, "rank long, mark long, line int, key long, side int")))
     earliest = lambda *sides: F.min(F.when(F.col("side").isin(*sides), _place()))
-    firsts = variants.groupBy("key").agg(earliest(0, 2).alias("near"), earliest(1).alias("longer"), F.count("*").alias("n")).where("n > 1").drop("n")
+    firsts = variants.groupBy("key").agg(earliest(0, 2).alias("near"), earliest(1).alias("longer"))
     met = (variants.join(firsts, "key").withColumn("found", F.when(F.col("side") == 0, F.col("longer")).otherwise(F.col("near")))
            .where(F.col("found").isNotNull() & (F.col("found") < _place())).select("rank", "mark", "line", "found").distinct())
     others = lines.select(_place().alias("found"), F.col("words").alias("other"))
@@ -180,12 +151,12 @@ def near_lines(keyed: DataFrame, distinct: DataFrame, cells: int = CELLS) -> Dat
             .mapInArrow(_verified, "rank long, mark long, line int").distinct())
 
 
-def dedup_lines(docs: DataFrame, cells: int = CELLS) -> DataFrame:
+def dedup_lines(docs: DataFrame) -> DataFrame:
     """All rows and columns of `docs` with repeated lines taken out of text, and the number of them as `lines_removed`."""
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("rank"), F.xxhash64("text").alias("mark"), "text")
-    distinct = (keyed.mapInArrow(_index, "rank long, mark long, line int, a long, b long, halves array<long>")
-                .groupBy("a", "b", "halves").agg(F.min(_place()).alias("place")).select("place.*", "halves").checkpoint())
-    kept = (distinct.select("rank", "mark", "line").join(near_lines(keyed, distinct, cells), ["rank", "mark", "line"], "left_anti")
+    distinct = stored(keyed.mapInArrow(_index, "rank long, mark long, line int, a long, b long, halves array<long>")
+                      .groupBy("a", "b", "halves").agg(F.min(_place()).alias("place")).select("place.*", "halves"))
+    kept = (distinct.select("rank", "mark", "line").join(stored(near_lines(keyed, distinct)), ["rank", "mark", "line"], "left_anti")
             .groupBy("rank", "mark").agg(F.collect_set("line").alias("kept")))
 
     @F.arrow_udf("struct<text:string,removed:int>")

@@ -6,11 +6,12 @@ Null text has no words.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITESPACE = " \t\n\x0b\f\r"
@@ -34,6 +35,17 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The same rows, written to the session's shared folder and read from there.
+
+    This cuts the lineage like a checkpoint. Spark also knows the size of what it reads, and broadcasts it in joins only if
+    that is below spark.sql.autoBroadcastJoinThreshold.
+    """
+    folder = f"{table.sparkSession.sparkContext.getCheckpointDir()}/table-{uuid.uuid4()}"
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def small(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, to bound what a task derives from one batch."""
     for batch in batches:
