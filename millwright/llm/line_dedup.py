@@ -156,8 +156,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("rank"), F.xxhash64("text").alias("mark"), "text")
     distinct = stored(keyed.mapInArrow(_index, "rank long, mark long, line int, a long, b long, halves array<long>")
                       .groupBy("a", "b", "halves").agg(F.min(_place()).alias("place")).select("place.*", "halves"))
-    kept = (distinct.select("rank", "mark", "line").join(stored(near_lines(keyed, distinct)), ["rank", "mark", "line"], "left_anti")
-            .groupBy("rank", "mark").agg(F.collect_set("line").alias("kept")))
+    firsts = distinct.select("rank", "mark", "line", F.lit(False).alias("near"))
+    near = near_lines(keyed, distinct).withColumn("near", F.lit(True))
+    lines_where = lambda flag: F.collect_set(F.when(F.col("near") == flag, F.col("line")))
+    kept = firsts.unionByName(near).groupBy("rank", "mark").agg(F.array_except(lines_where(False), lines_where(True)).alias("kept"))
 
     @F.arrow_udf("struct<text:string,removed:int>")
     def cut(texts: pa.Array, kept: pa.Array) -> pa.Array:
