@@ -11,6 +11,9 @@ documents joined by links.
 3. ROWS registers make a band. In a bucket of documents with an equal band, all are paired with HUBS members drawn at
    random per bucket, so pairs grow in line with the bucket. Members of a large group meet many hubs over all bands.
 4. Each pair is checked exactly, and links are contracted to classes.
+5. Copies can resemble their source but not each other, and then hubs miss most links. So buckets that still hold several
+   classes are searched in full: all members of different classes are compared, in blocks that go to different tasks. This
+   takes a few bands at a time, as classes joined in the first leave little to compare in the others.
 
 Texts without words and rows without a doc_id are in no class with others. Rows that share a doc_id share their class.
 """
@@ -18,6 +21,7 @@ Texts without words and rows without a doc_id are in no class with others. Rows
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,8 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 4
 HUBS = 3
+BLOCK = 256
+SEARCHES = (0, 2, BANDS)
 
 
 def shingles(offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +94,32 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float((1 / (above / p + below / q)).sum())
 
 
+def highest_similarity(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """An upper bound of the similarity of every left to every right bag; exact where neither has repeats."""
+    sides = []
+    for bags in (left, right):
+        parts = [np.unique(bag, return_counts=True) for bag in bags]
+        names, counts = (np.concatenate(x) for x in zip(*parts))
+        sides.append((np.repeat(np.arange(len(bags)), [len(x) for x, _ in parts]), names, counts, len(bags)))
+    shared = np.intersect1d(sides[0][1], sides[1][1])
+    ours, theirs = np.zeros((2, len(left), len(right)))  # weight of each bag that the other one has too
+    for at in range(0, len(shared), 4096):
+        part = shared[at:at + 4096]
+        weights = []
+        for rows, names, counts, size in sides:
+            column = np.minimum(np.searchsorted(part, names), len(part) - 1)
+            hit = part[column] == names
+            table = np.zeros((size, len(part)), np.float32)
+            table[rows[hit], column[hit]] = counts[hit]
+            weights.append(table)
+        a, b = weights
+        ours += a @ (b > 0).astype(np.float32).T
+        theirs += (a > 0).astype(np.float32) @ b.T
+    a, b = (np.array([len(bag) for bag in bags]) for bags in (left, right))
+    p, q = (np.bincount(rows, minlength=size) == total for (rows, _, _, size), total in zip(sides, (a, b)))
+    return np.where(p[:, None] & q, ours / (a[:, None] + b - ours), np.minimum(ours / a[:, None], theirs / b) + 1e-9)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small(batches):
         offsets, values = lists(batch.column("h"))
@@ -114,6 +146,62 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["u", "v"]).filter(pa.array([similarity(a, b) >= SIMILARITY for a, b in zip(*bags)], pa.bool_()))
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell (key, i, j), from rows sorted by cell."""
+    held, last = [], None
+    for batch in batches:
+        names = np.stack([batch.column(n).to_numpy() for n in ("key", "i", "j")], axis=1)
+        cuts = np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(names)] if len(names) else []):
+            if held and (names[start] != last).any():
+                yield pa.Table.from_batches(held)
+                held = []
+            last = names[start]
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of classes that links between blocks i and j of a bucket join, without those that follow from others."""
+    for cell in _cells(batches):
+        label, block = cell["class_id"].to_numpy().copy(), cell["block"].to_numpy()
+        i, j = cell["i"][0].as_py(), cell["j"][0].as_py()
+        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        if not len(left) or not len(right):
+            continue
+        bags = [np.frombuffer(x.as_buffer(), np.uint32) for x in cell["bag"]]
+        open_pairs = (label[left][:, None] != label[right]) & ((i != j) | (left[:, None] < right))
+        open_pairs &= highest_similarity([bags[x] for x in left], [bags[x] for x in right]) >= SIMILARITY
+        joined = []
+        for x, y in zip(*(side[at] for side, at in zip((left, right), np.nonzero(open_pairs)))):
+            if label[x] != label[y] and similarity(bags[x], bags[y]) >= SIMILARITY:
+                joined.append((label[x], label[y]))
+                label[label == label[y]] = label[x]
+        if joined:
+            u, v = np.array(joined, np.int64).T
+            yield pa.record_batch([pa.array(np.minimum(u, v)), pa.array(np.maximum(u, v))], ["u", "v"])
+
+
+def open_cells(members: DataFrame, block: int) -> DataFrame:
+    """Members of the buckets with several classes, once for each cell (key, i, j) in which they are compared.
+
+    `members` needs doc_id, class_id and key. A bucket is cut into blocks of about `block` members, and a cell compares two of
+    them. In larger buckets the class with the smallest id, most often the largest, has blocks of its own, which are not
+    compared with each other. A bucket of two is left out: its only pair had a hub.
+    """
+    mixed = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+             .where("n > 2 and low != high").select("key", F.when(F.col("n") > block, F.col("low")).alias("main")))
+    inside = members.join(mixed, "key").select("key", "doc_id", "class_id", F.col("class_id").eqNullSafe(F.col("main")).alias("in_main")).checkpoint()
+    blocks = lambda condition: F.ceil(F.count_if(condition) / block)
+    counts = inside.groupBy("key").agg(blocks(~F.col("in_main")).alias("others"), blocks(F.col("in_main")).alias("mains"))
+    own = F.when(F.col("in_main"), F.col("others") + F.pmod(F.xxhash64("doc_id"), F.greatest("mains", F.lit(1)))).otherwise(
+        F.pmod(F.xxhash64("doc_id"), F.greatest("others", F.lit(1))))
+    partners = F.sequence(F.lit(0).cast("long"), F.col("others") - 1 + F.when(F.col("in_main"), 0).otherwise(F.col("mains")))
+    return (inside.join(counts, "key").select("key", "doc_id", "class_id", own.alias("block"), F.explode(partners).alias("partner"))
+            .select("key", "doc_id", "class_id", "block", F.least("block", "partner").alias("i"), F.greatest("block", "partner").alias("j")))
+
+
 def candidate_pairs(signed: DataFrame) -> DataFrame:
     """Distinct pairs u < v of documents that share a bucket with a hub. `signed` needs doc_id and bands."""
     members = signed.select("doc_id", F.explode("bands").alias("key"))
@@ -131,18 +219,21 @@ def connect(links: DataFrame) -> DataFrame:
     halves what is left of a component, until no link has two different ends.
     """
     links = links.checkpoint()
-    labels = links.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct().withColumn("class_id", F.col("doc_id"))
+    labels = None
     while not links.isEmpty():
         ends = links.union(links.select("v", "u"))
         lower = ends.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
-        labels = (labels.join(lower, F.col("class_id") == F.col("u"), "left")
-                  .select("doc_id", F.coalesce("m", "class_id").alias("class_id")).checkpoint())
+        if labels is None:
+            labels = lower.select(F.col("u").alias("doc_id"), F.col("m").alias("class_id"))
+        else:
+            labels = (labels.join(lower, F.col("class_id") == F.col("u"), "left")
+                      .select("doc_id", F.coalesce("m", "class_id").alias("class_id")).checkpoint())
         renamed = links.join(lower, "u").select(F.col("m").alias("x"), F.col("v").alias("u")).join(lower, "u")
         links = (renamed.select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")).where("u != v").distinct().checkpoint())
-    return labels
+    return links.select(F.col("u").alias("doc_id"), F.col("v").alias("class_id")) if labels is None else labels
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """doc_id and class_id, the smallest doc_id of its class, once for every distinct doc_id."""
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     hashed = known.select("doc_id", word_hashes(F.col("text")).alias("h"))
@@ -151,12 +242,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = signed.groupBy("a", "b", "bands").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     pairs = candidate_pairs(firsts).checkpoint()
     needed = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    bags = known.join(needed, "doc_id", "left_semi").select("doc_id", word_hashes(F.col("text")).alias("h")).mapInArrow(_bags, "doc_id long, bag binary")
+    # All that share a bucket are in a pair, so the searches below need no other bags.
+    bags = (known.join(needed, "doc_id", "left_semi").select("doc_id", word_hashes(F.col("text")).alias("h")).where(F.size("h") > 0)
+            .mapInArrow(_bags, "doc_id long, bag binary").checkpoint())
     both = (pairs.join(bags.select(F.col("doc_id").alias("u"), F.col("bag").alias("left_bag")), "u")
             .join(bags.select(F.col("doc_id").alias("v"), F.col("bag").alias("right_bag")), "v"))
     links = both.select("u", "v", "left_bag", "right_bag").mapInArrow(_verify, "u long, v long").distinct()
+    classes = firsts.select("doc_id", "bands").join(connect(links), "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    for start, end in pairwise(SEARCHES):
+        cells = open_cells(classes.select("doc_id", "class_id", F.explode(F.slice("bands", start + 1, end - start)).alias("key")), block).checkpoint()
+        if cells.isEmpty():
+            continue
+        found = (cells.join(bags, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+                 .select("key", "i", "j", "block", "class_id", "bag").mapInArrow(_search, "u long, v long").distinct())
+        joined = connect(found).select(F.col("doc_id").alias("old"), F.col("class_id").alias("new"))
+        classes = (classes.join(joined, F.col("class_id") == F.col("old"), "left")
+                   .select("doc_id", "bands", F.coalesce("new", "class_id").alias("class_id")))
     copies = signed.join(firsts.select("a", "b", F.col("doc_id").alias("u")), ["a", "b"]).select(F.col("doc_id").alias("copy"), "u")
-    classes = connect(links).select(F.col("doc_id").alias("u"), "class_id")
-    grouped = copies.join(classes, "u", "left").groupBy("copy").agg(F.min(F.coalesce("class_id", "u")).alias("class_id"))
+    grouped = copies.join(classes.select(F.col("doc_id").alias("u"), "class_id"), "u").groupBy("copy").agg(F.min("class_id").alias("class_id"))
     return (known.select("doc_id").distinct().join(grouped, F.col("doc_id") == F.col("copy"), "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))

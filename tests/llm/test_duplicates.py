@@ -91,6 +91,35 @@ def test_classes_are_the_components_of_all_similar_pairs(corpus):
     assert got == label
 
 
+def test_copies_that_only_resemble_their_source_share_its_class(spark):
+    """Made-up copies, each with ten words of its own: about 0.85 similar to the source, 0.72 to each other."""
+    rng = random.Random(11)
+    source = sentence(rng, 600).split()
+    texts = [" ".join(source)]
+    for i in range(300):
+        copy = source[:]
+        for k, at in enumerate(rng.sample(range(5, 595, 6), 10)):
+            copy[at] = f"own{i}x{k}"
+        texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    texts += [sentence(rng, 50) for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (near_dedup.BLOCK, 40):
+        got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs, block).collect()}
+        assert got == {i: 0 if i <= 300 else i for i in range(306)}
+
+
+def test_similarity_is_never_above_its_bound():
+    rng = np.random.default_rng(6)
+    bags = [rng.integers(0, 30, n).astype(np.uint32) for n in (1, 5, 20, 40)] + [np.arange(n, dtype=np.uint32) for n in (1, 20, 25)]
+    bound = near_dedup.highest_similarity(bags, bags)
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags):
+            assert near_dedup.similarity(a, b) <= bound[i, j] + 1e-12
+            if i > 3 < j:
+                assert near_dedup.similarity(a, b) == bound[i, j]
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(3)
     items = [sentence(rng, 20) for _ in range(5)]
