@@ -4,6 +4,10 @@ Two multinomials over hashed words and word pairs are counted: one over all docu
 trusted documents (target). A document scores the mean of log(target / raw) over its n-grams, so length does not
 matter, and is kept if the score reaches a fixed threshold. Everything is built-in DataFrame functions.
 
+The number of hash buckets follows the length of all texts, which bounds their distinct n-grams: in buckets shared by many
+n-grams every ratio would near 0 and pass. Trusted counts are smoothed towards the raw ones, so that rare n-grams count for
+little in either direction, however many buckets there are.
+
 Null or blank text has no words, fails the base rules and is not kept. A document without a row among the trusted ids
 is still scored. Repeated rows are scored alike. With no trusted text the ratio is 0 for every n-gram, so that only the
 base rules decide.
@@ -16,7 +20,10 @@ from pyspark.sql import functions as F
 
 from millwright.llm.text import WHITESPACE, let, word_hashes, words
 
-BUCKETS = 1 << 16
+MIN_BUCKETS = 1 << 16
+BUCKET_CHARS = 64
+BROADCAST = 1 << 22
+PRIOR = 3
 THRESHOLD = -0.3
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
@@ -46,28 +53,32 @@ def _repeated_words(hashes: Column) -> Column:
     return let(let(hashes, windows), lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w)))
 
 
-def _ngrams(hashes: Column) -> Column:
+def bucket_count(docs: DataFrame) -> int:
+    """One bucket for every BUCKET_CHARS characters of text, and MIN_BUCKETS at least."""
+    return max(MIN_BUCKETS, (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS)
+
+
+def _ngrams(hashes: Column, buckets: int) -> Column:
     """Buckets of all words and word pairs of an array of word hashes; after the last word comes a null."""
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(buckets))
     return F.concat(F.transform(hashes, lambda h: bucket(h)),
                     F.transform(hashes, lambda h, i: bucket(F.lit(2), h, F.get(hashes, i + 1))))
 
 
-def ratio_table(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """bucket and ratio, log(target / raw) with add-one smoothing, for each of the BUCKETS n-gram buckets.
+def ratio_table(docs: DataFrame, trusted_ids: DataFrame, buckets: int) -> DataFrame:
+    """bucket and ratio, log(target / raw), for each n-gram bucket in use. PRIOR n-grams at the raw rate are added to both.
 
     `docs` needs doc_id and text; `trusted_ids` needs doc_id. All documents are counted.
     """
     trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("h")).select("doc_id", let(F.col("h"), _ngrams).alias("g"))
-    # Counting per document source row first would gain nothing: buckets are few, so partial sums are small. Whether a
-    # document is trusted is looked up before its words are spread out.
+    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("h")).select("doc_id", let(F.col("h"), lambda h: _ngrams(h, buckets)).alias("g"))
+    # Whether a document is trusted is looked up before its words are spread out.
     marked = hashed.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
     counts = (marked.select(F.col("trusted_id").isNotNull().cast("int").alias("t"), F.explode("g").alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("t").alias("target")))
-    sums = counts.agg((F.sum("raw") + BUCKETS).alias("raws"), (F.sum("target") + BUCKETS).alias("targets"))
-    ratio = F.log((F.col("target") + 1) / F.col("targets")) - F.log((F.col("raw") + 1) / F.col("raws"))
-    return counts.join(F.broadcast(sums)).select("bucket", F.when(F.col("targets") == BUCKETS, 0.0).otherwise(ratio).alias("ratio"))
+    sums = counts.agg(F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
+    ratio = F.log((F.col("target") * (F.col("raws") / F.col("targets")) + PRIOR) / (F.col("raw") + PRIOR))
+    return counts.join(F.broadcast(sums)).select("bucket", F.when(F.col("targets") == 0, 0.0).otherwise(ratio).alias("ratio"))
 
 
 def base_rules(docs: DataFrame) -> DataFrame:
@@ -90,11 +101,18 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = TH
     `mark` is a hash of the text, which tells rows that share a doc_id apart.
     """
     counts = ["mark", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    grams = base_rules(docs).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", *counts, let(F.col("h"), _ngrams).alias("g"))
-    # The ratio table has at most BUCKETS rows, whatever the data size.
-    ratios = F.broadcast(ratio_table(docs, trusted_ids))
-    scored = (grams.select("row", "doc_id", *counts, F.explode_outer("g").alias("bucket")).join(ratios, "bucket", "left")
-              .groupBy("row", "doc_id", *counts).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score")))
+    buckets = bucket_count(docs)
+    ratios = ratio_table(docs, trusted_ids, buckets)
+    spread = lambda h: let(h, lambda x: _ngrams(x, buckets))
+    mean = F.avg("ratio").alias("mean")
+    if buckets <= BROADCAST:
+        grams = base_rules(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", *counts, spread(F.col("h")).alias("g"))
+        scored = (grams.select("row", "doc_id", *counts, F.explode_outer("g").alias("bucket")).join(F.broadcast(ratios), "bucket", "left")
+                  .groupBy("row", "doc_id", *counts).agg(mean))
+    else:
+        # Only the hash of the text goes with its n-grams through the shuffle; equal texts have equal scores.
+        grams = docs.select(F.xxhash64("text").alias("mark"), F.explode(spread(word_hashes(F.col("text")))).alias("bucket"))
+        scored = base_rules(docs).join(grams.join(ratios, "bucket").groupBy("mark").agg(mean), "mark", "left")
+    scored = scored.withColumn("score", F.coalesce("mean", F.lit(0.0)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return scored.select("doc_id", *counts, failed.alias("base_failed"), (~failed & (F.col("score") >= threshold)).alias("kept"), "score")
