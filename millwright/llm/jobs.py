@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm import decontamination, language_id, line_dedup, near_dedup, packing, quality, substring_dedup
+from millwright.llm import decontamination, language_id, line_dedup, near_dedup, packing, quality, simhash, substring_dedup
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
     return packing.pack(table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+
+
+def fingerprint_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the component of similar documents it belongs to."""
+    return simhash.components(table(spark, source_dir, "documents"))
