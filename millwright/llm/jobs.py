@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm import decontamination, language_id, line_dedup, near_dedup, packing, quality, simhash, substring_dedup
+from millwright.llm import decontamination, language_id, line_dedup, near_dedup, packing, periodic_runs, quality, simhash, substring_dedup
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,20 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 def fingerprint_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the component of similar documents it belongs to."""
     return simhash.components(table(spark, source_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its most repetitive run, and digests of all runs and of the collapsed text.
+
+    The most repetitive run has the greatest length in periods; ties go to the smallest start, then period.
+    """
+    found = periodic_runs.collapse_runs(docs)
+    # Quotients of numbers below 2**26 are equal only if they are so exactly.
+    most = F.array_max(F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("times"), (-r["start"]).alias("start"),
+                                                             (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"), F.col("most.length").alias("length"),
+        (-F.col("most.period")).alias("period"), F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
