@@ -9,6 +9,8 @@ batches may arrive in any order, late, or twice, and the table ends the same.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -38,23 +40,28 @@ def read_current(store: TableStore, table: str = CURRENT_TABLE, buckets: list[in
     return store.spark.read.parquet(*paths)
 
 
-def merge_into_store(store: TableStore, versions: DataFrame, table: str = CURRENT_TABLE,
-                     buckets: int = DEFAULT_BUCKETS, as_of: AsOf = None) -> DataFrame:
-    """Upsert cleaned work-order versions into the stored current table; return the whole current table.
+def merge_buckets(store: TableStore, table: str, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                  buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace the buckets of a table that a batch touches by merge(their present rows or None, the batch).
 
     Buckets are written in parts of even size, so their number does not limit the number of tasks.
 
     The list of touched buckets is at most `buckets` small integers, the only
     value brought to the driver.
     """
-    batch = versions.withColumn(BUCKET, bucket_of(F.col("WO_ID"), buckets))
+    batch = batch.withColumn(BUCKET, bucket_of(F.col("WO_ID"), buckets))
     touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
     if touched:
-        existing = read_current(store, table, touched)
-        merged = maintenance.merge_current(existing, batch.drop(BUCKET))
+        merged = merge(read_current(store, table, touched), batch.drop(BUCKET))
         out = merged.withColumn(BUCKET, bucket_of(F.col("WO_ID"), buckets))
         run_id = store.write(out.hint("rebalance", BUCKET), table, partition_by=[BUCKET], publish=False)
         store.publish(table, run_id, touched)
+
+
+def merge_into_store(store: TableStore, versions: DataFrame, table: str = CURRENT_TABLE,
+                     buckets: int = DEFAULT_BUCKETS, as_of: AsOf = None) -> DataFrame:
+    """Upsert cleaned work-order versions into the stored current table; return the whole current table."""
+    merge_buckets(store, table, versions, maintenance.merge_current, buckets)
     return current_table(store, table, as_of)
 
 

@@ -7,6 +7,7 @@ when a report that reads it runs. Jobs that persist tables use the table store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millwright.plans import cleaners
 from millwright.plans.cleaners import AsOf
@@ -21,6 +22,8 @@ from millwright.schemas import (
 from millwright.sources.raw import land, read_log
 from millwright.sources.store import TableStore
 
+STORED_TABLES = "stored_tables"  # the group in which the four stored tables are published
+
 
 class FloorData:
     """Raw logs under source_dir, and their standardized and stored forms."""
@@ -32,6 +35,7 @@ class FloorData:
         self.as_of = as_of
         self.per_row = per_row
         self.published = published
+        self.versions = published.published_together(STORED_TABLES) if published else {}
 
     @staticmethod
     def spec(table: str | TableSpec) -> TableSpec:
@@ -50,11 +54,18 @@ class FloorData:
         return cleaners.standardized(self.landed(spec), spec, self.as_of, resolver)
 
     def stored(self, table: str | TableSpec) -> DataFrame:
-        """The stored table: the published one if a store was given and has it, else derived from the raw log."""
+        """The stored table: the published one if a store was given and has it, else derived from the raw log.
+
+        Tables read through one FloorData come from the same publication. Whether a work order is overdue depends on the day
+        of reading, so that flag is derived anew.
+        """
         spec = self.spec(table)
-        if self.published is not None and self.published.exists(spec.name):
-            return self.published.read(spec.name)
-        return cleaners.stored(self.standardized(spec), spec)
+        if self.published is None or not (spec.name in self.versions or self.published.exists(spec.name)):
+            return cleaners.stored(self.standardized(spec), spec)
+        rows = self.published.read_version(spec.name, self.versions.get(spec.name) or self.published.current_run(spec.name))
+        if spec is MAINTENANCE_WORKORDERS:
+            rows = rows.withColumn("OVERDUE_FLAG", cleaners.overdue_flag(F.col("STATUS"), F.col("SCHEDULED_DATE"), self.as_of))
+        return rows
 
     @property
     def machine_health(self) -> DataFrame:

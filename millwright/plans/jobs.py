@@ -15,7 +15,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.plans import analytics, cross, current, health, incremental, maintenance, production, quality, raw_checks, refresh, reports
+from millwright.plans import (
+    analytics,
+    cross,
+    current,
+    dashboards,
+    health,
+    history,
+    incremental,
+    maintenance,
+    production,
+    quality,
+    raw_checks,
+    refresh,
+    reports,
+    sql_scripts,
+)
 from millwright.plans.cleaners import AsOf
 from millwright.plans.floor import FloorData
 from millwright.schemas import MACHINE_HEALTH, MAINTENANCE_WORKORDERS, PRODUCTION_OUTPUT, QUALITY_DEFECTS, TABLES
@@ -105,6 +120,20 @@ def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None, store
     return refresh.full_refresh(spark, source_dir, as_of, store or source_store(spark, source_dir), jdbc_url, jdbc_properties)
 
 
+def run_sql_script(spark: SparkSession, source_dir: str, script: str = sql_scripts.VERIFICATION_SCRIPT, as_of: AsOf = None,
+                   store: TableStore | None = None) -> DataFrame:
+    """Answer a script of SQL questions on the published stored tables and keep every result."""
+    store = store or source_store(spark, source_dir)
+    refresh.published_tables(spark, source_dir, store, as_of)
+    return sql_scripts.run_script(store, script, as_of)
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    """Build every card and chart feed of the dashboards from the published stored tables; return the cards."""
+    store = store or source_store(spark, source_dir)
+    return dashboards.refresh_dashboards(store, refresh.published_tables(spark, source_dir, store, as_of))
+
+
 def table_row_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     f = _floor(spark, source_dir, store=store)
     return reports.table_row_counts(f.machine_health, f.production_output, f.maintenance_workorders, f.quality_defects)
@@ -132,7 +161,7 @@ def read_csv_extracts(spark: SparkSession, source_dir: str, as_of: AsOf = None,
     """Write the work-order extract, then read it back typed with the derived dashboard columns."""
     store = store or source_store(spark, source_dir)
     refresh.export_csv(spark, source_dir, MAINTENANCE_WORKORDERS, store)
-    return refresh.read_workorder_extract(spark, store.current_path(f"extracts/{MAINTENANCE_WORKORDERS.name}"), as_of)
+    return refresh.read_workorder_extract(spark, f"{store.root}/{refresh.extract_folder(MAINTENANCE_WORKORDERS)}", as_of)
 
 
 # -- verification reports -------------------------------------------------------
@@ -167,8 +196,8 @@ def health_status_share(spark: SparkSession, source_dir: str, store: TableStore
     return health.health_status_share(_floor(spark, source_dir, store=store).machine_health)
 
 
-def productive_share(spark: SparkSession, source_dir: str, target: float = 85.0) -> DataFrame:
-    return health.productive_share(_floor(spark, source_dir).machine_health, target)
+def productive_share(spark: SparkSession, source_dir: str, target: float = 85.0, store: TableStore | None = None) -> DataFrame:
+    return health.productive_share(_floor(spark, source_dir, store=store).machine_health, target)
 
 
 def health_sliced(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -220,8 +249,8 @@ def production_cards(spark: SparkSession, source_dir: str, store: TableStore | N
 
 
 def production_sliced(spark: SparkSession, source_dir: str, shifts: Sequence[str] = ("Night",),
-                      start: str = "2025-04-01", end: str = "2025-06-30") -> DataFrame:
-    return production.production_sliced(_floor(spark, source_dir).production_output, shifts, start, end)
+                      start: str = "2025-04-01", end: str = "2025-06-30", store: TableStore | None = None) -> DataFrame:
+    return production.production_sliced(_floor(spark, source_dir, store=store).production_output, shifts, start, end)
 
 
 def operator_performance(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -246,8 +275,8 @@ def approx_cycle_time_quantiles(spark: SparkSession, source_dir: str, store: Tab
 
 # -- maintenance -------------------------------------------------------------------
 
-def workorder_cards(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return maintenance.workorder_cards(_floor(spark, source_dir, as_of).maintenance_workorders)
+def workorder_cards(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    return maintenance.workorder_cards(_floor(spark, source_dir, as_of, store).maintenance_workorders)
 
 
 def workorder_status_share(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -259,12 +288,12 @@ def workorders_by_type(spark: SparkSession, source_dir: str, store: TableStore |
 
 
 def workorder_detail(spark: SparkSession, source_dir: str, priorities: Sequence[str] | None = None,
-                     as_of: AsOf = None) -> DataFrame:
-    return maintenance.workorder_detail(_floor(spark, source_dir, as_of).maintenance_workorders, priorities)
+                     as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    return maintenance.workorder_detail(_floor(spark, source_dir, as_of, store).maintenance_workorders, priorities)
 
 
-def workorders_sliced(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    return maintenance.workorders_sliced(_floor(spark, source_dir, as_of).maintenance_workorders)
+def workorders_sliced(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    return maintenance.workorders_sliced(_floor(spark, source_dir, as_of, store).maintenance_workorders)
 
 
 def workorder_latest_merge(spark: SparkSession, source_dir: str, as_of: AsOf = None,
@@ -275,6 +304,12 @@ def workorder_latest_merge(spark: SparkSession, source_dir: str, as_of: AsOf = N
     return current.merge_into_store(store, maintenance.cleaned_versions(floor.standardized(MAINTENANCE_WORKORDERS)), as_of=as_of)
 
 
+def workorder_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Add every landed work-order version to the stored history and return all periods."""
+    versions = maintenance.cleaned_versions(_floor(spark, source_dir).standardized(MAINTENANCE_WORKORDERS))
+    return history.merge_history(store or source_store(spark, source_dir), versions)
+
+
 def workorder_status_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.workorder_status_durations(_floor(spark, source_dir).standardized(MAINTENANCE_WORKORDERS))
 
@@ -349,8 +384,8 @@ def inspector_summary(spark: SparkSession, source_dir: str, store: TableStore |
     return quality.inspector_summary(_floor(spark, source_dir, store=store).quality_defects)
 
 
-def defect_audit_sample(spark: SparkSession, source_dir: str, k: int = 20, seed: int = 17) -> DataFrame:
-    return quality.defect_audit_sample(_floor(spark, source_dir).quality_defects, k, seed)
+def defect_audit_sample(spark: SparkSession, source_dir: str, k: int = 20, seed: int = 17, store: TableStore | None = None) -> DataFrame:
+    return quality.defect_audit_sample(_floor(spark, source_dir, store=store).quality_defects, k, seed)
 
 
 # -- across tables ---------------------------------------------------------------------
@@ -360,8 +395,8 @@ def defects_vs_uptime(spark: SparkSession, source_dir: str, store: TableStore |
     return cross.defects_vs_uptime(f.machine_health, f.quality_defects)
 
 
-def machine_scorecard(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    f = _floor(spark, source_dir, as_of)
+def machine_scorecard(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, as_of, store)
     return cross.machine_scorecard(f.machine_health, current_workorders_frame(spark, source_dir, as_of), f.quality_defects)
 
 
@@ -380,6 +415,11 @@ def maintenance_vs_downtime(spark: SparkSession, source_dir: str, store: TableSt
     return cross.maintenance_vs_downtime(f.machine_health, current_workorders_frame(spark, source_dir))
 
 
+def downtime_by_overdue_orders(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
+    return cross.downtime_by_overdue_orders(f.machine_health, current_workorders_frame(spark, source_dir))
+
+
 def machine_name_conflicts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     f = _floor(spark, source_dir, store=store)
     return cross.machine_name_conflicts(f.machine_health, f.maintenance_workorders)
@@ -390,13 +430,13 @@ def orphan_machine_refs(spark: SparkSession, source_dir: str, store: TableStore
     return cross.orphan_machine_refs(f.machine_health, f.maintenance_workorders, f.quality_defects)
 
 
-def conflicting_record_ids(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    f = _floor(spark, source_dir, as_of)
+def conflicting_record_ids(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, as_of, store)
     return cross.conflicting_record_ids({spec.name: (f.stored(spec), spec.id_column) for spec in TABLES})
 
 
-def slicer_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    f = _floor(spark, source_dir)
+def slicer_options(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
     return cross.slicer_options({spec.name: f.stored(spec) for spec in TABLES})
 
 

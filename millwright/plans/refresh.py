@@ -8,17 +8,20 @@ and a rerun publishes the same content again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.dates import parse_date
 from millwright.plans import cleaners, reports
 from millwright.plans.cleaners import AsOf
-from millwright.plans.floor import FloorData
+from millwright.plans.floor import STORED_TABLES, FloorData
 from millwright.schemas import DATE_COLUMNS, MAINTENANCE_WORKORDERS, TABLES, TableSpec
 from millwright.sources import csv as csv_io
 from millwright.sources.jdbc import load_tables_jdbc
-from millwright.sources.store import TableStore
+from millwright.sources.store import TableStore, new_run_id
+from millwright.sources.workbooks import read_workbooks
 
 AUDIT_TABLE = "cleaning_audit"
 
@@ -35,6 +38,13 @@ def write_stored(store: TableStore, floor: FloorData, spec: TableSpec) -> tuple[
     return run_id, audit
 
 
+def publish_stored(store: TableStore, versions: dict[str, str]) -> None:
+    """Replace stored tables by committed versions, all at one moment for those who read them as a set."""
+    for name, run_id in versions.items():
+        store.publish(name, run_id)
+    store.publish_together(STORED_TABLES, versions)
+
+
 def clean_table(spark: SparkSession, source_dir: str, spec: TableSpec, as_of: AsOf = None,
                 store: TableStore | None = None) -> DataFrame:
     """Replace one stored table and its audit; return the stored rows as written."""
@@ -42,12 +52,25 @@ def clean_table(spark: SparkSession, source_dir: str, spec: TableSpec, as_of: As
     floor = FloorData(spark, source_dir, as_of)
     run_id, audit = write_stored(store, floor, spec)
     store.write(audit, f"{AUDIT_TABLE}/{spec.name}")
-    store.publish(spec.name, run_id)
-    return store.read(spec.name)
+    publish_stored(store, {spec.name: run_id})
+    return store.read_version(spec.name, run_id)
+
+
+def replace_stored_tables(store: TableStore, floor: FloorData) -> dict[str, DataFrame]:
+    """Clean and audit all four logs, then replace the four stored tables; return them as written."""
+    staged = {spec.name: write_stored(store, floor, spec) for spec in TABLES}
+    for name, (_, audit) in staged.items():
+        store.write(audit, f"{AUDIT_TABLE}/{name}")
+    publish_stored(store, {name: run_id for name, (run_id, _) in staged.items()})
+    return {name: store.read_version(name, run_id) for name, (run_id, _) in staged.items()}
 
 
-def stored_tables(store: TableStore) -> dict[str, DataFrame]:
-    return {spec.name: store.read(spec.name) for spec in TABLES}
+def published_tables(spark: SparkSession, source_dir: str, store: TableStore, as_of: AsOf = None) -> dict[str, DataFrame]:
+    """The four stored tables as last published together; they are made first if that never happened."""
+    if len(store.published_together(STORED_TABLES)) < len(TABLES):
+        replace_stored_tables(store, FloorData(spark, source_dir, as_of))
+    floor = FloorData(spark, source_dir, as_of, published=store)
+    return {spec.name: floor.stored(spec) for spec in TABLES}
 
 
 def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None,
@@ -58,13 +81,7 @@ def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None, store
     Returns the row count of each written table.
     """
     store = store or TableStore(spark)
-    floor = FloorData(spark, source_dir, as_of)
-    staged = {spec.name: write_stored(store, floor, spec) for spec in TABLES}
-    for name, (run_id, audit) in staged.items():
-        store.write(audit, f"{AUDIT_TABLE}/{name}")
-    for name, (run_id, _) in staged.items():
-        store.publish(name, run_id)
-    written = stored_tables(store)
+    written = replace_stored_tables(store, FloorData(spark, source_dir, as_of))
     if jdbc_url:
         store.write(load_tables_jdbc(spark, written, jdbc_url, jdbc_properties), "reports/load_tables_jdbc")
     mh, po, mw, qd = (written[s.name] for s in TABLES)
@@ -80,6 +97,24 @@ def full_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None, store
     return store.read("reports/table_row_counts")
 
 
+def workbook_refresh(spark: SparkSession, folder: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    """Replace the stored tables from spreadsheets; return the size and date span of each.
+
+    `folder` has one sub-folder of .xlsx workbooks for each raw log, named after it. Workbooks are decoded once, and their rows
+    kept as landed logs, because cleaning reads them several times.
+    """
+    store = store or TableStore(spark)
+    landing = f"{store.root}/workbooks/run={new_run_id()}"
+    for spec in TABLES:
+        rows = read_workbooks(spark, f"{folder.rstrip('/')}/{spec.log}", [c.name.lower() for c in spec.input_columns])
+        rows.write.parquet(f"{landing}/{spec.log}.parquet")
+    written = replace_stored_tables(store, FloorData(spark, landing, as_of))
+    spans = [written[spec.name].agg(F.count(F.lit(1)).alias("ROW_COUNT"), F.count(spec.date_column).alias("DATED_ROWS"),
+                                    F.min(spec.date_column).alias("FIRST_DATE"), F.max(spec.date_column).alias("LAST_DATE"))
+             .select(F.lit(spec.name).alias("TABLE_NAME"), "*") for spec in TABLES]
+    return reduce(DataFrame.unionByName, spans)
+
+
 # --------------------------------------------------------------------------
 # Light CSV extracts of the raw logs
 
@@ -97,14 +132,17 @@ def light_extract(floor: FloorData, spec: TableSpec) -> DataFrame:
     return out
 
 
+def extract_folder(spec: TableSpec) -> str:
+    """Folder of a CSV extract within the store."""
+    return f"extracts/{spec.name}"
+
+
 def export_csv(spark: SparkSession, source_dir: str, spec: TableSpec, store: TableStore | None = None) -> DataFrame:
     """Replace the CSV extract folder of one log and return the extract as read back with its schema."""
     store = store or TableStore(spark)
     floor = FloorData(spark, source_dir)
     extract = csv_io.extract_ready(light_extract(floor, spec))
-    run_id = store.write(extract, f"extracts/{spec.name}", fmt="csv", options=csv_io.WRITE_OPTIONS)
-    store.set_aside(f"extracts/{spec.name}", run_id)
-    return csv_io.read_extract(spark, store.current_path(f"extracts/{spec.name}"), spec.input_schema)
+    return csv_io.read_extract(spark, store.replace_folder(extract, extract_folder(spec), "csv", csv_io.WRITE_OPTIONS), spec.input_schema)
 
 
 def read_workorder_extract(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
@@ -161,3 +199,8 @@ READ_WORKORDER_EXTRACT_SQL = (
     "CAST(CASE WHEN STATUS IS DISTINCT FROM 'Completed' AND SCHEDULED_DATE < current_date THEN 1 ELSE 0 END AS INTEGER) "
     f"AS OVERDUE_FLAG FROM ({EXPORT_WORKORDERS_SQL})"
 )
+
+# Reference SQL for DuckDB: size and date span of every stored table.
+TABLE_SPANS_SQL = " UNION ALL ".join(
+    f"SELECT '{spec.name}' AS TABLE_NAME, count(*) AS ROW_COUNT, count({spec.date_column}) AS DATED_ROWS, "
+    f"min({spec.date_column}) AS FIRST_DATE, max({spec.date_column}) AS LAST_DATE FROM {spec.name}" for spec in TABLES)

@@ -45,6 +45,11 @@ class TableSpec:
     def input_columns(self) -> list[ColumnSpec]:
         return [c for c in self.columns if not c.derived]
 
+    @property
+    def date_column(self) -> str:
+        """The day a row belongs to."""
+        return DATE_COLUMNS[self.name][0]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(c.name, c.dtype, True) for c in self.columns])

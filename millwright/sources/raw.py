@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from millwright.functions.text import reader_null
 from millwright.operators.headers import header_map
@@ -40,7 +40,10 @@ def land(raw: DataFrame, spec: TableSpec, keep_loaded_at: bool = True) -> DataFr
         if isinstance(source_type, StringType):
             src = reader_null(src)
         target = StringType() if name in _DATE_NAMES else c.dtype
-        if source_type != target:
+        if isinstance(source_type, StringType) and isinstance(target, NumericType):
+            # Spreadsheets write whole numbers as 12, 12.0 or 1.2E1 alike.
+            src = src.try_cast("double").try_cast(target)
+        elif source_type != target:
             src = src.cast(target)
         cols.append(src.alias(name))
     if keep_loaded_at and LOADED_AT in raw.columns:

@@ -9,6 +9,7 @@ leaves the previous version current, and a rerun simply publishes a new one.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,18 +135,55 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.load(self.current_path(table))
 
-    def set_aside(self, table: str, run_id: str) -> None:
-        """Leave one version visible to readers of the whole table folder.
+    def publish_together(self, group: str, versions: dict[str, str], replace: bool = False) -> None:
+        """Make committed versions of several tables current at one moment.
 
-        Other versions move to a folder whose name Spark's readers pass over. Nothing is removed.
+        A single file names the version of every table in the group. It is written aside and renamed into place, so a reader
+        finds the old set or the new one, never a mixture. Tables that are not named keep their version, or leave the group if
+        `replace` is set.
         """
-        folder = f"{self.root}/{table}"
-        fs = self._fs(folder)
-        fs.mkdirs(self._path(f"{folder}/_replaced"))
-        for entry in fs.listStatus(self._path(folder)):
-            name = entry.getPath().getName()
-            if name.startswith("run=") and name != f"run={run_id}":
-                fs.rename(entry.getPath(), self._path(f"{folder}/_replaced/{name}"))
+        for table, run_id in versions.items():
+            if not self._fs(self.root).exists(self._path(self.version_path(table, run_id) + "/_SUCCESS")):
+                raise RuntimeError(f"version {run_id} of {table} is not committed")
+        name = new_run_id()
+        aside, marker = self._path(f"{self.root}/{group}/_written/{name}"), self._path(f"{self.root}/{group}/{_MARKERS}/{name}")
+        fs = self._fs(self.root)
+        out = fs.create(aside, True)
+        out.write(bytearray(json.dumps(versions if replace else self.published_together(group) | versions).encode()))
+        out.close()
+        fs.mkdirs(marker.getParent())
+        if not fs.rename(aside, marker):
+            raise RuntimeError(f"could not publish {group}")
+
+    def published_together(self, group: str) -> dict[str, str]:
+        """The current version of every table in a group; empty before the first publication."""
+        names = self.markers(group)
+        if not names:
+            return {}
+        path = f"{self.root}/{group}/{_MARKERS}/{names[-1]}"
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def replace_folder(self, df: DataFrame, folder: str, fmt: str, options: dict[str, str]) -> str:
+        """Write df as the only content of a plain folder, for readers that know nothing of versions; return its path.
+
+        The new files are complete before the folder changes. What was there before moves aside and is kept.
+        """
+        parent, _, name = f"{self.root}/{folder}".rpartition("/")
+        run_id = new_run_id()
+        written, place = f"{parent}/_written/{name}-{run_id}", f"{parent}/{name}"
+        df.write.format(fmt).options(**options).save(written)
+        fs = self._fs(parent)
+        if fs.exists(self._path(place)):
+            fs.mkdirs(self._path(f"{parent}/_replaced"))
+            if not fs.rename(self._path(place), self._path(f"{parent}/_replaced/{name}-{run_id}")):
+                raise RuntimeError(f"could not move {place} aside")
+        if not fs.rename(self._path(written), self._path(place)):
+            raise RuntimeError(f"could not put {place} in place")
+        return place
 
     def read_version(self, table: str, run_id: str, fmt: str = "parquet") -> DataFrame:
         return self.spark.read.format(fmt).load(self.version_path(table, run_id))
