@@ -4,20 +4,24 @@ OEE per line multiplies availability, performance and quality. Availability
 comes from the machines assigned to the line. Performance is produced over
 planned units, capped at 100%; quality is the units-weighted pass rate.
 
-Failure risk scores each machine from its own most recent 30 days of health
-entries and its current work orders: the share of Down/Error entries, the
-downtime share of hours, open failure orders, overdue orders and the days since
-its last preventive order. The weights are stated in RISK_WEIGHTS.
+Failure risk is the chance of a breakdown within three days. A logistic
+regression learns it from past reviews of machines: the share of Down/Error
+entries, the downtime share of hours, failure orders, open and overdue orders and
+the days since the last preventive order, all as known on the day of the review.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from millwright.functions.numbers import round2
-from millwright.functions.text import standard_label, strip_space
+from millwright.functions.text import reader_null, standard_label, strip_space
 from millwright.plans.cleaners import AsOf, as_of_column
 from millwright.plans.production import both
 
@@ -56,62 +60,101 @@ def oee_by_line(machine_health: DataFrame, production_output: DataFrame, machine
     )
 
 
-RISK_WEIGHTS = {"fault_share": 40.0, "downtime_share": 30.0, "open_failures": 10.0, "overdue": 10.0, "preventive_gap": 10.0}
-RECENT_DAYS = 30
+RECENT_DAYS = (7, 30)
 PREVENTIVE_HORIZON_DAYS = 90
+OUTCOME_DAYS = 3
+MEASURES = ("entries", "faults", "up", "down", "failures")
+FEATURES = [f"{name}_{days}" for name in ("fault_share", "downtime_share", "failure_orders") for days in RECENT_DAYS] + [
+    "open_orders", "overdue_orders", "preventive_gap"]
 
 
-def machine_failure_risk(machine_health: DataFrame, current_workorders: DataFrame, as_of: AsOf = None) -> DataFrame:
-    """Risk score from 0 to 100 per machine, with the factors behind it and a rank (1 = most at risk).
+def machine_key(machine_id: Column | str) -> Column:
+    """Machine ids compare without outer white space and in upper case."""
+    return F.upper(strip_space(machine_id))
 
-    Health entries are first reduced to one row per machine and day; a range
-    window over those days gives each machine's last 30 days, so no task holds
-    a machine's raw entries. Entries after the reference day are left out. A
-    machine known only from its work orders is scored on those.
+
+def _changes(order: Column, day: Column, **values: Column | int) -> Column:
+    """An entry of a machine's calendar on the given day, if the order has one there."""
+    names = ("failures", "open", "overdue", "preventive")
+    return F.when(order & day.isNotNull(), F.struct(day.alias("DATE"), *[F.lit(values.get(n, 0)).cast("long").alias(n) for n in names]))
+
+
+def risk_features(machine_health: DataFrame, current_workorders: DataFrame, days: DataFrame) -> DataFrame:
+    """`days` (machine, DATE and any other columns) with what was known of each machine at the end of the day before.
+
+    Health entries and orders are added up per machine and day. Windows over this calendar then give the last 7 and 30 days and
+    the orders that were open or overdue, so no task holds a machine's raw entries and nothing later than a day counts for it.
     """
-    fault = F.col("STATUS").isin("Down", "Error")
-    daily = (
-        machine_health.where(F.col("MACHINE_ID").isNotNull() & (F.col("DATE") <= as_of_column(as_of)))
-        .groupBy("MACHINE_ID", "DATE")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(fault).alias("faults"),
-             F.sum("UPTIME_HOURS").alias("u"), F.sum("DOWNTIME_HOURS").alias("d"))
-    )
-    recent = Window.partitionBy("MACHINE_ID").orderBy(F.unix_date("DATE")).rangeBetween(-(RECENT_DAYS - 1), 0)
-    latest = Window.partitionBy("MACHINE_ID").orderBy(F.desc("DATE"))
-    rolled = daily.select(
-        "MACHINE_ID", "DATE",
-        F.sum("n").over(recent).alias("entries"), F.sum("faults").over(recent).alias("faults"),
-        F.sum("u").over(recent).alias("u"), F.sum("d").over(recent).alias("d"),
-        F.row_number().over(latest).alias("rk"),
-    ).where(F.col("rk") == 1)
-    health = rolled.select(
-        "MACHINE_ID", F.col("DATE").alias("LAST_LOG_DATE"), F.col("entries").cast("long").alias("RECENT_ENTRIES"),
-        F.try_divide(F.col("faults").cast("double"), F.col("entries").cast("double")).alias("fault_share"),
-        F.try_divide(F.col("d"), F.col("u") + F.col("d")).alias("downtime_share"),
-    )
-    failure = F.col("WO_TYPE").isin("Corrective", "Emergency")
-    orders = current_workorders.where(F.col("MACHINE_ID").isNotNull()).groupBy("MACHINE_ID").agg(
-        F.count_if(failure & ~F.col("STATUS").eqNullSafe("Completed")).cast("long").alias("OPEN_FAILURE_ORDERS"),
-        F.coalesce(F.sum("OVERDUE_FLAG"), F.lit(0)).cast("long").alias("OVERDUE_ORDERS"),
-        F.max(F.when(F.col("WO_TYPE") == "Preventive", F.col("REPORTED_DATE"))).alias("last_preventive"),
-    )
-    m = health.join(orders, "MACHINE_ID", "full")
-    gap = F.datediff("LAST_LOG_DATE", "last_preventive")
-    w = RISK_WEIGHTS
-    score = (
-        F.lit(w["fault_share"]) * F.coalesce(F.col("fault_share"), F.lit(0.0))
-        + F.lit(w["downtime_share"]) * F.coalesce(F.col("downtime_share"), F.lit(0.0))
-        + F.lit(w["open_failures"]) * F.least(F.coalesce(F.col("OPEN_FAILURE_ORDERS"), F.lit(0)) / 3.0, F.lit(1.0))
-        + F.lit(w["overdue"]) * F.least(F.coalesce(F.col("OVERDUE_ORDERS"), F.lit(0)) / 3.0, F.lit(1.0))
-        + F.lit(w["preventive_gap"]) * F.coalesce(F.least(F.greatest(gap, F.lit(0)) / float(PREVENTIVE_HORIZON_DAYS), F.lit(1.0)), F.lit(1.0))
-    )
-    scored = m.select(
-        "MACHINE_ID", "LAST_LOG_DATE", "RECENT_ENTRIES",
-        round2(F.col("fault_share") * 100).alias("FAULT_ENTRY_PCT"),
-        round2(F.col("downtime_share") * 100).alias("DOWNTIME_PCT"),
-        F.coalesce("OPEN_FAILURE_ORDERS", F.lit(0)).alias("OPEN_FAILURE_ORDERS"),
-        F.coalesce("OVERDUE_ORDERS", F.lit(0)).alias("OVERDUE_ORDERS"),
-        gap.alias("DAYS_SINCE_PREVENTIVE"),
-        round2(score).alias("RISK_SCORE"),
-    )
-    return scored.withColumn("RISK_RANK", F.dense_rank().over(Window.orderBy(F.desc("RISK_SCORE"))).cast("int"))
+    c = F.col
+    fault = c("STATUS").isin("Down", "Error")
+    health = machine_health.select(machine_key("MACHINE_ID").alias("machine"), "DATE", F.lit(1).alias("entries"), fault.cast("int").alias("faults"),
+                                   c("UPTIME_HOURS").alias("up"), c("DOWNTIME_HOURS").alias("down"))
+    reported, completed = c("REPORTED_DATE"), c("COMPLETED_DATE")
+    late = F.greatest(reported, F.date_add("SCHEDULED_DATE", 1))
+    known, lasting = reported.isNotNull(), completed.isNull() | (completed > reported)
+    is_late = known & c("SCHEDULED_DATE").isNotNull() & (completed.isNull() | (completed > late))
+    entries = F.array(
+        _changes(known & c("WO_TYPE").isin("Corrective", "Emergency"), reported, failures=1),
+        _changes(known & lasting, reported, open=1), _changes(known & lasting, completed, open=-1),
+        _changes(is_late, late, overdue=1), _changes(is_late, completed, overdue=-1),
+        _changes(c("WO_TYPE") == "Preventive", completed, preventive=1))
+    orders = (current_workorders.select(machine_key("MACHINE_ID").alias("machine"), F.explode(entries).alias("e")).where("e is not null").select("machine", "e.*"))
+    named = lambda rows: rows.where("machine is not null and DATE is not null")
+    calendar = named(health.unionByName(orders, allowMissingColumns=True)).groupBy("machine", "DATE").agg(
+        *[F.sum(n).alias(n) for n in (*MEASURES, "open", "overdue", "preventive")])
+    asked = named(days).select("machine", "DATE", F.struct(*days.columns).alias("asked"))
+    by_day = Window.partitionBy("machine").orderBy(F.unix_date("DATE"))
+    before = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    recent = {(n, d): F.coalesce(F.sum(n).over(by_day.rangeBetween(-d, -1)), F.lit(0)) for n in MEASURES for d in RECENT_DAYS}
+    share = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
+    last = F.max(F.when(c("preventive") > 0, c("DATE"))).over(before)
+    features = {f"fault_share_{d}": share(recent["faults", d], recent["entries", d]) for d in RECENT_DAYS}
+    features |= {f"downtime_share_{d}": share(recent["down", d], recent["up", d] + recent["down", d]) for d in RECENT_DAYS}
+    features |= {f"failure_orders_{d}": recent["failures", d].cast("double") for d in RECENT_DAYS}
+    features |= {f"{n}_orders": F.coalesce(F.sum(n).over(before), F.lit(0)).cast("double") for n in ("open", "overdue")}
+    features["preventive_gap"] = F.coalesce(F.least(F.datediff("DATE", last), F.lit(PREVENTIVE_HORIZON_DAYS)), F.lit(PREVENTIVE_HORIZON_DAYS)).cast("double")
+    return calendar.unionByName(asked, allowMissingColumns=True).withColumns(features).where("asked is not null").select("asked.*", *FEATURES)
+
+
+def fit_risk(examples: DataFrame) -> PipelineModel | None:
+    """Logistic regression of went_down on the features; None without examples."""
+    known = examples.where("went_down is not null")
+    if known.isEmpty():
+        return None
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
+                            LogisticRegression(labelCol="went_down", regParam=0.001)]).fit(known)
+
+
+def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows with `risk`, the estimated chance of a breakdown within the next days."""
+    return model.transform(rows).withColumn("risk", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+
+
+def reviews(machine_outcomes: DataFrame) -> DataFrame:
+    """Past reviews of machines as days to learn from."""
+    return machine_outcomes.select(machine_key(reader_null("machine_id")).alias("machine"), F.col("review_date").alias("DATE"), "went_down")
+
+
+def machine_failure_risk(machine_health: DataFrame, current_workorders: DataFrame, machine_outcomes: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Chance in percent that each machine breaks down in the coming days, what it rests on, and a rank (1 = most at risk).
+
+    The model learns from reviews whose outcome was known on the reference day. Machines are scored for the day after the last
+    health entry up to then, including those that only work orders name. Without any known outcome there is no score.
+    """
+    today = as_of_column(as_of)
+    day = machine_health.where(F.col("DATE") <= today).agg(F.coalesce(F.date_add(F.max("DATE"), 1), today)).first()[0]
+    past = reviews(machine_outcomes).where(F.date_add("DATE", OUTCOME_DAYS) <= today)
+    model = fit_risk(risk_features(machine_health, current_workorders, past))
+    machines = (machine_health.where(F.col("DATE") <= today).select(machine_key("MACHINE_ID").alias("machine"))
+                .union(current_workorders.where(F.col("REPORTED_DATE") <= today).select(machine_key("MACHINE_ID"))).where("machine is not null").distinct())
+    rows = risk_features(machine_health, current_workorders, machines.withColumn("DATE", F.lit(day)))
+    scored = with_risk(model, rows) if model else rows.withColumn("risk", F.lit(None).cast("double"))
+    scored = scored.select(
+        F.col("machine").alias("MACHINE_ID"), F.col("DATE").alias("SCORED_FOR"), round2(F.col("risk") * 100).alias("RISK_PCT"),
+        round2(F.col("fault_share_30") * 100).alias("FAULT_ENTRY_PCT"), round2(F.col("downtime_share_30") * 100).alias("DOWNTIME_PCT"),
+        F.col("failure_orders_30").cast("long").alias("FAILURE_ORDERS"), F.col("open_orders").cast("long").alias("OPEN_ORDERS"),
+        F.col("overdue_orders").cast("long").alias("OVERDUE_ORDERS"),
+        F.when(F.col("preventive_gap") < PREVENTIVE_HORIZON_DAYS, F.col("preventive_gap").cast("int")).alias("DAYS_SINCE_PREVENTIVE"))
+    # Percentages with two places have 10,001 values at most, and only these are ranked.
+    ranks = scored.select("RISK_PCT").distinct().select("RISK_PCT", F.dense_rank().over(Window.orderBy(F.desc("RISK_PCT"))).cast("int").alias("RISK_RANK"))
+    return scored.join(F.broadcast(ranks), "RISK_PCT", "left").select(*scored.columns, "RISK_RANK")

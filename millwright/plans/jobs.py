@@ -452,6 +452,8 @@ def oee_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.oee_by_line(f.machine_health, f.production_output, spark.read.parquet(f"{source_dir}/machine_lines.parquet"))
 
 
-def machine_failure_risk(spark: SparkSession, source_dir: str, as_of: AsOf = None) -> DataFrame:
-    f = _floor(spark, source_dir, as_of)
-    return analytics.machine_failure_risk(f.machine_health, current_workorders_frame(spark, source_dir, as_of), as_of)
+def machine_failure_risk(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    """Chance of a breakdown per machine, learned from the reviews in `machine_outcomes`."""
+    f = _floor(spark, source_dir, as_of, store)
+    outcomes = spark.read.parquet(f"{source_dir}/machine_outcomes.parquet")
+    return analytics.machine_failure_risk(f.machine_health, current_workorders_frame(spark, source_dir, as_of), outcomes, as_of)

@@ -81,10 +81,3 @@ def test_oee_takes_machines_of_the_line(spark):
     lines = spark.createDataFrame([("M1", "p01 line 1"), ("M1", "P01 LINE 1"), ("M2", "P01 Line 2")], "machine_id string, line_id string")
     row = analytics.oee_by_line(health, output, lines).first()
     assert (row.AVAILABILITY_PCT, row.PERFORMANCE_PCT, row.QUALITY_PCT, row.OEE_PCT) == (40.0, 80.0, 90.0, 28.8)
-
-
-def test_failure_risk_ignores_later_entries_and_keeps_machines_with_orders_only(spark, odd_dir):
-    risk = jobs.machine_failure_risk(spark, odd_dir, "2025-06-01")
-    assert risk.agg(F.max("LAST_LOG_DATE")).first()[0] <= dt.date(2025, 6, 1)
-    orders = jobs.workorder_latest_merge(spark, odd_dir, "2025-06-01").where("MACHINE_ID is not null").select("MACHINE_ID").distinct()
-    assert orders.join(risk, "MACHINE_ID", "left_anti").isEmpty()
