@@ -1,16 +1,22 @@
 """Quality rules: heuristic text rules, then a hashed n-gram log-likelihood ratio against trusted text.
 
-Two multinomials over hashed words and word pairs are counted: one over all documents (raw) and one over the
-trusted documents (target). A document scores the mean of log(target / raw) over its n-grams, so length does not
-matter, and is kept if the score reaches a fixed threshold. Everything is built-in DataFrame functions.
+An n-gram is a word with the one before it, of which only one of CLASSES hash classes is kept: that tells word order from word
+salad, while n-grams stay frequent enough to be counted. Two multinomials over hashed n-grams are compared: all documents (raw)
+and trusted documents (target). A document scores the mean of log(target / raw) over its n-grams, so length does not matter,
+and is kept if the score reaches a fixed threshold. Everything is built-in DataFrame functions.
 
-The number of hash buckets follows the length of all texts, which bounds their distinct n-grams: in buckets shared by many
-n-grams every ratio would near 0 and pass. Trusted counts are smoothed towards the raw ones, so that rare n-grams count for
-little in either direction, however many buckets there are.
+All n-grams of all documents are counted. Those that are frequent enough to judge have a ratio of their own, the others share
+one. How often that is follows the corpus: n-grams with a ratio of their own grow in number with its fourth root, so that the
+model gets finer with every document and still fits into memory: there are at most OWN ** 0.75 * n ** 0.25 among n words, or 25
+million in 100 TB of text, and far fewer in practice. So texts are neither shuffled nor joined with anything large.
+
+The target is counted over at most TRUSTED documents, drawn by a hash of their ids. PRIOR occurrences at the raw rate are added
+to both counts, so that n-grams too rare for this sample count for little.
 
 Null or blank text has no words, fails the base rules and is not kept. A document without a row among the trusted ids
-is still scored. Repeated rows are scored alike. With no trusted text the ratio is 0 for every n-gram, so that only the
-base rules decide.
+is still scored. Repeated rows are scored alike, rows that share a doc_id each by their own text. With no trusted text the ratio
+is 0 for every n-gram, so that only the base rules decide. Texts are read whole, however long. An empty table gives an empty
+result. Columns other than doc_id and text are ignored.
 """
 
 from __future__ import annotations
@@ -18,12 +24,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.text import WHITESPACE, let, word_hashes, words
+from millwright.llm.text import WHITESPACE, let, stored, word_hashes, words
 
-MIN_BUCKETS = 1 << 16
-BUCKET_CHARS = 64
-BROADCAST = 1 << 22
-PRIOR = 3
+CLASSES = 8
+OWN = 250_000
+WORD_CHARS = 6
+TRUSTED = 20_000
+PRIOR = 1
 THRESHOLD = -0.3
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
@@ -53,32 +60,35 @@ def _repeated_words(hashes: Column) -> Column:
     return let(let(hashes, windows), lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w)))
 
 
-def bucket_count(docs: DataFrame) -> int:
-    """One bucket for every BUCKET_CHARS characters of text, and MIN_BUCKETS at least."""
-    return max(MIN_BUCKETS, (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS)
+def own_count(docs: DataFrame) -> float:
+    """Occurrences from which on an n-gram has a ratio of its own, for about one word in WORD_CHARS characters of all texts."""
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return (chars / WORD_CHARS / OWN) ** 0.75
 
 
-def _ngrams(hashes: Column, buckets: int) -> Column:
-    """Buckets of all words and word pairs of an array of word hashes; after the last word comes a null."""
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(buckets))
-    return F.concat(F.transform(hashes, lambda h: bucket(h)),
-                    F.transform(hashes, lambda h, i: bucket(F.lit(2), h, F.get(hashes, i + 1))))
+def _ngrams(hashes: Column) -> Column:
+    """Hashes of each word and the class of the word before it."""
+    return F.transform(hashes, lambda h, i: F.xxhash64(h, F.pmod(F.get(hashes, i - 1), F.lit(CLASSES))))
 
 
-def ratio_table(docs: DataFrame, trusted_ids: DataFrame, buckets: int) -> DataFrame:
-    """bucket and ratio, log(target / raw), for each n-gram bucket in use. PRIOR n-grams at the raw rate are added to both.
+def ratio_table(docs: DataFrame, trusted_ids: DataFrame) -> tuple[DataFrame, float]:
+    """gram and ratio, log(target / raw), of each n-gram with a ratio of its own, and the ratio that all others share.
 
     `docs` needs doc_id and text; `trusted_ids` needs doc_id. All documents are counted.
     """
     trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("h")).select("doc_id", let(F.col("h"), lambda h: _ngrams(h, buckets)).alias("g"))
+    chosen = F.broadcast(trusted.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED))
     # Whether a document is trusted is looked up before its words are spread out.
-    marked = hashed.join(trusted, F.col("doc_id") == F.col("trusted_id"), "left")
-    counts = (marked.select(F.col("trusted_id").isNotNull().cast("int").alias("t"), F.explode("g").alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("t").alias("target")))
-    sums = counts.agg(F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
-    ratio = F.log((F.col("target") * (F.col("raws") / F.col("targets")) + PRIOR) / (F.col("raw") + PRIOR))
-    return counts.join(F.broadcast(sums)).select("bucket", F.when(F.col("targets") == 0, 0.0).otherwise(ratio).alias("ratio"))
+    marked = docs.join(chosen, F.col("doc_id") == F.col("trusted_id"), "left").select(F.col("trusted_id").isNotNull().cast("int").alias("t"), word_hashes(F.col("text")).alias("h"))
+    grams = marked.select("t", F.explode(let(F.col("h"), _ngrams)).alias("gram"))
+    counts = grams.groupBy("gram").agg(F.count("*").alias("raw"), F.sum("t").alias("target"))
+    own = F.when(F.col("raw") >= own_count(docs), F.col("gram")).alias("gram")
+    table = stored(counts.groupBy(own).agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
+    total = table.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
+    expected = F.col("raw") * ((total.target or 0) / (total.raw or 1))
+    ratios = table.select("gram", F.log((F.col("target") + PRIOR) / (expected + PRIOR)).alias("ratio"))
+    shared = ratios.where("gram is null").first()
+    return ratios.where("gram is not null"), shared.ratio if shared else 0.0
 
 
 def base_rules(docs: DataFrame) -> DataFrame:
@@ -101,18 +111,12 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = TH
     `mark` is a hash of the text, which tells rows that share a doc_id apart.
     """
     counts = ["mark", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    buckets = bucket_count(docs)
-    ratios = ratio_table(docs, trusted_ids, buckets)
-    spread = lambda h: let(h, lambda x: _ngrams(x, buckets))
-    mean = F.avg("ratio").alias("mean")
-    if buckets <= BROADCAST:
-        grams = base_rules(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", *counts, spread(F.col("h")).alias("g"))
-        scored = (grams.select("row", "doc_id", *counts, F.explode_outer("g").alias("bucket")).join(F.broadcast(ratios), "bucket", "left")
-                  .groupBy("row", "doc_id", *counts).agg(mean))
-    else:
-        # Only the hash of the text goes with its n-grams through the shuffle; equal texts have equal scores.
-        grams = docs.select(F.xxhash64("text").alias("mark"), F.explode(spread(word_hashes(F.col("text")))).alias("bucket"))
-        scored = base_rules(docs).join(grams.join(ratios, "bucket").groupBy("mark").agg(mean), "mark", "left")
+    ratios, shared = ratio_table(docs, trusted_ids)
+    grams = base_rules(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", *counts, let(F.col("h"), _ngrams).alias("g"))
+    # Without words, a row has one null n-gram and no mean.
+    known = F.when(F.col("gram").isNotNull(), F.coalesce("ratio", F.lit(shared)))
+    scored = (grams.select("row", "doc_id", *counts, F.explode_outer("g").alias("gram")).join(F.broadcast(ratios), "gram", "left")
+              .groupBy("row", "doc_id", *counts).agg(F.avg(known).alias("mean")))
     scored = scored.withColumn("score", F.coalesce("mean", F.lit(0.0)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return scored.select("doc_id", *counts, failed.alias("base_failed"), (~failed & (F.col("score") >= threshold)).alias("kept"), "score")

@@ -45,15 +45,13 @@ def test_quality_counts_and_verdicts(spark):
     assert not any(rows[i].kept for i in range(60, len(texts)))
 
 
-def test_quality_tells_texts_apart_among_millions_of_ngrams(spark, monkeypatch):
+def test_quality_tells_texts_apart_among_many_ngrams(spark):
     """Made-up words: two kinds of text, of which only one is trusted, with about 2 million distinct word pairs."""
     word = "concat(if(id % 4 = 0, 'bad', 'good'), pmod(xxhash64(id, i), 30000))"
     docs = spark.range(4000).selectExpr("id as doc_id", f"array_join(transform(sequence(1, 500), i -> {word}), ' ') as text")
     trusted = docs.where("doc_id % 4 = 1").select("doc_id")
-    for limit in (quality.BROADCAST, 0):  # ratios are broadcast, then shuffled
-        monkeypatch.setattr(quality, "BROADCAST", limit)
-        kept = {r.doc_id for r in quality.score_quality(docs, trusted).where("kept").collect()}
-        assert kept == {i for i in range(4000) if i % 4}
+    kept = {r.doc_id for r in quality.score_quality(docs, trusted).where("kept").collect()}
+    assert kept == {i for i in range(4000) if i % 4}
 
 
 def test_language_of_held_out_texts(spark):
