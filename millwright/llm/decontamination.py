@@ -4,9 +4,13 @@ An item may differ from a passage by `budget` character edits (EDITS_PERCENT of
 at least one piece of the item then stands unchanged in the passage. All pieces are searched for at once; around each hit
 Myers' bit-parallel algorithm finds the smallest edit distance between the item and any part of the text there.
 
-Case and white space do not count. Null and blank texts contain nothing; null and blank items, and items of fewer
-than MIN_CHARS characters, which ordinary prose would contain by chance, match nothing. Items are read in blocks of
-BLOCK_ITEMS, so any number of them can be searched for. Repeated rows get equal results.
+An item of fewer than MIN_CHARS characters is too short for edits, as ordinary prose would then match by chance: it has to stand
+in the text unchanged, between word borders.
+
+Case and white space do not count. Null and blank texts contain nothing; null and blank items match nothing. Texts are read whole,
+however long. Items are read in blocks of BLOCK_ITEMS, so any number of them can be searched for. Repeated rows get equal results.
+An empty table gives an empty result, and without items nothing is found. Columns of `docs` named item_ids or distances are
+replaced; all others stay, whatever their names.
 """
 
 from __future__ import annotations
@@ -28,6 +32,16 @@ def pieces_of(item: str, budget: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def edits_allowed(item: str) -> int:
+    return len(item) * EDITS_PERCENT // 100 if len(item) >= MIN_CHARS else 0
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] neither begins nor ends within a word."""
+    joined = lambda i: 0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()
+    return not joined(start) and not joined(end)
+
+
 def best_distance(item: str, text: str) -> int:
     """Smallest edit distance between the item and any substring of the text, one column of bits per character."""
     size = len(item)
@@ -61,7 +75,7 @@ def _matcher(items: list[tuple[int, str]]):
     found = ahocorasick.Automaton()
     places: dict[str, list[tuple[int, int]]] = {}
     for number, (_, item) in enumerate(items):
-        for at, piece in pieces_of(item, len(item) * EDITS_PERCENT // 100):
+        for at, piece in pieces_of(item, edits_allowed(item)):
             places.setdefault(piece, []).append((number, at))
     for piece, where in places.items():
         found.add_word(piece, (len(piece), where))
@@ -74,10 +88,14 @@ def _matcher(items: list[tuple[int, str]]):
             for number, at in where:
                 item_id, item = items[number]
                 begin = end + 1 - length - at
-                budget = len(item) * EDITS_PERCENT // 100
+                budget = edits_allowed(item)
                 if best.get(number) == 0 or (number, begin) in tried:
                     continue
                 tried.add((number, begin))
+                if len(item) < MIN_CHARS:
+                    if stands_alone(text, begin, end + 1):
+                        best[number] = 0
+                    continue
                 if text.startswith(item, max(begin, 0)):
                     best[number] = 0
                     continue
@@ -95,9 +113,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     `benchmark` needs item_id and text. Items sharing an id are searched for separately.
     """
     normal = lambda c: F.btrim(F.regexp_replace(F.lower(F.coalesce(c, F.lit(""))), r"\s+", " "))
-    items = benchmark.select("item_id", normal(F.col("text")).alias("item")).where(F.length("item") >= MIN_CHARS)
+    items = benchmark.select("item_id", normal(F.col("text")).alias("item")).where("item != ''")
     kind = "array<struct<item_id:long,distance:int>>"
-    result = docs.withColumn("_leaks", F.array().cast(kind))
+    names = docs.columns
+    result = docs.toDF(*["text" if n == "text" else f"c{i}" for i, n in enumerate(names)]).withColumn("leaks", F.array().cast(kind))
     block: list[tuple[int, str]] = []
 
     def search(found: DataFrame, block: list[tuple[int, str]]) -> DataFrame:
@@ -110,7 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in texts:
                 yield pa.array([[{"item_id": i, "distance": d} for i, d in match(t)] for t in batch.to_pylist()], out)
 
-        return found.withColumn("_leaks", F.concat("_leaks", matches(normal(F.col("text")))))
+        return found.withColumn("leaks", F.concat("leaks", matches(normal(F.col("text")))))
 
     for row in items.toLocalIterator():
         block.append((row[0], row[1]))
@@ -118,4 +137,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             result, block = search(result, block), []
     if block:
         result = search(result, block)
-    return result.select(*docs.columns, F.col("_leaks.item_id").alias("item_ids"), F.col("_leaks.distance").alias("distances"))
+    kept = [F.col(c).alias(n) for c, n in zip(result.columns, names) if n not in ("item_ids", "distances")]
+    return result.select(*kept, F.col("leaks.item_id").alias("item_ids"), F.col("leaks.distance").alias("distances"))

@@ -11,7 +11,8 @@ else is sent along with them, and only what can match goes on: lines that share
 line, then variants that occur more than once.
 
 Lines without words stay where another line stays. A text that loses every line becomes empty; null text stays null. A null
-doc_id comes after all others. Repeated rows (equal doc_id and text) count as one document.
+doc_id comes after all others. Repeated rows (equal doc_id and text) count as one document. Texts are read whole, however long. An
+empty table gives an empty result. A column named lines_removed is replaced; all others stay, whatever their names.
 """
 
 from __future__ import annotations
@@ -177,4 +178,4 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     joined = (docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()], F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("rank"),
                           F.xxhash64("text").alias("mark")).join(kept, ["rank", "mark"], "left")
               .withColumn("new", cut(F.col(names["text"]), F.col("kept"))))
-    return joined.select(*[(F.col("new.text") if c == "text" else F.col(n)).alias(c) for c, n in names.items()], F.col("new.removed").alias("lines_removed"))
+    return joined.select(*[(F.col("new.text") if c == "text" else F.col(n)).alias(c) for c, n in names.items() if c != "lines_removed"], F.col("new.removed").alias("lines_removed"))

@@ -31,14 +31,14 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordEncoder:
     """Token ids of texts, with the ids of each blank-separated chunk kept for its next use.
 
-    The vocabulary's pre-tokens never span white space, so the ids of a text are those of its chunks in a row.
+    The vocabulary's pre-tokens and special tokens never span white space, so the ids of a text are those of its chunks in a row.
+    A text that spells out a special token gets that token's id, as in a plain call of the tokenizer.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:

@@ -28,6 +28,7 @@ from millwright.llm.text import WHITESPACE, let, stored, word_hashes, words
 
 CLASSES = 8
 OWN = 250_000
+MIN_COUNT = 5
 WORD_CHARS = 6
 TRUSTED = 20_000
 PRIOR = 1
@@ -63,7 +64,7 @@ def _repeated_words(hashes: Column) -> Column:
 def own_count(docs: DataFrame) -> float:
     """Occurrences from which on an n-gram has a ratio of its own, for about one word in WORD_CHARS characters of all texts."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    return (chars / WORD_CHARS / OWN) ** 0.75
+    return max(MIN_COUNT, (chars / WORD_CHARS / OWN) ** 0.75)
 
 
 def _ngrams(hashes: Column) -> Column:

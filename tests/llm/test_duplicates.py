@@ -131,6 +131,15 @@ def test_benchmark_items_are_found_with_edits(spark):
         (0, [], []), (1, [0], [0]), (2, [1, 2], [2, 0]), (3, [], []), (4, [], []), (4, [3], [0])]
 
 
+def test_short_items_need_word_borders_and_columns_keep_their_names(spark):
+    bench = spark.createDataFrame([(1, "What is the capital  of France?"), (2, "two words"), (3, " ")], "item_id long, text string")
+    texts = ["He asked: what is the capital\nof France? Nobody knew.", "what is the capitol of france?", "Two words.", "sixtytwo words", "two wordsmiths, then two words", None]
+    docs = spark.createDataFrame([(t, i, "kept", 5) for i, t in enumerate(texts)], ["text", "item_ids", "a.b", "leaks"])
+    found = decontamination.find_leaks(docs, bench)
+    assert found.columns == ["text", "a.b", "leaks", "item_ids", "distances"]
+    assert [(r["a.b"], r.leaks, r.item_ids) for r in found.collect()] == [("kept", 5, ids) for ids in ([1], [], [2], [], [2], [])]
+
+
 def test_bit_parallel_distance_equals_the_table_method():
     rng = random.Random(1)
     for _ in range(300):

@@ -167,3 +167,14 @@ def test_empty_tables(spark):
     assert language_id.identify(one, languages, chances, file("piece_bpe_32k.model")).first().lang_pred == "und"
     weights, cuts = toxicity.learn(none, spark.createDataFrame([], "doc_id long, grade int"))
     assert toxicity.rate(one, weights, cuts).first().severity == 0
+
+
+def test_tokens_are_those_of_a_plain_call(spark):
+    """Also where a text spells out special tokens."""
+    from tokenizers import Tokenizer
+
+    texts = ["plain words, twice twice", "a<|endoftext|>b <|startoftext|>", "<|endoftext|>\n<|endof text|>", "tab\tand\u00a0more"]
+    plain = Tokenizer.from_file(file("word_bpe_49k.json"))
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file("word_bpe_49k.json")).collect()
+    crc = lambda text: zlib.crc32(np.array([*plain.encode(text, add_special_tokens=False).ids, 0], "<u4").tobytes())
+    assert {r.doc_id: r.ids_crc32 for r in rows} == {i: crc(t) for i, t in enumerate(texts)}
