@@ -7,14 +7,31 @@ lost executor repeats one stage at most.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm import decontamination, jobs, line_dedup, near_dedup, packing, quality
+from millwright.llm.text import stored
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+READ = ("doc_id", "text", "n_chars")
 
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage that sees columns it does not know under plain names, and returns them as they were."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+        plain = [name if name in READ else f"c{i}" for i, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*plain), source_dir).select(*plain).toDF(*docs.columns)
+
+    return run_stage
+
+
+@keeps_columns
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules. A row without a doc_id is judged like any other."""
     trusted = jobs.table(spark, source_dir, "labels").where("quality = 1")
@@ -23,6 +40,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     return docs.join(kept, same, "left_semi")
 
 
+@keeps_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without repeated lines. One that loses every line goes; n_chars follows the new text."""
     cut = line_dedup.dedup_lines(docs)
@@ -30,19 +48,34 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         left = left.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(kind))
-    return left.select(*docs.columns)
+    return left
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each class of near-duplicates, and rows without a doc_id."""
-    others = near_dedup.near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-
-
+    """One document of each class of near-duplicates: the one with the smallest doc_id, null before all others.
+
+    Rows are told apart by doc_id and text, so that rows which share an id are judged each by their own text. Of equal rows
+    one stays.
+    """
+    marked = docs.withColumn("mark", F.xxhash64("doc_id", "text"))
+    rows = marked.groupBy("mark").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    classes = near_dedup.near_duplicates(docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")).where("class_id is not null")
+    members = rows.join(classes, F.col("mark") == F.col("doc_id")).select("class_id", "id", "mark")
+    first = members.groupBy("class_id").agg(F.min(F.struct("id", "mark"))["mark"].alias("stays"))
+    others = stored(members.join(first, "class_id").where("mark != stays").select("mark"))
+    left = marked.join(others, "mark", "left_anti")
+    again = stored(rows.where("n > 1").select("mark"))
+    if again.isEmpty():
+        return left
+    return left.join(again, "mark", "left_anti").unionByName(left.join(again, "mark", "left_semi").dropDuplicates(["mark"]))
+
+
+@keeps_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that contain no item of the benchmark."""
     leaks = decontamination.find_leaks(docs, jobs.table(spark, source_dir, "benchmark"))
-    return leaks.where(F.size("item_ids") == 0).select(*docs.columns)
+    return leaks.where(F.size("item_ids") == 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
