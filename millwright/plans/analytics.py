@@ -24,6 +24,7 @@ from millwright.functions.numbers import round2
 from millwright.functions.text import reader_null, standard_label, strip_space
 from millwright.plans.cleaners import AsOf, as_of_column
 from millwright.plans.production import both
+from millwright.plans.star import machine_key
 
 
 def oee_by_line(machine_health: DataFrame, production_output: DataFrame, machine_lines: DataFrame) -> DataFrame:
@@ -68,11 +69,6 @@ FEATURES = [f"{name}_{days}" for name in ("fault_share", "downtime_share", "fail
     "open_orders", "overdue_orders", "preventive_gap"]
 
 
-def machine_key(machine_id: Column | str) -> Column:
-    """Machine ids compare without outer white space and in upper case."""
-    return F.upper(strip_space(machine_id))
-
-
 def _changes(order: Column, day: Column, **values: Column | int) -> Column:
     """An entry of a machine's calendar on the given day, if the order has one there."""
     names = ("failures", "open", "overdue", "preventive")

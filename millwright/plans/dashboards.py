@@ -24,15 +24,34 @@ def as_rows(cards: DataFrame, *keys: str) -> DataFrame:
     return values.unpivot(list(keys), names, "CARD", "VALUE")
 
 
-def cards(tables: dict[str, DataFrame]) -> DataFrame:
-    """DASHBOARD, CARD and VALUE of all fifteen cards; counts of empty tables are 0, other values null."""
-    boards = {
+def board_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The cards of each dashboard, in one row."""
+    return {
         "health": health.health_cards(tables["machine_health"]),
         "production": production.production_cards(tables["production_output"]),
         "maintenance": maintenance.workorder_cards(tables["maintenance_workorders"]),
         "quality": quality.defect_cards(tables["quality_defects"]),
     }
-    return reduce(DataFrame.unionByName, [as_rows(row.select(F.lit(name).alias("DASHBOARD"), "*"), "DASHBOARD") for name, row in boards.items()])
+
+
+def cards(tables: dict[str, DataFrame]) -> DataFrame:
+    """DASHBOARD, CARD and VALUE of all fifteen cards; counts of empty tables are 0, other values null."""
+    return reduce(DataFrame.unionByName, [as_rows(row.select(F.lit(name).alias("DASHBOARD"), "*"), "DASHBOARD") for name, row in board_rows(tables).items()])
+
+
+BOARD_TABLES = {"health": "machine_health", "production": "production_output", "maintenance": "maintenance_workorders", "quality": "quality_defects"}
+
+
+def reconcile(stored: dict[str, DataFrame], extracts: dict[str, DataFrame]) -> DataFrame:
+    """Every card over the stored tables and over the extracts, side by side, with the rows behind both.
+
+    Extracts have the columns of the stored tables that the cards read, but nothing in them is cleaned.
+    """
+    names = list(BOARD_TABLES)
+    sizes = lambda tables: reduce(DataFrame.unionByName, [tables[BOARD_TABLES[n]].agg(F.count("*").alias("ROWS")).select(F.lit(n).alias("DASHBOARD"), "ROWS") for n in names])
+    side = lambda tables, name: cards(tables).withColumnRenamed("VALUE", f"{name}_VALUE").join(F.broadcast(sizes(tables).withColumnRenamed("ROWS", f"{name}_ROWS")), "DASHBOARD")
+    return (side(stored, "STORED").join(side(extracts, "EXTRACT"), ["DASHBOARD", "CARD"])
+            .select("DASHBOARD", "CARD", "STORED_VALUE", "EXTRACT_VALUE", "STORED_ROWS", "EXTRACT_ROWS"))
 
 
 def chart_feeds(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -66,13 +85,12 @@ def read_feed(store: TableStore, name: str) -> DataFrame:
     return store.read_version(table, store.published_together(FEEDS)[table])
 
 
-def _cards_sql(dashboard: str, sql: str, names: tuple[str, ...]) -> str:
-    return " UNION ALL ".join(f"SELECT '{dashboard}' AS DASHBOARD, '{n}' AS CARD, CAST({n} AS DOUBLE) AS VALUE FROM ({sql})" for n in names)
-
-
-CARDS_SQL = " UNION ALL ".join([
-    _cards_sql("health", health.HEALTH_CARDS_SQL, ("MACHINES", "AVG_UPTIME_HOURS", "TOTAL_DOWNTIME_HOURS")),
-    _cards_sql("production", production.PRODUCTION_CARDS_SQL, ("TOTAL_PRODUCED", "TOTAL_FAILED", "AVG_EFFICIENCY_PCT", "FAILURE_RATE_PCT")),
-    _cards_sql("maintenance", maintenance.WORKORDER_CARDS_SQL, ("TOTAL_ORDERS", "OVERDUE_ORDERS", "TOTAL_COST", "COMPLETION_PCT")),
-    _cards_sql("quality", quality.DEFECT_CARDS_SQL, ("TOTAL_DEFECTS", "UNITS_AFFECTED", "TOTAL_COST", "REWORK_COST")),
-])
+# Reference SQL for DuckDB: the stored table, the query and the names of the cards of each dashboard.
+BOARDS_SQL = {
+    "health": ("machine_health", health.HEALTH_CARDS_SQL, ("MACHINES", "AVG_UPTIME_HOURS", "TOTAL_DOWNTIME_HOURS")),
+    "production": ("production_output", production.PRODUCTION_CARDS_SQL, ("TOTAL_PRODUCED", "TOTAL_FAILED", "AVG_EFFICIENCY_PCT", "FAILURE_RATE_PCT")),
+    "maintenance": ("maintenance_workorders", maintenance.WORKORDER_CARDS_SQL, ("TOTAL_ORDERS", "OVERDUE_ORDERS", "TOTAL_COST", "COMPLETION_PCT")),
+    "quality": ("quality_defects", quality.DEFECT_CARDS_SQL, ("TOTAL_DEFECTS", "UNITS_AFFECTED", "TOTAL_COST", "REWORK_COST")),
+}
+CARDS_SQL = " UNION ALL ".join(f"SELECT '{board}' AS DASHBOARD, '{n}' AS CARD, CAST({n} AS DOUBLE) AS VALUE FROM ({sql})"
+                               for board, (_, sql, names) in BOARDS_SQL.items() for n in names)

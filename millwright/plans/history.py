@@ -78,3 +78,8 @@ FROM marked WHERE starts WINDOW w AS (PARTITION BY WO_ID ORDER BY loaded_at)
 
 
 WORKORDER_HISTORY_SQL = _history_sql()
+
+
+def with_history(body: str) -> str:
+    """Prefix a DuckDB query over workorder_history with the CTE computing it from the raw log."""
+    return f"WITH workorder_history AS ({WORKORDER_HISTORY_SQL}), {body.strip()[4:].lstrip()}"

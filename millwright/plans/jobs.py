@@ -9,6 +9,7 @@ one store per source folder, unless a store is passed in.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 import re
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millwright.plans import (
     analytics,
+    changes,
     cross,
     current,
     dashboards,
@@ -29,7 +31,9 @@ from millwright.plans import (
     raw_checks,
     refresh,
     reports,
+    selections,
     sql_scripts,
+    star,
 )
 from millwright.plans.cleaners import AsOf
 from millwright.plans.floor import FloorData
@@ -134,6 +138,33 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, as_of: AsOf = None,
     return dashboards.refresh_dashboards(store, refresh.published_tables(spark, source_dir, store, as_of))
 
 
+def dashboard_selections(spark: SparkSession, source_dir: str, chosen: Sequence[selections.Selection] = selections.DEFAULT,
+                         as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    """Store partial results of the published tables, then answer the cards of any slicer choices from them alone."""
+    store = store or source_store(spark, source_dir)
+    selections.store_partial_results(store, refresh.published_tables(spark, source_dir, store, as_of))
+    return selections.answer(store, chosen)
+
+
+def star_schema(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    """Publish the stored tables as facts with shared dimensions; return how each table uses them."""
+    store = store or source_store(spark, source_dir)
+    return star.build_star(store, refresh.published_tables(spark, source_dir, store, as_of))
+
+
+def refresh_changes(spark: SparkSession, source_dir: str, start: _dt.datetime = _dt.datetime(2025, 10, 1), end: _dt.datetime = _dt.datetime(2025, 11, 1),
+                    store: TableStore | None = None) -> DataFrame:
+    """Write the rows that turn the stored tables of one time into those of another; return their numbers per day."""
+    return changes.refresh_changes(store or source_store(spark, source_dir), _floor(spark, source_dir), start, end)
+
+
+def extract_reconciliation(spark: SparkSession, source_dir: str, as_of: AsOf = None, store: TableStore | None = None) -> DataFrame:
+    """Export the CSV extracts anew and compare every dashboard card over them with the one over the stored tables."""
+    store = store or source_store(spark, source_dir)
+    stored = refresh.published_tables(spark, source_dir, store, as_of)
+    return dashboards.reconcile(stored, refresh.extracts_with_measures(spark, source_dir, store, as_of))
+
+
 def table_row_counts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     f = _floor(spark, source_dir, store=store)
     return reports.table_row_counts(f.machine_health, f.production_output, f.maintenance_workorders, f.quality_defects)
@@ -420,6 +451,22 @@ def downtime_by_overdue_orders(spark: SparkSession, source_dir: str, store: Tabl
     return cross.downtime_by_overdue_orders(f.machine_health, current_workorders_frame(spark, source_dir))
 
 
+def machine_dimension(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
+    return star.machine_dimension(f.machine_health, f.maintenance_workorders, f.quality_defects)
+
+
+def line_output_vs_downtime(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    f = _floor(spark, source_dir, store=store)
+    return cross.line_output_vs_downtime(f.production_output, f.machine_health, spark.read.parquet(f"{source_dir}/machine_lines.parquet"))
+
+
+def maintenance_effect(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Compare machines before and after their completed orders, as the stored history of work orders has them."""
+    f = _floor(spark, source_dir, store=store)
+    return cross.maintenance_effect(workorder_history(spark, source_dir, store), f.machine_health, f.quality_defects)
+
+
 def machine_name_conflicts(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     f = _floor(spark, source_dir, store=store)
     return cross.machine_name_conflicts(f.machine_health, f.maintenance_workorders)

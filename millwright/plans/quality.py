@@ -10,7 +10,7 @@ from millwright.functions.numbers import exact_avg, exact_sum, pct, round2
 from millwright.plans.shares import count_share, share_sql
 
 
-def _rework_cost(rows: Column, rework_rows: Column, rework_cost: Column) -> Column:
+def rework_cost(rows: Column, rework_rows: Column, rework_cost: Column) -> Column:
     """round2 of rework cost; 0 when rows exist but none is a rework."""
     return F.when((rows > 0) & (rework_rows == 0), F.lit(0.0)).otherwise(round2(rework_cost))
 
@@ -21,7 +21,7 @@ def defect_card_columns() -> list[Column]:
         F.count(F.lit(1)).alias("TOTAL_DEFECTS"),
         F.sum("UNITS_AFFECTED").cast("long").alias("UNITS_AFFECTED"),
         round2(exact_sum("COST_USD")).alias("TOTAL_COST"),
-        _rework_cost(F.count(F.lit(1)), F.count_if(rework), exact_sum(F.when(rework, F.col("COST_USD")))).alias("REWORK_COST"),
+        rework_cost(F.count(F.lit(1)), F.count_if(rework), exact_sum(F.when(rework, F.col("COST_USD")))).alias("REWORK_COST"),
     ]
 
 
@@ -134,7 +134,7 @@ def defects_sliced(quality_defects: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("TOTAL_DEFECTS"),
         F.sum("units").cast("long").alias("UNITS_AFFECTED"),
         round2(F.sum("cost")).alias("TOTAL_COST"),
-        _rework_cost(F.sum("n"), F.sum("rework_n"), F.sum("rework_cost")).alias("REWORK_COST"),
+        rework_cost(F.sum("n"), F.sum("rework_n"), F.sum("rework_cost")).alias("REWORK_COST"),
         _leader(F.col("DEFECT_TYPE"), F.col("n")).alias("best"),
     )
     top = F.coalesce(-F.col("best.neg"), F.lit(0))
@@ -188,7 +188,7 @@ FROM r
 """
 
 
-def scrap_and_rework_cost(quality_defects: DataFrame) -> DataFrame:
+def scrap_andrework_cost(quality_defects: DataFrame) -> DataFrame:
     """Cost, units and rework hours per (product type, disposition)."""
     return quality_defects.groupBy("PRODUCT_TYPE", "DISPOSITION").agg(
         F.count(F.lit(1)).alias("DEFECTS"),

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.dates import parse_date
+from millwright.functions.numbers import pct
 from millwright.plans import cleaners, reports
 from millwright.plans.cleaners import AsOf
+from millwright.plans.dashboards import BOARDS_SQL
 from millwright.plans.floor import STORED_TABLES, FloorData
 from millwright.schemas import DATE_COLUMNS, MAINTENANCE_WORKORDERS, TABLES, TableSpec
 from millwright.sources import csv as csv_io
@@ -145,6 +147,14 @@ def export_csv(spark: SparkSession, source_dir: str, spec: TableSpec, store: Tab
     return csv_io.read_extract(spark, store.replace_folder(extract, extract_folder(spec), "csv", csv_io.WRITE_OPTIONS), spec.input_schema)
 
 
+def extracts_with_measures(spark: SparkSession, source_dir: str, store: TableStore, as_of: AsOf = None) -> dict[str, DataFrame]:
+    """All four extracts, exported anew, with the derived columns that dashboard cards need and nothing else cleaned."""
+    found = {spec.name: export_csv(spark, source_dir, spec, store) for spec in TABLES}
+    found["production_output"] = found["production_output"].withColumn("EFFICIENCY_PCT", pct("UNITS_PRODUCED", "UNITS_PLANNED"))
+    found["maintenance_workorders"] = found["maintenance_workorders"].withColumn("OVERDUE_FLAG", cleaners.overdue_flag(F.col("STATUS"), F.col("SCHEDULED_DATE"), as_of))
+    return found
+
+
 def read_workorder_extract(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
     """Read a work-order CSV extract and add RESOLUTION_DAYS and OVERDUE_FLAG from its untouched columns."""
     rows = csv_io.read_extract(spark, path, MAINTENANCE_WORKORDERS.input_schema)
@@ -204,3 +214,23 @@ READ_WORKORDER_EXTRACT_SQL = (
 TABLE_SPANS_SQL = " UNION ALL ".join(
     f"SELECT '{spec.name}' AS TABLE_NAME, count(*) AS ROW_COUNT, count({spec.date_column}) AS DATED_ROWS, "
     f"min({spec.date_column}) AS FIRST_DATE, max({spec.date_column}) AS LAST_DATE FROM {spec.name}" for spec in TABLES)
+
+
+def _reconciliation_sql() -> str:
+    extracts = {
+        "machine_health": EXPORT_MACHINE_HEALTH_SQL,
+        "production_output": f"SELECT *, {cleaners._pct('CAST(UNITS_PRODUCED AS DOUBLE)', 'CAST(UNITS_PLANNED AS DOUBLE)')} AS EFFICIENCY_PCT FROM ({EXPORT_PRODUCTION_OUTPUT_SQL})",
+        "maintenance_workorders": READ_WORKORDER_EXTRACT_SQL,
+        "quality_defects": EXPORT_QUALITY_DEFECTS_SQL,
+    }
+    parts = []
+    for board, (table, sql, names) in BOARDS_SQL.items():
+        light = sql.replace(f"FROM {table}", f"FROM ({extracts[table]})")
+        parts += [f"SELECT '{board}' AS DASHBOARD, '{n}' AS CARD, (SELECT CAST({n} AS DOUBLE) FROM ({sql})) AS STORED_VALUE, "
+                  f"(SELECT CAST({n} AS DOUBLE) FROM ({light})) AS EXTRACT_VALUE, (SELECT count(*) FROM {table}) AS STORED_ROWS, "
+                  f"(SELECT count(*) FROM ({extracts[table]})) AS EXTRACT_ROWS" for n in names]
+    return " UNION ALL ".join(parts)
+
+
+# Reference SQL for DuckDB: every card over the stored tables and over the extracts.
+EXTRACT_RECONCILIATION_SQL = _reconciliation_sql()

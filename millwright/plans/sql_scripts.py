@@ -11,13 +11,14 @@ import re
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType
 
 from millwright.plans.cleaners import AsOf
 from millwright.plans.floor import FloorData
 from millwright.schemas import TABLES
+from millwright.sources.session import own_session
 from millwright.sources.store import TableStore
 
 RESULTS = "sql_scripts"
@@ -76,15 +77,6 @@ def split_statements(script: str) -> list[str]:
     return [s.strip() for s in found if s.strip()]
 
 
-def _own_session(spark: SparkSession) -> SparkSession:
-    """A session with the caller's settings and none of its views."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
-
 def _writable(df: DataFrame) -> DataFrame:
     """Columns under names of their own, with text in place of columns that hold nothing but an untyped null."""
     names: list[str] = []
@@ -105,7 +97,7 @@ def run_script(store: TableStore, script: str = VERIFICATION_SCRIPT, as_of: AsOf
     The result of statement n is the table `sql_scripts/n`. Results replace those of the last script, all at one moment, once
     every statement has succeeded. A statement that fails is named by its position.
     """
-    session = _own_session(store.spark)
+    session = own_session(store.spark)
     floor = FloorData(session, "", as_of, published=TableStore(session, store.root))
     for spec in TABLES:
         floor.stored(spec).createOrReplaceTempView(spec.name)

@@ -16,13 +16,14 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from millwright.functions.numbers import pct
 from millwright.plans import cleaners, current, maintenance
 from millwright.plans.cleaners import KEEP, AsOf
 from millwright.schemas import MACHINE_HEALTH, MAINTENANCE_WORKORDERS, PRODUCTION_OUTPUT, QUALITY_DEFECTS, TableSpec
 from millwright.sources.raw import land
+from millwright.sources.session import own_session
 from millwright.sources.store import TableStore
 
 
@@ -121,49 +122,49 @@ def production_daily_stream(spark: SparkSession, landing: str, store: TableStore
 
 
 ALERT_EVENTS = "MACHINE_ID string, DATE date, ALERT_AT timestamp_ntz, CRITICAL_DEFECTS long, IS_ALERT boolean"
-ALERT_STATE = "ids array<string>, alert_at timestamp_ntz"
-
-
-def _count_critical(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, threshold: int = 3) -> Iterator[pd.DataFrame]:
-    """Per (machine, day): distinct critical defect ids so far; emit the alert once, then count updates."""
-    machine, day = key
-    seen: list[str] = []
-    alert_at = None
-    if state.exists:
-        seen, alert_at = list(state.get[0]), state.get[1]
-    known = set(seen)
-    rows = pd.concat(list(batches)).sort_values(["loaded_at", "DEFECT_ID"], kind="mergesort")
-    events = []
-    for defect_id, landed in zip(rows["DEFECT_ID"], rows["loaded_at"]):
-        if defect_id in known:
-            continue
-        known.add(defect_id)
-        seen.append(defect_id)
-        if alert_at is None and len(seen) >= threshold:
-            alert_at = landed
-            events.append((machine, day, alert_at, len(seen), True))
-    if alert_at is not None and (not events or events[-1][3] != len(seen)):
-        events.append((machine, day, alert_at, len(seen), False))
-    state.update((seen, alert_at))
-    if events:
-        yield pd.DataFrame(events, columns=["MACHINE_ID", "DATE", "ALERT_AT", "CRITICAL_DEFECTS", "IS_ALERT"])
+ALERT_DEFECTS = 3
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class CriticalDefects(StatefulProcessor):
+    """Per machine and day: a map with an entry for each critical defect id, their number and the time of the alert."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.known = handle.getMapState("known", "DEFECT_ID string", "landed timestamp_ntz")
+        self.total = handle.getValueState("total", "defects long, alert_at timestamp_ntz")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timer_values) -> Iterator[pd.DataFrame]:
+        landed = pd.concat(list(rows)).groupby("DEFECT_ID", dropna=False)["loaded_at"].min()
+        new = sorted((at, defect or "") for defect, at in landed.items() if not self.known.containsKey((defect or "",)))
+        for at, defect in new:
+            self.known.updateValue((defect,), (at,))
+        count, alert_at = self.total.get() or (0, None)
+        is_alert = count < ALERT_DEFECTS <= count + len(new)
+        if is_alert:
+            alert_at = new[ALERT_DEFECTS - count - 1][0]
+        count += len(new)
+        if new:
+            self.total.update((count, alert_at))
+        if new and count >= ALERT_DEFECTS:
+            yield pd.DataFrame([(*key, alert_at, count, is_alert)], columns=["MACHINE_ID", "DATE", "ALERT_AT", "CRITICAL_DEFECTS", "IS_ALERT"])
 
 
 def critical_defect_alerts(spark: SparkSession, landing: str, store: TableStore, files_per_batch: int = 1) -> DataFrame:
     """Alert once when a machine collects three distinct critical defects on one day.
 
-    State per (machine, day) holds the distinct critical defect ids seen; the
-    alert event and later count updates go to an exactly-once file sink. The
-    result pairs each alert with the machine-day's final distinct count.
+    Ids that landed before are entries of a keyed state map on disk, so no state
+    value grows and a batch only looks up the ids that it brings. Alerts and later
+    count updates go to an exactly-once file sink. The result pairs each alert with
+    the machine-day's final count.
     """
     spec = QUALITY_DEFECTS
-    rows = cleaners.scrub(_standardized(landing_stream(spark, landing, files_per_batch), spec), spec)
+    session = own_session(spark)
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    rows = cleaners.scrub(_standardized(landing_stream(session, landing, files_per_batch), spec), spec)
     critical = rows.where(
         (F.col("SEVERITY_SCORE") == 3) & F.col("MACHINE_ID").isNotNull() & F.col("DATE").isNotNull()
     ).select("MACHINE_ID", "DATE", "DEFECT_ID", "loaded_at")
-    events = critical.groupBy("MACHINE_ID", "DATE").applyInPandasWithState(
-        _count_critical, ALERT_EVENTS, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    events = critical.groupBy("MACHINE_ID", "DATE").transformWithStateInPandas(CriticalDefects(), ALERT_EVENTS, "append", "None")
     path = f"{store.root}/streams/critical_defect_events"
     query = (events.writeStream.format("parquet").outputMode("append").option("path", path)
              .option("checkpointLocation", _checkpoint(store, "critical_defect_alerts"))

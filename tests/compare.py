@@ -14,7 +14,7 @@ RAW_LOGS = ("machine_health_log", "production_output_log", "maintenance_workorde
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for log in RAW_LOGS:
+    for log in (*RAW_LOGS, "machine_lines"):
         con.execute(f"CREATE VIEW {log} AS SELECT * FROM read_parquet('{source_dir}/{log}.parquet')")
     return con
 

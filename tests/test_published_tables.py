@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.plans import dashboards, history, jobs, maintenance, refresh, reports, sql_scripts
+from millwright.plans import cleaners, dashboards, history, jobs, maintenance, refresh, reports, selections, sql_scripts, star
 from millwright.plans.floor import STORED_TABLES, FloorData
 from millwright.schemas import MACHINE_HEALTH, MAINTENANCE_WORKORDERS, TABLES
 from millwright.sources.store import TableStore
@@ -129,3 +130,42 @@ def test_a_late_row_splits_and_joins_periods(spark, scratch_dir):
     assert land((1, "Open"), (5, "Open")) == [(1, "Open", 2, None)]
     assert land((3, "In Progress")) == [(1, "Open", 2, 4), (2, "In Progress", 4, 6), (3, "Open", 6, None)]
     assert land((3, "Completed"), (0, "Open")) == [(1, "Open", 1, 4), (2, "Completed", 4, 6), (3, "Open", 6, None)]
+
+
+def test_ticking_every_value_gives_the_unsliced_cards(spark, odd_dir, published):
+    tables = refresh.published_tables(spark, odd_dir, published, AS_OF)
+    boards = {"health": "machine_health", "production": "production_output", "maintenance": "maintenance_workorders", "quality": "quality_defects"}
+    every = [selections.Selection(b, [r[0] for r in tables[t].select(selections.SLICERS[b]).distinct().collect()] * 2) for b, t in boards.items()]
+    none = selections.Selection("health", ["no such shift"])
+    got = jobs.dashboard_selections(spark, odd_dir, [*every, none], AS_OF, published).collect()
+    names = list(boards)
+    whole = {(r.DASHBOARD, r.CARD): r.VALUE for r in dashboards.cards(tables).collect()}
+    assert {(names[r.SELECTION - 1], r.CARD): pytest.approx(r.VALUE) for r in got if r.SELECTION < 5} == whole
+    assert {r.CARD: r.VALUE for r in got if r.SELECTION == 5} == {"MACHINES": 0, "AVG_UPTIME_HOURS": None, "TOTAL_DOWNTIME_HOURS": None}
+
+
+def test_changes_turn_one_refresh_into_another(spark, odd_dir, scratch_dir):
+    store, times = TableStore(spark, scratch_dir), (dt.datetime(2025, 4, 1), dt.datetime(2025, 6, 1))
+    forth = as_multiset(jobs.refresh_changes(spark, odd_dir, *times, store=store).collect())
+    spec = MAINTENANCE_WORKORDERS
+    landed = FloorData(spark, odd_dir).landed(spec)
+    first, second = (cleaners.stored(cleaners.standardized(landed.where(F.col("loaded_at") <= F.lit(t)), spec, t.date()), spec) for t in times)
+    changed = store.read_version(f"refresh_changes/{spec.name}", store.published_together("refresh_changes")[f"refresh_changes/{spec.name}"])
+    rows = lambda kind: changed.where(F.col("CHANGE") == kind).drop("CHANGE")
+    assert not rows("delete").isEmpty()
+    assert as_multiset(first.exceptAll(rows("delete")).union(rows("add")).collect()) == as_multiset(second.collect())
+    back = jobs.refresh_changes(spark, odd_dir, *times[::-1], store=store).collect()
+    assert as_multiset((r[0], r[1], r[3], r[2]) for r in back) == forth
+    assert jobs.refresh_changes(spark, odd_dir, times[0], times[0], store=store).isEmpty()
+
+
+def test_facts_keep_their_rows_when_joined_to_their_dimensions(spark, odd_dir, published):
+    jobs.star_schema(spark, odd_dir, AS_OF, published)
+    versions = published.published_together(star.STAR)
+    read = lambda name: published.read_version(f"{star.STAR}/{name}", versions[f"{star.STAR}/{name}"])
+    for spec in TABLES:
+        facts = read(f"fact_{spec.name}")
+        for d in star.dimension_columns(spec):
+            facts = facts.join(read(f"dim_{d}").select(F.col("KEY").alias(f"{d.upper()}_KEY"), F.col("VALUE").alias(f"{d}_value")), f"{d.upper()}_KEY")
+        assert as_multiset(facts.select(*spec.column_names).collect()) == as_multiset(published.read(spec.name).select(*spec.column_names).collect())
+        assert facts.where(~F.col("date_value").eqNullSafe(F.col(spec.date_column))).isEmpty()

@@ -10,7 +10,24 @@ from __future__ import annotations
 
 import pytest
 
-from millwright.plans import cleaners, cross, dashboards, health, jobs, maintenance, production, quality, raw_checks, refresh, reports, sql_scripts
+from millwright.plans import (
+    changes,
+    cleaners,
+    cross,
+    dashboards,
+    health,
+    history,
+    jobs,
+    maintenance,
+    production,
+    quality,
+    raw_checks,
+    refresh,
+    reports,
+    selections,
+    sql_scripts,
+    star,
+)
 from millwright.functions.numbers import exact_sql
 from millwright.plans.floor import FloorData
 from millwright.schemas import MAINTENANCE_WORKORDERS, TABLES
@@ -105,6 +122,7 @@ PLANS = {
     "machine_scorecard": (lambda t: cross.machine_scorecard(t.mh, t.cur, t.qd), st(cw(cross.MACHINE_SCORECARD_BODY_SQL)), False),
     "shift_comparison": (lambda t: cross.shift_comparison(t.po, t.qd, t.mh), st(cross.SHIFT_COMPARISON_SQL), False),
     "defect_rate_by_line_day": (lambda t: cross.defect_rate_by_line_day(t.po, t.qd), st(cross.DEFECT_RATE_BY_LINE_DAY_SQL), False),
+    "machine_dimension": (lambda t: star.machine_dimension(t.mh, t.mw, t.qd), st(star.MACHINE_DIMENSION_SQL), False),
     "downtime_by_overdue_orders": (lambda t: cross.downtime_by_overdue_orders(t.mh, t.cur), st(cw(cross.DOWNTIME_BY_OVERDUE_ORDERS_BODY_SQL)), False),
     "dashboard_cards": (lambda t: dashboards.cards(t.all), st(dashboards.CARDS_SQL), False),
     "maintenance_vs_downtime": (lambda t: cross.maintenance_vs_downtime(t.mh, t.cur), st(cw(cross.MAINTENANCE_VS_DOWNTIME_BODY_SQL)), False),
@@ -130,6 +148,12 @@ JOBS = {
     "clean_maintenance_workorders": (jobs.clean_maintenance_workorders, {"as_of": AS_OF}, STORED["maintenance_workorders"]),
     "clean_quality_defects": (jobs.clean_quality_defects, {}, STORED["quality_defects"]),
     "full_refresh": (jobs.full_refresh, {"as_of": AS_OF}, full_st(reports.TABLE_ROW_COUNTS_SQL)),
+    "dashboard_selections": (jobs.dashboard_selections, {"as_of": AS_OF}, full_st(selections.DASHBOARD_SELECTIONS_SQL)),
+    "star_schema": (jobs.star_schema, {"as_of": AS_OF}, full_st(star.STAR_SQL)),
+    "refresh_changes": (jobs.refresh_changes, {}, changes.REFRESH_CHANGES_SQL),
+    "extract_reconciliation": (jobs.extract_reconciliation, {"as_of": AS_OF}, full_st(refresh.EXTRACT_RECONCILIATION_SQL.replace("current_date", AS_OF_SQL))),
+    "line_output_vs_downtime": (jobs.line_output_vs_downtime, {}, full_st(cross.LINE_OUTPUT_VS_DOWNTIME_BODY_SQL)),
+    "maintenance_effect": (jobs.maintenance_effect, {}, full_st(history.with_history(cross.MAINTENANCE_EFFECT_BODY_SQL))),
     "run_sql_script": (jobs.run_sql_script, {"as_of": AS_OF}, full_st(sql_scripts.VERIFICATION_SCRIPT_SQL)),
     "workorder_latest_merge": (jobs.workorder_latest_merge, {"as_of": AS_OF}, full_cw("SELECT * FROM current_workorders")),
     "daily_machine_status_hours": (jobs.daily_machine_status_hours, {}, full_st(health.DAILY_MACHINE_STATUS_HOURS_SQL)),

@@ -12,7 +12,7 @@ from millwright.schemas import MAINTENANCE_WORKORDERS
 from millwright.sources.raw import read_log
 from millwright.sources.store import TableStore
 from millwright.streaming import jobs as streams
-from tests.compare import as_multiset
+from tests.compare import as_multiset, assert_same, duck
 
 
 def _land(raw, folder, parts):
@@ -107,3 +107,19 @@ def test_exact_sums_do_not_depend_on_partitioning(spark, odd_dir):
     a = reports.uptime_by_machine(mh.repartition(1)).collect()
     b = reports.uptime_by_machine(mh.repartition(7, "LOG_ID")).collect()
     assert a == b
+
+
+def test_alerts_are_neither_repeated_nor_lost_by_a_restart(spark, odd_dir, scratch_dir):
+    raw = read_log(spark, odd_dir, "quality_defect_log")
+    store, landing = TableStore(spark, f"{scratch_dir}/store"), f"{scratch_dir}/landing"
+    _land(raw.where(F.col("loaded_at") < "2025-08-01"), landing, 2)
+    before = streams.critical_defect_alerts(spark, landing, store).collect()
+    # What had landed lands again, with the rest of the year.
+    _land(raw, f"{scratch_dir}/more", 2)
+    for i in range(2):
+        spark.read.parquet(f"{scratch_dir}/more/drop={i:04d}").coalesce(1).write.parquet(f"{landing}/drop={i + 10:04d}")
+    alerts = streams.critical_defect_alerts(spark, landing, store)
+    assert_same(alerts, duck(odd_dir), streams.CRITICAL_DEFECT_ALERTS_SQL)
+    assert {(r.MACHINE_ID, r.DATE, r.ALERT_AT) for r in before} <= {(r.MACHINE_ID, r.DATE, r.ALERT_AT) for r in alerts.collect()}
+    events = spark.read.parquet(f"{store.root}/streams/critical_defect_events").where("IS_ALERT")
+    assert before and events.count() == alerts.count()
