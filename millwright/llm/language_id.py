@@ -5,8 +5,10 @@ expectation maximization on the counted words of its labelled texts. The forward
 every way to cut a word into pieces; a text scores the sum of the logarithms over its words. The language with the
 highest sum wins, and its share among the languages is the score.
 
-Words are runs of letters, in lower case, cut after MAX_WORD letters. A letter outside the vocabulary counts as an
-unknown piece. Null texts and texts without letters are `und` with score 0, as is every text if nothing was learned.
+Words are runs of letters, in lower case, cut after MAX_WORD letters, because the chance of a longer one would be too small for
+a number. A letter outside the vocabulary counts as an unknown piece. Null texts and texts without letters are `und` with score 0,
+as is every text if nothing was learned. Texts are read whole, however long. Repeated rows are judged alike. Columns other than
+doc_id, text and lang are ignored.
 """
 
 from __future__ import annotations
@@ -20,37 +22,50 @@ from pyspark.sql import functions as F
 
 from millwright.llm.text import letter_words, mix, small
 
-MAX_PIECE = 8
 MAX_WORD = 32
 ROUNDS = 3
 SMOOTHING = 0.5
 UNDETERMINED = "und"
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 
 
 def vocabulary(model_file: str) -> list[str]:
-    """Letter strings of up to MAX_PIECE letters in a sentencepiece vocabulary, in lower case."""
+    """All letter strings in a sentencepiece vocabulary, in lower case."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = {model.id_to_piece(i).strip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and len(p) <= MAX_PIECE)
+    return sorted(p for p in pieces if p.isalpha())
 
 
 class Lattice:
     """Finds the pieces that end at each letter of many words at once."""
 
     def __init__(self, pieces: list[str]):
-        keys = np.array([self._hash(np.array([[ord(c) for c in p]], np.uint64))[0] for p in pieces], np.uint64)
-        order = np.argsort(keys)
-        self.keys, self.numbers = keys[order], order
+        sizes = np.array([len(p) for p in pieces])
+        self.longest = int(sizes.max(initial=1))
+        self.keys, self.numbers = [], []
+        for size in range(1, self.longest + 1):
+            own = np.flatnonzero(sizes == size)
+            upto = self._sums(np.array([ord(c) for i in own for c in pieces[i]], np.uint64))
+            keys = self._between(upto, np.arange(len(own)) * size, size)
+            order = np.argsort(keys)
+            self.keys.append(keys[order])
+            self.numbers.append(own[order])
         self.unknown, self.none, self.size = len(pieces), len(pieces) + 1, len(pieces) + 2
 
     @staticmethod
-    def _hash(letters: np.ndarray) -> np.ndarray:
-        total = np.full(len(letters), letters.shape[1], np.uint64)
-        for column in letters.T:
-            total = mix(total * np.uint64(31) + column)
-        return total
+    def _sums(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Polynomial hashes of everything before each letter, and the factors that move a letter's term to the start."""
+        terms = mix(letters + FACTOR) * np.cumprod(np.full(len(letters), FACTOR))
+        return np.append(np.zeros(1, np.uint64), np.cumsum(terms)), np.append(np.ones(1, np.uint64), np.cumprod(np.full(len(letters), INVERSE)))
+
+    @staticmethod
+    def _between(upto: tuple[np.ndarray, np.ndarray], start: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the `size` letters from each start on, wherever they stand."""
+        sums, back = upto
+        return (sums[start + size] - sums[start]) * back[start]
 
     def find(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[list[np.ndarray]]]:
         """Words by falling length: their order, lengths, and piece numbers by end position and piece length."""
@@ -58,15 +73,19 @@ class Lattice:
         order = np.argsort(-lengths, kind="stable")
         flat = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         starts = (np.cumsum(lengths) - lengths)[order]
-        lengths = lengths[order]
+        lengths, upto = lengths[order], self._sums(flat)
         edges = []
         for end in range(1, int(lengths[0]) + 1 if len(lengths) else 1):
             live = starts[:np.searchsorted(-lengths, -end, "right")]
             total: list[np.ndarray] = []
-            for size in range(1, min(end, MAX_PIECE) + 1):
-                key = self._hash(flat[live[:, None] + np.arange(end - size, end)])
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                total.append(np.where(self.keys[at] == key, self.numbers[at], self.unknown if size == 1 else self.none))
+            for size in range(1, min(end, self.longest) + 1):
+                keys, numbers = self.keys[size - 1], self.numbers[size - 1]
+                found = np.full(len(live), self.unknown if size == 1 else self.none)
+                if len(keys):
+                    key = self._between(upto, live + end - size, size)
+                    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                    found = np.where(keys[at] == key, numbers[at], found)
+                total.append(found)
             edges.append(total)
         return order, lengths, edges
 

@@ -22,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.llm.text import small
+
 SEQUENCE = 2048
 GROUP_PIECES = 50_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -41,12 +43,18 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
 
+    @staticmethod
+    def chunks(text: str) -> list[str]:
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+            # Frequent words are in these texts too, and stay.
+            again = {"", *(chunk for text in texts for chunk in self.chunks(text))}
+            self.known = {chunk: ids for chunk, ids in self.known.items() if chunk in again}
         for text in texts:
-            chunks = text.replace("\n", " ").split(" ")
+            chunks = self.chunks(text)
             missing = list(set(chunks).difference(self.known))
             if missing:
                 for chunk, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
@@ -64,7 +72,7 @@ def encoder(path: str) -> WordEncoder:
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> DataFrame:
     """The pieces of every document with their place, length and checksum."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches, 2000):
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer_file).encode(batch.column(1).to_pylist())):
                 ids += bytes(4)

@@ -2,7 +2,8 @@
 
 Pages with equal payloads are stored once: the one with the largest page_id is the `response`, the others are `revisit`
 records that refer to it. Payloads shorter than `min_bytes` are always stored. A null html is an empty payload, and a null
-url leaves out the address. Repeated rows give repeated records.
+url leaves out the address. Repeated rows give repeated records. Payloads are kept whole, however long. An empty table gives an
+empty archive. Columns other than page_id, url, html and captured_at are ignored.
 
 Each writing task leaves a run: an index of its captures, sorted by URL key and time. The runs are merged by ranges of the
 key, so that a range holds a bounded share of all captures even if one URL has most of them; a loser tree merges the runs
@@ -77,15 +78,16 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     start = f"WARC/1.0{END}{first[0].strip() if first else name}{END}"
     value = spark.read.option("lineSep", start).text(path).where("value != ''")
     split = value.select(F.substring_index("value", END + END, 1).alias("head"), "value")
-    header = lambda name: F.nullif(F.regexp_extract("head", rf"(?m)^{name}: (?:<urn:page:|sha1:)?([^\r\n>]*)", 1), F.lit(""))
+    header = lambda name, form="([^\r\n]*)": F.nullif(F.regexp_extract("head", f"(?m)^{name}: {form}", 1), F.lit(""))
+    page = lambda name: header(name, "<urn:page:([^\r\n>]*)>").cast("long")
     payload = F.expr("substr(value, length(head) + 5, length(value) - length(head) - 8)")
     stored = header("WARC-Type") == "response"
     return split.select(
-        header("WARC-Record-ID").cast("long").alias("page_id"), header("WARC-Target-URI").alias("url"),
+        page("WARC-Record-ID").alias("page_id"), header("WARC-Target-URI").alias("url"),
         F.to_timestamp(header("WARC-Date"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured_at"), header("WARC-Type").alias("record_type"),
-        header("WARC-Refers-To").cast("long").alias("refers_to"),
+        page("WARC-Refers-To").alias("refers_to"),
         F.when(stored, F.octet_length(payload)).otherwise(header("Payload-Length").cast("long")).cast("long").alias("payload_bytes"),
-        F.when(stored, base32_sha1(F.encode(payload, "UTF-8"))).otherwise(header("WARC-Payload-Digest")).alias("payload_digest"),
+        F.when(stored, base32_sha1(F.encode(payload, "UTF-8"))).otherwise(header("WARC-Payload-Digest", "sha1:([^\r\n]*)")).alias("payload_digest"),
         F.when(stored, payload).alias("payload"))
 
 

@@ -76,6 +76,27 @@ def test_forward_sums_all_segmentations():
     assert reach[lengths, np.arange(2), 0].tolist() == pytest.approx([0.3 * 0.2 * 0.3 + 0.1 * 0.3 + 0.3 * 0.4, 0.2])
 
 
+def test_the_forward_sum_covers_every_piece_of_the_vocabulary():
+    """Brute force over all segmentations, with the longest pieces and words made of them."""
+    pieces = language_id.vocabulary(file("piece_bpe_32k.model"))
+    longest = sorted(pieces, key=len)[-40:]
+    assert len(longest[-1]) > 12
+    rng = np.random.default_rng(8)
+    lattice, chance = language_id.Lattice(pieces), {p: c for p, c in zip(pieces, rng.random(len(pieces)))}
+    table = np.array([*chance.values(), 0.001, 0.0])[:, None]
+    words = longest + [longest[i] + "xq" + longest[-1][:4] for i in range(5)] + ["a", "\u4e00b"]
+
+    def total(word: str) -> float:
+        sums = [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[start] * chance.get(word[start:end], 0.001 if end - start == 1 else 0) for start in range(end)))
+        return sums[-1]
+
+    order, lengths, edges = lattice.find(words)
+    reach = language_id.forward(edges, table.__getitem__, len(words), 1)
+    assert reach[lengths, np.arange(len(words)), 0].tolist() == pytest.approx([total(words[i]) for i in order])
+
+
 def test_severity_rises_with_telling_words(spark):
     rng = random.Random(5)
     plain = [f"w{i}" for i in range(50)]
