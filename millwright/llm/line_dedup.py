@@ -6,9 +6,12 @@ line number in the same document. All lines are judged on the input, not on what
 
 Near lines are found by their deletion neighbourhood. A line sends the hash of itself and of every variant with one word left
 out; lines with a common variant meet there, and only the earliest is remembered per variant, so a variant shared by any
-number of lines makes no pairs among them. Each match is then verified by edit distance. Hashes are counted before anything
-else is sent along with them, and only what can match goes on: lines that share their first or second half with another
-line, then variants that occur more than once.
+number of lines makes no pairs among them. Each match is then verified by edit distance.
+
+Hashes are counted before anything else is sent along with them, and only what can match goes on: lines that share their first or
+second half with another line, then variants that occur more than once. Tasks tell these by a bitmap of BITS bits at any corpus
+size, so neither texts nor variants are shuffled for it. A bit can stand for several hashes; what it lets through in error finds
+no match later.
 
 Lines without words stay where another line stays. A text that loses every line becomes empty; null text stays null. A null
 doc_id comes after all others. Repeated rows (equal doc_id and text) count as one document. Texts are read whole, however long. An
@@ -32,6 +35,7 @@ MIN_WORDS = 10
 _FACTOR, _SIZED, _PLACED = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F], [0x165667B19E3779F9]], np.uint64)
 _INVERSE = np.array([pow(int(_FACTOR[0]), -1, 1 << 64)], np.uint64)
 LAST = (1 << 63) - 1
+BITS = 1 << 26
 
 
 def _halves(words: list[str]) -> bytes:
@@ -79,17 +83,43 @@ def within_one_word(left: list[str], right: list[str]) -> bool:
     return left[same + (len(left) == len(right)):] == right[same + 1:]
 
 
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chosen lines of each text."""
-    for batch in small(batches):
-        found = []
-        for row, (text, chosen) in enumerate(zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist())):
-            split = text.split("\n")
-            found += [(row, line, " ".join(split[line].split())) for line in chosen]
-        rows, lines, words = zip(*found) if found else ((), (), ())
-        at = pa.array(rows, pa.int64())
-        yield pa.record_batch([batch.column("rank").take(at), batch.column("mark").take(at), pa.array(lines, pa.int32()), pa.array(words, pa.string())],
-                              ["rank", "mark", "line", "words"])
+def key_bitmap(keys: DataFrame) -> np.ndarray:
+    """Bytes with a bit set for every `key`, at the place that its last bits tell."""
+    place = F.col("key").bitwiseAND(BITS - 1) + 1
+    rows = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    found = np.zeros((BITS // 32768, 4096), np.uint8)
+    for row in rows:
+        found[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return found.ravel()
+
+
+def _may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys.view(np.uint64) & np.uint64(BITS - 1)
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def lines_with_keys(keyed: DataFrame, shared: DataFrame) -> DataFrame:
+    """rank, mark, line and words of the earliest of equal lines, if a half of it is among the `shared` keys."""
+    bitmap = keyed.sparkSession.sparkContext.broadcast(key_bitmap(shared))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches):
+            found, halves = [], []
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                for number, line in enumerate((text or "").split("\n")):
+                    words = line.split()
+                    if len(words) >= MIN_WORDS - 1:
+                        found.append((row, number, " ".join(words)))
+                        halves.append(_halves(words))
+            hits = np.flatnonzero(_may_hold(bitmap.value, np.frombuffer(b"".join(halves), np.int64)).reshape(-1, 4).any(axis=1)).tolist()
+            rows, lines, words = zip(*(found[i] for i in hits)) if hits else ((), (), ())
+            a, b = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.int64).reshape(-1, 2).T
+            at = pa.array(rows, pa.int64())
+            yield pa.record_batch([batch.column("rank").take(at), batch.column("mark").take(at), pa.array(lines, pa.int32()), pa.array(words, pa.string()), pa.array(a), pa.array(b)],
+                                  ["rank", "mark", "line", "words", "a", "b"])
+
+    lines = keyed.mapInArrow(chosen, "rank long, mark long, line int, words string, a long, b long")
+    return lines.groupBy("a", "b").agg(F.min(F.struct("rank", "mark", "line", "words")).alias("first")).select("first.*")
 
 
 def _keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,19 +160,23 @@ def _place() -> Column:
     return F.struct("rank", "mark", "line")
 
 
-def _with_shared_key(table: DataFrame) -> DataFrame:
-    """Rows of `table` whose key occurs more than once. Keys are counted on their own, without the other columns."""
-    shared = stored(table.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    return table.join(shared, "key")
+def _shared_keys(table: DataFrame) -> DataFrame:
+    """Keys that occur more than once. They are counted on their own, without other columns."""
+    return stored(table.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
 
 
 def near_lines(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
     """rank, mark and line of the distinct lines that have an earlier line one word apart."""
-    halves = distinct.select("rank", "mark", "line", F.explode("halves").alias("key"))
-    chosen = stored(_with_shared_key(halves).groupBy("rank", "mark").agg(F.collect_set("line").alias("lines")))  # at most the lines of one document
-    lines = stored(keyed.join(chosen, ["rank", "mark"]).select("rank", "mark", "text", "lines")
-                   .mapInArrow(_words_of, "rank long, mark long, line int, words string").dropDuplicates(["rank", "mark", "line"]))
-    variants = stored(_with_shared_key(lines.mapInArrow(_variants, "rank long, mark long, line int, key long, side int")))
+    lines = stored(lines_with_keys(keyed, _shared_keys(distinct.select(F.explode("halves").alias("key")))))
+    every = lines.mapInArrow(_variants, "rank long, mark long, line int, key long, side int")
+    shared = _shared_keys(every)
+    bitmap = keyed.sparkSession.sparkContext.broadcast(key_bitmap(shared))
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _variants(batches):
+            yield batch.filter(pa.array(_may_hold(bitmap.value, batch.column("key").to_numpy())))
+
+    variants = stored(lines.mapInArrow(repeated, "rank long, mark long, line int, key long, side int").join(shared, "key"))
     earliest = lambda *sides: F.min(F.when(F.col("side").isin(*sides), _place()))
     firsts = variants.groupBy("key").agg(earliest(0, 2).alias("near"), earliest(1).alias("longer"))
     met = (variants.join(firsts, "key").withColumn("found", F.when(F.col("side") == 0, F.col("longer")).otherwise(F.col("near")))

@@ -15,7 +15,8 @@ documents joined by links.
    classes are searched in full: all members of different classes are compared, in blocks that go to different tasks. This
    takes a few bands at a time, as classes joined in the first leave little to compare in the others.
 
-Texts without words and rows without a doc_id are in no class with others. Rows that share a doc_id share their class.
+Texts without words and rows without a doc_id are in no class with others. Rows that share a doc_id share their class. Texts are
+read whole, however long. An empty table gives an empty result. Columns other than doc_id and text are ignored.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ fill the widened gap more tightly. Pieces are dealt at random into groups of abo
 own, so a group stays small at any data size and costs at most about one part-filled sequence.
 
 Null or blank text is an empty document: one piece holding only id 0. Repeated rows are packed once each. An empty table
-gives no pieces.
+gives no pieces. Texts are read whole, however long. Columns other than doc_id and text are ignored.
 """
 
 from __future__ import annotations

@@ -141,7 +141,8 @@ def find_runs(marked: DataFrame, tile: int = TILE) -> DataFrame:
     """a, b and the runs, by start and period, of every document that has any. `marked` needs a, b and text."""
     hashed = lambda part: part.select("a", "b", word_hashes(F.col("text")).alias("h")).where(F.size("h") >= MIN_LENGTH)
     # Twice as many characters as words are the least a text can have, so the short ones have a single tile.
-    short = hashed(marked.where(F.length("text") <= 2 * tile)).select("a", "b", F.lit(0).alias("scale"), F.lit(0).cast("long").alias("start"), F.lit(True).alias("last"), "h")
+    short = hashed(marked.where(F.length("text") <= 2 * tile)).select(
+        "a", "b", F.lit(0).alias("scale"), F.lit(0).cast("long").alias("start"), F.lit(True).alias("last"), "h")
     cut = (hashed(marked.where(F.length("text") > 2 * tile)).withColumn("tile", F.explode(tiles(F.size("h").cast("long"), tile)))
            .withColumn("size", ((tile + tile // 4) * F.pow(F.lit(2), F.col("tile.scale"))).cast("int")))
     long = cut.select("a", "b", "tile.scale", "tile.start", (F.col("tile.start") + F.col("size") >= F.size("h")).alias("last"),

@@ -194,7 +194,8 @@ def build_trie(convs: DataFrame, shard_turns: int = SHARD_TURNS) -> DataFrame:
     digests = (found.where("ends is not null").select("name", "shard", "ends").repartition("name").sortWithinPartitions("name", "shard")
                .mapInArrow(_digests, "name binary, digest string"))
     sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")]
-    across = (found.where("name is not null").groupBy("name").agg(F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"), F.max("parent_name").alias("parent_name"), *sums)
+    across = (found.where("name is not null").groupBy("name")
+              .agg(F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"), F.max("parent_name").alias("parent_name"), *sums)
               .join(digests, "name", "left").withColumn("ends_sha256", F.coalesce("digest", F.sha2(F.lit(""), 256))).checkpoint())
     # A node across shards can be the parent of any number of others, so it is looked up in SALTS places.
     lookup = across.select(F.col("name").alias("parent_name"), F.col("conv_id").alias("above"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))

@@ -80,7 +80,8 @@ def ratio_table(docs: DataFrame, trusted_ids: DataFrame) -> tuple[DataFrame, flo
     trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
     chosen = F.broadcast(trusted.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED))
     # Whether a document is trusted is looked up before its words are spread out.
-    marked = docs.join(chosen, F.col("doc_id") == F.col("trusted_id"), "left").select(F.col("trusted_id").isNotNull().cast("int").alias("t"), word_hashes(F.col("text")).alias("h"))
+    marked = docs.join(chosen, F.col("doc_id") == F.col("trusted_id"), "left").select(
+        F.col("trusted_id").isNotNull().cast("int").alias("t"), word_hashes(F.col("text")).alias("h"))
     grams = marked.select("t", F.explode(let(F.col("h"), _ngrams)).alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("raw"), F.sum("t").alias("target"))
     own = F.when(F.col("raw") >= own_count(docs), F.col("gram")).alias("gram")

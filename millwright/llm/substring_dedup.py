@@ -11,13 +11,15 @@ The sketch has a fixed size (CELLS cells in each row). A corpus that fills it se
 pass; results stay the same.
 
 Texts shorter than a window, null texts included, lose nothing. A null doc_id comes after all others. Rows that share a
-doc_id never remove each other's words.
+doc_id never remove each other's words. Texts are read whole, however long. An empty table gives an empty result. Columns other
+than doc_id and text are ignored.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -88,11 +90,11 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
             keys = window_hashes(values, WINDOW, seed=2)[starts]
             part = (keys % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            ends = np.searchsorted(part[order], np.arange(parts + 1))
-            for number, (i, j) in enumerate(zip(ends, ends[1:])):
-                if i < j:
-                    own = order[i:j]
-                    yield batch, number, keys[own], rows[own], (starts[own] - offsets[rows[own]])
+            part = part[order]
+            ends = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else []
+            for i, j in pairwise(ends):
+                own = order[i:j]
+                yield batch, int(part[i]), keys[own], rows[own], (starts[own] - offsets[rows[own]])
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, number, keys, rows, _ in picked(batches):

@@ -7,7 +7,8 @@ change, with the sums above them.
 
 Edits of a document carry offsets into its text before any edit. They are applied from the last to the first; where two
 overlap, the earlier one ends where the later one starts. Offsets outside the text are moved to its ends. Null text counts
-as empty, and a null replacement deletes. Repeated rows give repeated results.
+as empty, and a null replacement deletes. Repeated rows give repeated results. Texts are read whole, however long. An empty table
+gives an empty result. Columns other than doc_id, text and edits are ignored.
 """
 
 from __future__ import annotations

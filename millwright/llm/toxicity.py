@@ -7,7 +7,8 @@ comes to SEVERE or more.
 
 The model is fitted on at most SAMPLE graded documents, those with the smallest hashed id; every document is scored. Null
 and blank texts have only the base rate. Grades that are null, or whose document is missing, are not used. With
-fewer than two grades, every severity is the one known grade, or 0.
+fewer than two grades, every severity is the one known grade, or 0. Texts are read whole, however long. Repeated rows are scored
+alike. Columns other than doc_id, text and grade are ignored.
 """
 
 from __future__ import annotations
