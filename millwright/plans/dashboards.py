@@ -47,9 +47,10 @@ def reconcile(stored: dict[str, DataFrame], extracts: dict[str, DataFrame]) -> D
 
     Extracts have the columns of the stored tables that the cards read, but nothing in them is cleaned.
     """
-    names = list(BOARD_TABLES)
-    sizes = lambda tables: reduce(DataFrame.unionByName, [tables[BOARD_TABLES[n]].agg(F.count("*").alias("ROWS")).select(F.lit(n).alias("DASHBOARD"), "ROWS") for n in names])
-    side = lambda tables, name: cards(tables).withColumnRenamed("VALUE", f"{name}_VALUE").join(F.broadcast(sizes(tables).withColumnRenamed("ROWS", f"{name}_ROWS")), "DASHBOARD")
+    def side(tables: dict[str, DataFrame], name: str) -> DataFrame:
+        sizes = [tables[table].agg(F.count("*").alias(f"{name}_ROWS")).select(F.lit(board).alias("DASHBOARD"), "*") for board, table in BOARD_TABLES.items()]
+        return cards(tables).withColumnRenamed("VALUE", f"{name}_VALUE").join(F.broadcast(reduce(DataFrame.unionByName, sizes)), "DASHBOARD")
+
     return (side(stored, "STORED").join(side(extracts, "EXTRACT"), ["DASHBOARD", "CARD"])
             .select("DASHBOARD", "CARD", "STORED_VALUE", "EXTRACT_VALUE", "STORED_ROWS", "EXTRACT_ROWS"))
 

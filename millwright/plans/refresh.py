@@ -151,7 +151,8 @@ def extracts_with_measures(spark: SparkSession, source_dir: str, store: TableSto
     """All four extracts, exported anew, with the derived columns that dashboard cards need and nothing else cleaned."""
     found = {spec.name: export_csv(spark, source_dir, spec, store) for spec in TABLES}
     found["production_output"] = found["production_output"].withColumn("EFFICIENCY_PCT", pct("UNITS_PRODUCED", "UNITS_PLANNED"))
-    found["maintenance_workorders"] = found["maintenance_workorders"].withColumn("OVERDUE_FLAG", cleaners.overdue_flag(F.col("STATUS"), F.col("SCHEDULED_DATE"), as_of))
+    overdue = cleaners.overdue_flag(F.col("STATUS"), F.col("SCHEDULED_DATE"), as_of)
+    found["maintenance_workorders"] = found["maintenance_workorders"].withColumn("OVERDUE_FLAG", overdue)
     return found
 
 
@@ -217,9 +218,10 @@ TABLE_SPANS_SQL = " UNION ALL ".join(
 
 
 def _reconciliation_sql() -> str:
+    efficiency = cleaners._pct("CAST(UNITS_PRODUCED AS DOUBLE)", "CAST(UNITS_PLANNED AS DOUBLE)")
     extracts = {
         "machine_health": EXPORT_MACHINE_HEALTH_SQL,
-        "production_output": f"SELECT *, {cleaners._pct('CAST(UNITS_PRODUCED AS DOUBLE)', 'CAST(UNITS_PLANNED AS DOUBLE)')} AS EFFICIENCY_PCT FROM ({EXPORT_PRODUCTION_OUTPUT_SQL})",
+        "production_output": f"SELECT *, {efficiency} AS EFFICIENCY_PCT FROM ({EXPORT_PRODUCTION_OUTPUT_SQL})",
         "maintenance_workorders": READ_WORKORDER_EXTRACT_SQL,
         "quality_defects": EXPORT_QUALITY_DEFECTS_SQL,
     }

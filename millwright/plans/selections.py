@@ -58,11 +58,14 @@ def partial_results(tables: dict[str, DataFrame], machines: DataFrame) -> dict[s
     seen = mh.where("MACHINE_ID is not null").select("SHIFT", "MACHINE_ID").distinct().join(machines, "MACHINE_ID")
     bucket = F.bitmap_bucket_number("NUMBER").alias("BUCKET")
     return {
-        "health": mh.groupBy("SHIFT").agg(F.sum("UPTIME_HOURS").alias("UPTIME_HOURS"), F.count("UPTIME_HOURS").alias("UPTIME_ROWS"), F.sum("DOWNTIME_HOURS").alias("DOWNTIME_HOURS")),
+        "health": mh.groupBy("SHIFT").agg(F.sum("UPTIME_HOURS").alias("UPTIME_HOURS"), F.count("UPTIME_HOURS").alias("UPTIME_ROWS"),
+                                          F.sum("DOWNTIME_HOURS").alias("DOWNTIME_HOURS")),
         "machines": seen.groupBy("SHIFT", bucket).agg(F.bitmap_construct_agg(F.bitmap_bit_position("NUMBER")).alias("BITMAP")),
         "production": po.groupBy("SHIFT", "DATE").agg(*total("UNITS_PRODUCED", "UNITS_FAILED"), *_parts("EFFICIENCY_PCT")),
-        "maintenance": mw.groupBy("PRIORITY").agg(F.count("*").alias("ROWS"), *total("OVERDUE_FLAG"), F.count_if(F.col("STATUS") == "Completed").alias("COMPLETED"), *_parts("COST_USD")),
-        "quality": qd.groupBy("LINE_ID").agg(F.count("*").alias("ROWS"), *total("UNITS_AFFECTED"), F.count_if(rework).alias("REWORKS"), *_parts("COST_USD"), *_parts("COST_USD", rework)),
+        "maintenance": mw.groupBy("PRIORITY").agg(F.count("*").alias("ROWS"), *total("OVERDUE_FLAG"),
+                                                  F.count_if(F.col("STATUS") == "Completed").alias("COMPLETED"), *_parts("COST_USD")),
+        "quality": qd.groupBy("LINE_ID").agg(F.count("*").alias("ROWS"), *total("UNITS_AFFECTED"), F.count_if(rework).alias("REWORKS"),
+                                             *_parts("COST_USD"), *_parts("COST_USD", rework)),
     }
 
 
@@ -92,7 +95,8 @@ def _cards(parts: dict[str, DataFrame], selection: Selection) -> DataFrame:
     if selection.dashboard == "health":
         machines = parts["machines"].where(ticked).groupBy("BUCKET").agg(F.bitmap_count(F.bitmap_or_agg("BITMAP")).alias("n"))
         number = machines.agg(count("n").alias("MACHINES"))
-        hours = chosen.agg(F.try_divide(F.sum("UPTIME_HOURS"), F.sum("UPTIME_ROWS")).alias("AVG_UPTIME_HOURS"), F.sum("DOWNTIME_HOURS").alias("TOTAL_DOWNTIME_HOURS"))
+        hours = chosen.agg(F.try_divide(F.sum("UPTIME_HOURS"), F.sum("UPTIME_ROWS")).alias("AVG_UPTIME_HOURS"),
+                           F.sum("DOWNTIME_HOURS").alias("TOTAL_DOWNTIME_HOURS"))
         return number.unionByName(hours, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in ("MACHINES", "AVG_UPTIME_HOURS", "TOTAL_DOWNTIME_HOURS")])
     if selection.dashboard == "production":
         return chosen.agg(F.sum("UNITS_PRODUCED").alias("TOTAL_PRODUCED"), F.sum("UNITS_FAILED").alias("TOTAL_FAILED"),
@@ -109,7 +113,8 @@ def answer(store: TableStore, selections: Sequence[Selection] = DEFAULT) -> Data
     """SELECTION (position from 1), CARD and VALUE for every card of every selection, from the stored partial results alone."""
     versions = store.published_together(PARTS)
     parts = {table.removeprefix(f"{PARTS}/"): store.read_version(table, run_id) for table, run_id in versions.items()}
-    return reduce(DataFrame.unionByName, [as_rows(_cards(parts, s).select(F.lit(i).alias("SELECTION"), "*"), "SELECTION") for i, s in enumerate(selections, start=1)])
+    cards = [_cards(parts, s).select(F.lit(i).alias("SELECTION"), "*") for i, s in enumerate(selections, start=1)]
+    return reduce(DataFrame.unionByName, [as_rows(row, "SELECTION") for row in cards])
 
 
 def selection_sql(selections: Sequence[Selection] = DEFAULT) -> str:

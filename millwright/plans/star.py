@@ -65,10 +65,12 @@ def build_star(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
         written = store.read_version(table, versions[table])
         for d in own:
             key = F.col(f"{d.upper()}_KEY")
+            unknown_rows = F.coalesce(F.sum(F.when(F.col("KEY") == UNKNOWN, F.col("n"))), F.lit(0))
             used = written.groupBy(key.alias("KEY")).agg(F.count("*").alias("n")).agg(
-                F.count_if(F.col("KEY") != UNKNOWN).alias("USED_MEMBERS"), F.coalesce(F.sum(F.when(F.col("KEY") == UNKNOWN, F.col("n"))), F.lit(0)).cast("long").alias("UNKNOWN_ROWS"))
+                F.count_if(F.col("KEY") != UNKNOWN).alias("USED_MEMBERS"), unknown_rows.cast("long").alias("UNKNOWN_ROWS"))
             size = dims[d].where(F.col("KEY") != UNKNOWN).count()
-            report.append(used.select(F.lit(table_name).alias("TABLE_NAME"), F.lit(d).alias("DIMENSION"), F.lit(size).cast("long").alias("MEMBERS"), "USED_MEMBERS", "UNKNOWN_ROWS"))
+            report.append(used.select(F.lit(table_name).alias("TABLE_NAME"), F.lit(d).alias("DIMENSION"), F.lit(size).cast("long").alias("MEMBERS"),
+                                      "USED_MEMBERS", "UNKNOWN_ROWS"))
     store.publish_together(STAR, versions)
     return reduce(DataFrame.unionByName, report)
 
@@ -80,7 +82,8 @@ def machine_dimension(machine_health: DataFrame, maintenance_workorders: DataFra
     """
     none = F.lit(None).cast("string")
     rows = reduce(DataFrame.union, [
-        table.select(machine_key("MACHINE_ID").alias("MACHINE_KEY"), F.col("MACHINE_ID").alias("id"), name.alias("name"), place.alias("place"), F.col(day).alias("day"), F.lit(source).alias("source"))
+        table.select(machine_key("MACHINE_ID").alias("MACHINE_KEY"), F.col("MACHINE_ID").alias("id"), name.alias("name"), place.alias("place"),
+                     F.col(day).alias("day"), F.lit(source).alias("source"))
         for source, table, name, place, day in (("health", machine_health, F.col("MACHINE_NAME"), F.col("LOCATION"), "DATE"),
                                                 ("orders", maintenance_workorders, F.col("MACHINE_NAME"), none, "REPORTED_DATE"),
                                                 ("defects", quality_defects, none, none, "DATE"))]).where("MACHINE_KEY is not null")
