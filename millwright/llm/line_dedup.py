@@ -119,7 +119,9 @@ def lines_with_keys(keyed: DataFrame, shared: DataFrame) -> DataFrame:
                                   ["rank", "mark", "line", "words", "a", "b"])
 
     lines = keyed.mapInArrow(chosen, "rank long, mark long, line int, words string, a long, b long")
-    return lines.groupBy("a", "b").agg(F.min(F.struct("rank", "mark", "line", "words")).alias("first")).select("first.*")
+    result = stored(lines.groupBy("a", "b").agg(F.min(F.struct("rank", "mark", "line", "words")).alias("first")).select("first.*"))
+    bitmap.destroy()
+    return result
 
 
 def _keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +169,7 @@ def _shared_keys(table: DataFrame) -> DataFrame:
 
 def near_lines(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
     """rank, mark and line of the distinct lines that have an earlier line one word apart."""
-    lines = stored(lines_with_keys(keyed, _shared_keys(distinct.select(F.explode("halves").alias("key")))))
+    lines = lines_with_keys(keyed, _shared_keys(distinct.select(F.explode("halves").alias("key"))))
     every = lines.mapInArrow(_variants, "rank long, mark long, line int, key long, side int")
     shared = _shared_keys(every)
     bitmap = keyed.sparkSession.sparkContext.broadcast(key_bitmap(shared))
@@ -177,6 +179,7 @@ def near_lines(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(_may_hold(bitmap.value, batch.column("key").to_numpy())))
 
     variants = stored(lines.mapInArrow(repeated, "rank long, mark long, line int, key long, side int").join(shared, "key"))
+    bitmap.destroy()
     earliest = lambda *sides: F.min(F.when(F.col("side").isin(*sides), _place()))
     firsts = variants.groupBy("key").agg(earliest(0, 2).alias("near"), earliest(1).alias("longer"))
     met = (variants.join(firsts, "key").withColumn("found", F.when(F.col("side") == 0, F.col("longer")).otherwise(F.col("near")))

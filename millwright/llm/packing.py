@@ -37,9 +37,11 @@ class WordEncoder:
     A text that spells out a special token gets that token's id, as in a plain call of the tokenizer.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int):
         from tokenizers import Tokenizer
 
+        self.limit = cached_words
+
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
 
@@ -49,7 +51,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.limit:
             # Frequent words are in these texts too, and stay.
             again = {"", *(chunk for text in texts for chunk in self.chunks(text))}
             self.known = {chunk: ids for chunk, ids in self.known.items() if chunk in again}
@@ -62,19 +64,19 @@ class WordEncoder:
             yield b"".join(map(self.known.__getitem__, chunks))
 
 
-@functools.cache
-def encoder(path: str) -> WordEncoder:
+@functools.lru_cache(maxsize=1)
+def encoder(path: str, cached_words: int) -> WordEncoder:
     """One encoder per worker process, so that later tasks find the words of earlier ones."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(path)
+    return WordEncoder(path, cached_words)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The pieces of every document with their place, length and checksum."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches, 2000):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer_file).encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer_file, cached_words).encode(batch.column(1).to_pylist())):
                 ids += bytes(4)
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at:at + 4 * length]
@@ -140,10 +142,13 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return bins, offsets
 
 
-def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE) -> DataFrame:
-    """Every piece with the sequence and offset it is packed at; sequences have no gaps."""
+def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE, cached_words: int = CACHED_WORDS) -> DataFrame:
+    """Every piece with the sequence and offset it is packed at; sequences have no gaps.
+
+    Python workers keep the tokens of about `cached_words` words, at 200 bytes each, also for later jobs.
+    """
     # The written pieces are a few numbers per document; texts are tokenized once.
-    pieces = token_pieces(docs, tokenizer_file, length).checkpoint()
+    pieces = token_pieces(docs, tokenizer_file, length, cached_words).checkpoint()
     groups = pieces.where(F.col("length") < length).count() // GROUP_PIECES + 1
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
