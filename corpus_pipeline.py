@@ -79,8 +79,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Place of every document piece in training sequences."""
-    return packing.pack(docs, jobs.tokenizer_file("word_bpe_49k.json"))
+    """Place of every document piece in training sequences. The stages share their workers, so little is kept in memory."""
+    return packing.pack(docs, jobs.tokenizer_file("word_bpe_49k.json"), cached_words=150_000)
 
 
 STAGES = [
