@@ -26,7 +26,7 @@ from millwright.llm.text import small
 
 SEQUENCE = 2048
 GROUP_PIECES = 50_000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -74,7 +74,7 @@ def encoder(path: str, cached_words: int) -> WordEncoder:
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The pieces of every document with their place, length and checksum."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small(batches, 2000):
+        for batch in small(batches, max(2000, cached_words // 100)):
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer_file, cached_words).encode(batch.column(1).to_pylist())):
                 ids += bytes(4)
