@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -122,8 +121,16 @@ def fit_risk(examples: DataFrame) -> PipelineModel | None:
 
 
 def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with `risk`, the estimated chance of a breakdown within the next days."""
-    return model.transform(rows).withColumn("risk", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    """Rows with `risk`, the estimated chance of a breakdown within the next days.
+
+    The fitted weights are applied as columns. A fitted model also holds its session, and that cannot be sent to tasks once a
+    write has been observed in it.
+    """
+    fitted = model.stages[-1]
+    margin = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURES, fitted.coefficients.toArray().tolist()):
+        margin = margin + F.lit(weight) * F.col(name)
+    return rows.withColumn("risk", 1 / (1 + F.exp(-margin)))
 
 
 def reviews(machine_outcomes: DataFrame) -> DataFrame:

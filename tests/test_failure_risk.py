@@ -7,6 +7,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from millwright.plans import analytics, jobs
@@ -64,3 +66,16 @@ def test_every_known_machine_is_scored_once(spark, odd_dir):
     assert sorted({r.RISK_RANK for r in risk}) == list(range(1, len({r.RISK_PCT for r in risk}) + 1))
     early = jobs.machine_failure_risk(spark, odd_dir, "2025-01-20").collect()
     assert early and all(r.RISK_PCT is None for r in early)
+
+
+def test_machines_are_scored_after_an_observed_write(spark, odd_dir):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": 3}
+    assert all(r.RISK_PCT is not None for r in jobs.machine_failure_risk(spark, odd_dir, "2025-06-01").collect())
+
+
+def test_risk_is_the_probability_of_the_fitted_model(examples):
+    model = analytics.fit_risk(examples)
+    rows = analytics.with_risk(model, examples).limit(50).collect()
+    assert [r.risk for r in rows] == pytest.approx([model.stages[-1].predictProbability(Vectors.dense([r[f] for f in analytics.FEATURES]))[1] for r in rows])
