@@ -169,3 +169,8 @@ def test_facts_keep_their_rows_when_joined_to_their_dimensions(spark, odd_dir, p
             facts = facts.join(read(f"dim_{d}").select(F.col("KEY").alias(f"{d.upper()}_KEY"), F.col("VALUE").alias(f"{d}_value")), f"{d.upper()}_KEY")
         assert as_multiset(facts.select(*spec.column_names).collect()) == as_multiset(published.read(spec.name).select(*spec.column_names).collect())
         assert facts.where(~F.col("date_value").eqNullSafe(F.col(spec.date_column))).isEmpty()
+
+
+def test_costs_per_disposition_cover_every_defect(spark, odd_dir, published):
+    rows = jobs.scrap_and_rework_cost(spark, odd_dir, store=published).collect()
+    assert sum(r.DEFECTS for r in rows) == published.read("quality_defects").count() > 0
