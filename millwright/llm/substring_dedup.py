@@ -4,11 +4,11 @@ A window is WINDOW consecutive words of one document. A word goes if a window co
 of a document with a smaller id; all windows are judged on the input. Two passes find them:
 
 1. Every window holds GRAM-word runs; the one with the smallest hash stands for the window, so equal windows share it
-   and neighbours mostly do too. A count-min sketch counts these; its counts are never too low.
-2. Only windows whose run was counted at least twice are grouped, by a 64-bit hash of all their words.
+   and neighbours mostly do too. Hashes of these runs are counted, and a Bloom filter keeps those that occur twice or more.
+2. Only windows whose run is in the filter are grouped, by a 64-bit hash of all their words.
 
-The sketch has a fixed size (CELLS cells in each row). A corpus that fills it sends more windows to the second
-pass; results stay the same.
+The filter grows with the number of repeated runs, up to CELLS bits. A corpus with more of them sends more windows to the
+second pass; results stay the same.
 
 Texts shorter than a window, null texts included, lose nothing. A null doc_id comes after all others. Rows that share a
 doc_id never remove each other's words. Texts are read whole, however long. An empty table gives an empty result. Columns other
@@ -26,12 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.llm.sketch import contains, found_cells, opened
+from millwright.llm.repeats import Repeated, packed, repeated_keys, unpacked
 from millwright.llm.text import lists, small, window_hashes, window_starts, word_hashes
 
 WINDOW = 13
 GRAM = 7
-CELLS = 1 << 26
+CELLS = 1 << 28
 LAST = (1 << 63) - 1
 
 
@@ -74,18 +74,18 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     """
     hashed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("rank"), F.xxhash64("text").alias("mark"),
                          word_hashes(F.col("text")).alias("h"))
-    sketch = hashed.sparkSession.sparkContext.broadcast(found_cells(hashed.select("h"), _counted, cells))
     parts = max(32, hashed.rdd.getNumPartitions())  # grows with the input, as scans read splits of a set size
+    filters = hashed.sparkSession.sparkContext.broadcast(repeated_keys(hashed.select("h"), _counted, parts, cells))
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Per batch and part: the batch, the part, and the hash, row and start of its windows."""
-        found = opened(sketch.value)
+        found = Repeated(filters.value)
         for batch in small(batches):
             offsets, values = lists(batch.column("h"))
             rows, starts = window_starts(offsets, WINDOW)
             if not len(starts):
                 continue
-            keep = contains(found, _runs(values, starts))
+            keep = found.contains(_runs(values, starts))
             rows, starts = rows[keep], starts[keep]
             keys = window_hashes(values, WINDOW, seed=2)[starts]
             part = (keys % np.uint64(parts)).astype(np.int64)
@@ -99,15 +99,16 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, number, keys, rows, _ in picked(batches):
             found = _first_places(keys, batch.column("rank").to_numpy()[rows], np.zeros(len(keys), bool))
-            yield pa.record_batch([pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in found)], ["part", "keys", "low", "several"])
+            yield pa.record_batch([pa.array([number]), *(pa.array([packed(x)], pa.binary()) for x in found)], ["part", "keys", "low", "several"])
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)]
         for batch in batches:
-            new = [np.frombuffer(b"".join(batch.column(n).to_pylist()), kind) for n, kind in (("keys", np.uint64), ("low", np.int64), ("several", bool))]
+            new = [np.concatenate([unpacked(x, kind) for x in batch.column(n).to_pylist()])
+                   for n, kind in (("keys", np.uint64), ("low", np.int64), ("several", bool))]
             held = _first_places(*(np.concatenate(x) for x in zip(held, new)))
         several = held[2]
-        yield pa.record_batch([pa.array([key[0].as_py()]), pa.array([held[0][several].tobytes()], pa.binary()), pa.array([held[1][several].tobytes()], pa.binary())],
+        yield pa.record_batch([pa.array([key[0].as_py()]), *(pa.array([packed(x[several])], pa.binary()) for x in held[:2])],
                               ["part", "keys", "low"])
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,21 +116,21 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
             used, at = np.unique(rows, return_inverse=True)
             names = [batch.column(n).to_numpy()[used] for n in ("rank", "mark")]
             cells = [keys, *names, at.astype(np.uint32), starts.astype(np.uint32)]
-            yield pa.record_batch([pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in cells)], ["part", "keys", "low", "mark", "row", "start"])
+            yield pa.record_batch([pa.array([number]), *(pa.array([packed(x)], pa.binary()) for x in cells)], ["part", "keys", "low", "mark", "row", "start"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by part, the part's first documents ahead of its windows."""
         known = low = np.zeros(0, np.uint64)
         for batch in batches:
             for row in batch.to_pylist():
-                keys = np.frombuffer(row["keys"], np.uint64)
+                keys = unpacked(row["keys"], np.uint64)
                 if row["mark"] is None:
-                    known, low = keys, np.frombuffer(row["low"], np.int64)
+                    known, low = keys, unpacked(row["low"], np.int64)
                     continue
                 if not len(known):
                     continue
-                ranks, marks = np.frombuffer(row["low"], np.int64), np.frombuffer(row["mark"], np.int64)
-                doc, start = np.frombuffer(row["row"], np.uint32), np.frombuffer(row["start"], np.uint32)
+                ranks, marks = unpacked(row["low"], np.int64), unpacked(row["mark"], np.int64)
+                doc, start = unpacked(row["row"], np.uint32), unpacked(row["start"], np.uint32)
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 hit = (known[at] == keys) & (low[at] < ranks[doc])
                 doc, start = doc[hit], start[hit]  # still in the order of the documents
@@ -137,11 +138,11 @@ def repeated_windows(docs: DataFrame, cells: int = CELLS) -> DataFrame:
                 lists_ = pa.ListArray.from_arrays(np.r_[first, len(doc)].astype(np.int32), start.astype(np.int32))
                 yield pa.record_batch([pa.array(ranks[own]), pa.array(marks[own]), lists_], ["rank", "mark", "starts"])
 
-    packed = "part long, keys binary, low binary"
-    first = hashed.mapInArrow(firsts, packed + ", several binary").groupBy("part").applyInArrow(merge, packed)
+    columns = "part long, keys binary, low binary"
+    first = hashed.mapInArrow(firsts, columns + ", several binary").groupBy("part").applyInArrow(merge, columns)
     none = F.lit(None).cast("binary")
     ahead = first.select("*", none.alias("mark"), none.alias("row"), none.alias("start"))
-    windows = hashed.mapInArrow(places, packed + ", mark binary, row binary, start binary")
+    windows = hashed.mapInArrow(places, columns + ", mark binary, row binary, start binary")
     together = ahead.unionByName(windows).repartition(parts, "part").sortWithinPartitions("part", F.col("mark").isNotNull())
     return (together.mapInArrow(match, "rank long, mark long, starts array<int>")
             .groupBy("rank", "mark").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")))  # at most one entry per word of a text

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm import decontamination, line_dedup, near_dedup, substring_dedup
+from millwright.llm.repeats import Repeated, repeated_keys
 from millwright.llm.sketch import contains, found_cells, opened
 
 SCHEMA = "doc_id long, text string, rank string, mark int"  # extra columns with names that the operators use themselves
@@ -170,3 +171,16 @@ def test_the_sketch_misses_no_key_that_occurs_often_enough(spark):
             known, n = np.unique(keys, return_counts=True)
             assert contains(found, known[n >= times].view(np.uint64)).all()
     assert contains(found, known[n < 2].view(np.uint64)).mean() < 0.05
+
+
+def test_the_filter_of_repeated_keys_grows_with_them(spark):
+    rng = np.random.default_rng(5)
+    for n in (3000, 60_000):
+        keys = rng.integers(0, n, n)
+        table = spark.createDataFrame([(int(k),) for k in keys], "k long").repartition(3)
+        filters = repeated_keys(table, lambda b: b.column("k").to_numpy().view(np.uint64), 8, 1 << 20)
+        known, times = np.unique(keys.view(np.uint64), return_counts=True)
+        found = Repeated(filters)
+        assert found.contains(known[times > 1]).all()
+        assert found.contains(known[times < 2]).mean() < 0.05
+        assert sum(map(len, filters)) < 2 * (times > 1).sum()
