@@ -70,16 +70,12 @@ FEATURES = [f"{name}_{days}" for name in ("fault_share", "downtime_share", "fail
 
 def _changes(order: Column, day: Column, **values: Column | int) -> Column:
     """An entry of a machine's calendar on the given day, if the order has one there."""
-    names = ("failures", "open", "overdue", "preventive")
+    names = ("reported", "failures", "open", "overdue", "preventive")
     return F.when(order & day.isNotNull(), F.struct(day.alias("DATE"), *[F.lit(values.get(n, 0)).cast("long").alias(n) for n in names]))
 
 
-def risk_features(machine_health: DataFrame, current_workorders: DataFrame, days: DataFrame) -> DataFrame:
-    """`days` (machine, DATE and any other columns) with what was known of each machine at the end of the day before.
-
-    Health entries and orders are added up per machine and day. Windows over this calendar then give the last 7 and 30 days and
-    the orders that were open or overdue, so no task holds a machine's raw entries and nothing later than a day counts for it.
-    """
+def machine_calendar(machine_health: DataFrame, current_workorders: DataFrame) -> DataFrame:
+    """Health entries and orders added up per machine and day; entries without a machine have days of their own."""
     c = F.col
     fault = c("STATUS").isin("Down", "Error")
     health = machine_health.select(machine_key("MACHINE_ID").alias("machine"), "DATE", F.lit(1).alias("entries"), fault.cast("int").alias("faults"),
@@ -89,14 +85,30 @@ def risk_features(machine_health: DataFrame, current_workorders: DataFrame, days
     known, lasting = reported.isNotNull(), completed.isNull() | (completed > reported)
     is_late = known & c("SCHEDULED_DATE").isNotNull() & (completed.isNull() | (completed > late))
     entries = F.array(
+        _changes(known, reported, reported=1),
         _changes(known & c("WO_TYPE").isin("Corrective", "Emergency"), reported, failures=1),
         _changes(known & lasting, reported, open=1), _changes(known & lasting, completed, open=-1),
         _changes(is_late, late, overdue=1), _changes(is_late, completed, overdue=-1),
         _changes(c("WO_TYPE") == "Preventive", completed, preventive=1))
     orders = (current_workorders.select(machine_key("MACHINE_ID").alias("machine"), F.explode(entries).alias("e")).where("e is not null").select("machine", "e.*"))
+    return health.unionByName(orders, allowMissingColumns=True).where("DATE is not null").groupBy("machine", "DATE").agg(
+        *[F.sum(n).alias(n) for n in (*MEASURES, "reported", "open", "overdue", "preventive")])
+
+
+def risk_features(machine_health: DataFrame, current_workorders: DataFrame, days: DataFrame) -> DataFrame:
+    """`days` (machine, DATE and any other columns) with what was known of each machine at the end of the day before."""
+    return features_from(machine_calendar(machine_health, current_workorders), days)
+
+
+def features_from(calendar: DataFrame, days: DataFrame) -> DataFrame:
+    """The same from a machine calendar.
+
+    Windows over the calendar give the last 7 and 30 days and the orders that were open or overdue, so no task holds a machine's
+    raw entries and nothing later than a day counts for it.
+    """
+    c = F.col
     named = lambda rows: rows.where("machine is not null and DATE is not null")
-    calendar = named(health.unionByName(orders, allowMissingColumns=True)).groupBy("machine", "DATE").agg(
-        *[F.sum(n).alias(n) for n in (*MEASURES, "open", "overdue", "preventive")])
+    calendar = named(calendar)
     asked = named(days).select("machine", "DATE", F.struct(*days.columns).alias("asked"))
     by_day = Window.partitionBy("machine").orderBy(F.unix_date("DATE"))
     before = by_day.rangeBetween(Window.unboundedPreceding, -1)
@@ -145,12 +157,14 @@ def machine_failure_risk(machine_health: DataFrame, current_workorders: DataFram
     health entry up to then, including those that only work orders name. Without any known outcome there is no score.
     """
     today = as_of_column(as_of)
-    day = machine_health.where(F.col("DATE") <= today).agg(F.coalesce(F.date_add(F.max("DATE"), 1), today)).first()[0]
+    # Everything below reads this small table, so the logs are cleaned once.
+    calendar = machine_calendar(machine_health, current_workorders).checkpoint()
+    known = calendar.where(F.col("DATE") <= today)
+    day = known.where("entries > 0").agg(F.coalesce(F.date_add(F.max("DATE"), 1), today)).first()[0]
     past = reviews(machine_outcomes).where(F.date_add("DATE", OUTCOME_DAYS) <= today)
-    model = fit_risk(risk_features(machine_health, current_workorders, past))
-    machines = (machine_health.where(F.col("DATE") <= today).select(machine_key("MACHINE_ID").alias("machine"))
-                .union(current_workorders.where(F.col("REPORTED_DATE") <= today).select(machine_key("MACHINE_ID"))).where("machine is not null").distinct())
-    rows = risk_features(machine_health, current_workorders, machines.withColumn("DATE", F.lit(day)))
+    model = fit_risk(features_from(calendar, past))
+    machines = known.where("machine is not null and (entries > 0 or reported > 0)").select("machine").distinct()
+    rows = features_from(calendar, machines.withColumn("DATE", F.lit(day)))
     scored = with_risk(model, rows) if model else rows.withColumn("risk", F.lit(None).cast("double"))
     scored = scored.select(
         F.col("machine").alias("MACHINE_ID"), F.col("DATE").alias("SCORED_FOR"), round2(F.col("risk") * 100).alias("RISK_PCT"),
