@@ -79,3 +79,20 @@ def test_risk_is_the_probability_of_the_fitted_model(examples):
     model = analytics.fit_risk(examples)
     rows = analytics.with_risk(model, examples).limit(50).collect()
     assert [r.risk for r in rows] == pytest.approx([model.stages[-1].predictProbability(Vectors.dense([r[f] for f in analytics.FEATURES]))[1] for r in rows])
+
+
+def test_the_health_log_is_read_once(spark):
+    # Invented entries and reviews.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "MACHINE_ID string, DATE date, STATUS string, UPTIME_HOURS double, DOWNTIME_HOURS double"
+    health = spark.createDataFrame([(f"M{i % 2}", dt.date(2025, 5, 1 + i), "Down", 1.0, float(i % 2)) for i in range(10)], schema).mapInArrow(counted, schema)
+    orders = spark.createDataFrame([], "MACHINE_ID string, WO_TYPE string, REPORTED_DATE date, SCHEDULED_DATE date, COMPLETED_DATE date")
+    past = spark.createDataFrame([(f"M{i % 2}", dt.date(2025, 5, 3 + i), i % 2) for i in range(6)], "machine_id string, review_date date, went_down int")
+    assert len(analytics.machine_failure_risk(health, orders, past, "2025-06-01").collect()) == 2
+    assert read.value == 10

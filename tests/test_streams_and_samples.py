@@ -6,9 +6,9 @@ import collections
 
 from pyspark.sql import functions as F
 
-from millwright.plans import health, maintenance, production, quality, reports
+from millwright.plans import cleaners, health, maintenance, production, quality, reports
 from millwright.plans.floor import FloorData
-from millwright.schemas import MAINTENANCE_WORKORDERS
+from millwright.schemas import MACHINE_HEALTH, MAINTENANCE_WORKORDERS
 from millwright.sources.raw import read_log
 from millwright.sources.store import TableStore
 from millwright.streaming import jobs as streams
@@ -123,3 +123,20 @@ def test_alerts_are_neither_repeated_nor_lost_by_a_restart(spark, odd_dir, scrat
     assert {(r.MACHINE_ID, r.DATE, r.ALERT_AT) for r in before} <= {(r.MACHINE_ID, r.DATE, r.ALERT_AT) for r in alerts.collect()}
     events = spark.read.parquet(f"{store.root}/streams/critical_defect_events").where("IS_ALERT")
     assert before and events.count() == alerts.count()
+
+
+def test_rows_with_their_nulls_in_other_columns_are_no_copies(spark):
+    schema = ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in MACHINE_HEALTH.columns)
+    row = {c.name: None for c in MACHINE_HEALTH.columns} | {"LOG_ID": "L1"}
+    rows = [row | {"SHIFT": "Day"}, row | {"STATUS": "Day"}, row | {"STATUS": "Day"}]
+    kept = streams._once(spark.createDataFrame([tuple(r.values()) for r in rows], schema), MACHINE_HEALTH).collect()
+    assert sorted((r.SHIFT or "", r.STATUS or "") for r in kept) == [("", "Day"), ("Day", "")]
+
+
+def test_rows_meet_before_they_are_grouped(spark):
+    schema = ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in MACHINE_HEALTH.columns) + f", {cleaners.KEEP} boolean"
+    rows = spark.createDataFrame([(*[None] * len(MACHINE_HEALTH.columns), True)] * 2, schema)
+    for grouped in (cleaners.cleaned(rows, MACHINE_HEALTH), cleaners.counted_groups(rows, MACHINE_HEALTH)):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("Aggregate")
+        assert grouped.count() == 1
