@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.dates import parse_date
 from millwright.functions.numbers import pct
+from millwright.functions.rows import row_hash
 from millwright.functions.text import reader_null, standard_label
 from millwright.operators.headers import header_map, header_report
 from millwright.plans import cleaners
@@ -76,9 +77,9 @@ STANDARDIZE_LABELS_SQL = (
 )
 
 
-def cleaning_audit(standardized: dict[str, DataFrame]) -> DataFrame:
+def cleaning_audit(standardized: dict[str, DataFrame], parts: dict[str, int]) -> DataFrame:
     """Rows before, after and dropped per cleaner, with nulls left per column before the load scrub."""
-    return _stack([cleaners.audit_frame(standardized[spec.name], spec) for spec in TABLES])
+    return _stack([cleaners.audit_frame(standardized[spec.name], spec, parts[spec.name]) for spec in TABLES])
 
 
 def _cleaning_audit_sql() -> str:
@@ -114,15 +115,19 @@ WORKORDER_STATUSES = ("Open", "In Progress", "Completed")
 
 
 def _rule_counts(landed: DataFrame, log: str, rules: dict[str, object], date_cols: tuple[str, ...]) -> DataFrame:
-    """Rows breaking each rule and the repeat count, from one aggregation over whole-row groups."""
-    cols = [c for c in landed.columns if c != LOADED_AT]
-    groups = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    """Rows breaking each rule and the repeat count, from one aggregation over groups of equal rows.
+
+    Equal rows are told by a 128-bit hash, so tasks keep a few numbers for each row instead of its texts.
+    """
     bad_date = None
     for c in date_cols:
         test = F.col(c).isNotNull() & parse_date(c).isNull()
         bad_date = test if bad_date is None else (bad_date | test)
     all_rules = {"bad_date": bad_date, **rules}
-    aggs = [F.coalesce(F.sum(F.when(cond, F.col("__n"))), F.lit(0)).cast("long").alias(name) for name, cond in all_rules.items()]
+    same = row_hash([c for c in landed.columns if c != LOADED_AT])
+    rows = landed.select(*[cond.alias(name) for name, cond in all_rules.items()], *[h.alias(n) for n, h in same.items()])
+    groups = rows.repartition(cleaners.parts_for(landed), *same).groupBy(*all_rules, *same).agg(F.count(F.lit(1)).alias("__n"))
+    aggs = [F.coalesce(F.sum(F.when(F.col(name), F.col("__n"))), F.lit(0)).cast("long").alias(name) for name in all_rules]
     aggs.append((F.coalesce(F.sum("__n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeat"))
     totals = groups.agg(*aggs)
     names = list(all_rules) + ["repeat"]

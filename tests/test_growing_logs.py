@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from millwright.plans import cleaners, raw_checks
+from millwright.plans.floor import FloorData
+from millwright.schemas import MACHINE_HEALTH
 from millwright.streaming import jobs as streams
 
 
+def test_validation_groups_hashes_instead_of_texts(spark, odd_dir):
+    landed = FloorData(spark, odd_dir).landed(MACHINE_HEALTH)
+    counts = raw_checks._rule_counts(landed, "machine_health_log", {"missing_machine": F.col("MACHINE_ID").isNull()}, ("DATE",))
+    keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", counts._jdf.queryExecution().executedPlan().toString())
+    assert any(keys) and not any("LOG_ID" in k or "NOTES" in k for k in keys)
+
+
 def test_state_on_disk_saves_changes_only(spark):
     session = streams._disk_state(spark)
     assert session.conf.get("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled") == "true"
