@@ -34,7 +34,7 @@ def write_stored(store: TableStore, floor: FloorData, spec: TableSpec) -> tuple[
     The audit comes from metrics observed during the same write, so the table is
     read, deduplicated and written in one pass.
     """
-    table, observation = cleaners.observed_stored(floor.standardized(spec), spec)
+    table, observation = cleaners.observed_stored(floor.standardized(spec), spec, cleaners.parts_for(floor.raw(spec)))
     run_id = store.write(table, spec.name, publish=False)
     audit = cleaners.audit_from_metrics(floor.spark, spec, observation.get)
     return run_id, audit

@@ -14,6 +14,12 @@ from millwright.schemas import MACHINE_HEALTH
 from millwright.streaming import jobs as streams
 
 
+def test_rows_are_compared_in_parts_that_follow_the_log(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(cleaners, "ROWS_TOGETHER", 700)
+    floor = FloorData(spark, odd_dir)
+    assert floor.machine_health.rdd.getNumPartitions() == 1 + floor.raw(MACHINE_HEALTH).count() // 700
+
+
 def test_validation_groups_hashes_instead_of_texts(spark, odd_dir):
     landed = FloorData(spark, odd_dir).landed(MACHINE_HEALTH)
     counts = raw_checks._rule_counts(landed, "machine_health_log", {"missing_machine": F.col("MACHINE_ID").isNull()}, ("DATE",))
