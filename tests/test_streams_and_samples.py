@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
 from millwright.plans import cleaners, health, maintenance, production, quality, reports
@@ -43,6 +44,32 @@ def test_machine_health_stream_resumes_after_stop(spark, odd_dir, scratch_dir):
     assert as_multiset(resumed) == as_multiset(expected)
 
 
+def test_production_rows_count_once_when_a_batch_is_replayed(spark, odd_dir, scratch_dir, monkeypatch):
+    raw = read_log(spark, odd_dir, "production_output_log")
+    store, landing = TableStore(spark, f"{scratch_dir}/store"), f"{scratch_dir}/landing"
+    _land(raw, landing, 3)
+    raw.coalesce(1).write.parquet(f"{landing}/drop=0003")  # everything lands a second time
+    write, totals = store.write, []
+
+    def stopping(df, table, *args, **kwargs):
+        if table == "streams/production_daily":
+            totals.append(table)
+            if len(totals) == 2:
+                raise RuntimeError("stopped between the rows and the totals of a batch")
+        return write(df, table, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write", stopping)
+    with pytest.raises(Exception, match="stopped between"):
+        streams.production_daily_stream(spark, landing, store)
+    daily = streams.production_daily_stream(spark, landing, store)
+    assert_same(daily, duck(odd_dir), streams.PRODUCTION_DAILY_STREAM_SQL)
+    # Rows are kept once, and no batch keeps state of its own beside them.
+    assert store.read_all("streams/production_accepted").count() == daily.agg(F.sum("RECORDS")).first()[0]
+    late = spark.read.parquet(f"{store.root}/streams/production_late_rows")
+    copies = {r["count"] % 2 for r in late.groupBy(*late.columns).count().collect()}
+    assert copies == {0}  # each as often as it landed
+
+
 def test_workorder_stream_equals_one_merge(spark, odd_dir, scratch_dir):
     raw = read_log(spark, odd_dir, "maintenance_workorder_log")
     store = TableStore(spark, f"{scratch_dir}/store")
