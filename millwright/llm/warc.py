@@ -39,7 +39,7 @@ def url_key(url: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
-    """Write `pages` (page_id, url, html, captured_at) as WARC files to a new folder.
+    """Write `pages` (page_id, url, html, captured_at) as gzipped WARC files to a new folder.
 
     Records are lines of Spark's text writer with the records' own separator, so any file system that Spark knows will do.
     All records name the archive's id in their first header; no payload can hold it, as it is drawn at random here.
@@ -65,7 +65,7 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
         header("Content-Type", F.lit("text/html; charset=utf-8")),
         header("Content-Length", F.when(revisit, 0).otherwise(F.col("size"))),
         F.lit(END), F.when(revisit, "").otherwise(F.col("payload")))
-    linked.select(record).write.option("lineSep", END + END).text(path)
+    linked.select(record).write.option("lineSep", END + END).option("compression", "gzip").text(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -172,6 +172,15 @@ def test_archive_round_trip(spark, scratch_dir):
     assert order == sorted(order)
 
 
+def test_archives_take_less_room_than_their_pages(spark, scratch_dir):
+    html = [f"<p>{i}</p>" + "<li>An item of a long list</li>" * 2000 for i in range(20)]
+    pages = spark.createDataFrame([(i, None, h, None) for i, h in enumerate(html)], "page_id long, url string, html string, captured_at timestamp")
+    warc.write_archive(pages, f"{scratch_dir}/records")
+    size = sum(os.path.getsize(f"{scratch_dir}/records/{f}") for f in os.listdir(f"{scratch_dir}/records"))
+    assert size < sum(map(len, html)) / 10
+    assert {r.page_id: r.payload for r in warc.read_archive(spark, f"{scratch_dir}/records").collect()} == dict(enumerate(html))
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(9)
     for count in range(9):
